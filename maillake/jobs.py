@@ -14,15 +14,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maillake.functions import keys, names
 from maillake.functions import localtime as lt
+from maillake.functions.names import MANIFEST_NAME
 from maillake.operators import attachments as att
+from maillake.operators import labels as lb
 from maillake.operators import ledger as lg
+from maillake.operators import reports as rp
+from maillake.operators import resolve as rs
 from maillake.operators import search
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
-from maillake.sources.archive import load_messages
+from maillake.plans import readiness as rd
+from maillake.session import scratch_dir, ship_package
+from maillake.sources.archive import ingest_message_archive as ingest_archive
+from maillake.sources.archive import latest_captures, load_messages, write_messages_table
 from maillake.sources.tables import read_table
-from maillake.session import ship_package
 
 
 def _ms(instant: dt.datetime) -> int:
@@ -233,3 +240,328 @@ def run_report(
     """A line per candidate message of one run, and the TOTAL of downloaded files."""
     _ready(spark)
     return dv.run_report(_decided(spark, tables_dir, export_id, run))
+
+
+# --- bodies and archive analytics ---------------------------------------------------------
+
+
+def _blobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "attachment_blobs")
+
+
+def ingest_message_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean messages table (one row per message, parsed) and quarantine, written to
+    ``out_dir`` (a fresh folder under the checkpoint folder by default); returns the table."""
+    _ready(spark)
+    out = out_dir or scratch_dir(spark, "messages")
+    accepted, quarantine = ingest_archive(read_table(spark, tables_dir, "mail_messages"))
+    write_messages_table(accepted, f"{out}/messages")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/messages").select(
+        "message_id", "mailbox", "internal_ms", "received_at", "label_ids", "n_captures", "captured_at"
+    )
+
+
+def ingest_attachment_bodies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded bodies, one row per (message_id, attachment_id), with bad or conflicting groups
+    quarantined; both tables are written to ``out_dir``; returns the bodies table."""
+    _ready(spark)
+    out = out_dir or scratch_dir(spark, "bodies")
+    good, bad = att.decoded_bodies(_blobs(spark, tables_dir))
+    good.write.mode("overwrite").parquet(f"{out}/bodies")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/bodies")
+
+
+def _all_attachments(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    msgs = load_messages(spark, tables_dir, ["mailbox", "payload"])
+    return rp.all_named_attachments(msgs, keep)
+
+
+def _bodies(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    items = _all_attachments(spark, tables_dir, keep)
+    return att.attach_bodies(items, _blobs(spark, tables_dir))
+
+
+def attach_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attachment joined to its body, decoded and measured, with a status."""
+    _ready(spark)
+    return _bodies(spark, tables_dir, ["message_id"]).select(
+        "message_id", "ordinal", "content", "size", "status"
+    )
+
+
+def attachment_type_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily attachment counts and decoded bytes per extension."""
+    _ready(spark)
+    return rp.attachment_type_volume(_bodies(spark, tables_dir, ["message_id", "internal_ms"]))
+
+
+def _ok_bodies(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    rows = _bodies(spark, tables_dir, keep).where(F.col("status") == "ok")
+    return rows.withColumn("ext", names.extension_of(F.col("safe_name")))
+
+
+def attachment_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate size percentiles of decoded attachments per extension."""
+    _ready(spark)
+    return rp.attachment_size_quantiles(_ok_bodies(spark, tables_dir, ["message_id"]))
+
+
+def identical_attachment_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachment contents that recur across messages."""
+    _ready(spark)
+    return rp.identical_attachment_content(_ok_bodies(spark, tables_dir, ["message_id", "internal_ms"]))
+
+
+def _enveloped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    msgs = load_messages(spark, tables_dir, ["mailbox", "payload"])
+    return att.with_attachments(att.with_envelope(msgs))
+
+
+def sender_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and messages with attachments per sender address and day."""
+    _ready(spark)
+    return rp.sender_volume_daily(_enveloped(spark, tables_dir))
+
+
+def approx_distinct_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct senders per mailbox and day."""
+    _ready(spark)
+    return rp.approx_distinct_senders(_enveloped(spark, tables_dir))
+
+
+def top_senders_by_attachment_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten senders per mailbox with the most decoded attachment bytes."""
+    _ready(spark)
+    msgs = att.with_envelope(load_messages(spark, tables_dir, ["mailbox", "payload"]))
+    msgs = msgs.withColumn("sender_address", att.sender_address(F.col("sender")))
+    items = rp.all_named_attachments(msgs, ["message_id", "mailbox", "sender_address"])
+    ok = att.attach_bodies(items, _blobs(spark, tables_dir)).where(F.col("status") == "ok")
+    return rp.top_senders_by_attachment_bytes(ok)
+
+
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages carrying each label id in each mailbox."""
+    _ready(spark)
+    msgs = latest_captures(read_table(spark, tables_dir, "mail_messages"), ["mailbox", "label_ids"])
+    return rp.label_coverage(msgs, read_table(spark, tables_dir, "mail_labels"))
+
+
+def capture_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late captures arrive, per receive day."""
+    _ready(spark)
+    msgs = load_messages(spark, tables_dir, ["internal_date"], readable=False)
+    return rp.capture_lag_report(msgs)
+
+
+def run_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export: runs by outcome, retried runs and last successful reference instant."""
+    _ready(spark)
+    return rp.run_history_summary(read_table(spark, tables_dir, "export_runs"))
+
+
+def mime_structure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per MIME tree depth and attachment count."""
+    _ready(spark)
+    msgs = att.with_attachments(load_messages(spark, tables_dir, ["payload"]))
+    return rp.mime_structure_profile(msgs)
+
+
+def missing_bodies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachments that name a body by id that was never fetched."""
+    _ready(spark)
+    msgs = att.with_attachments(load_messages(spark, tables_dir, ["mailbox", "payload"]))
+    items = att.explode_items(msgs, "attachments", ["message_id", "mailbox"])
+    return rp.missing_bodies_report(items, _blobs(spark, tables_dir))
+
+
+def encoded_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers and filenames whose encoded words use an unknown charset or decode badly."""
+    _ready(spark)
+    msgs = att.with_attachments(load_messages(spark, tables_dir, ["payload"]))
+    return rp.encoded_header_audit(msgs)
+
+
+# --- labels ------------------------------------------------------------------------------
+
+
+def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "mail_labels")
+
+
+def _marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "label_marks")
+
+
+def exclude_processed(spark: SparkSession, tables_dir: str, label_name: str = "etl/processed/daily") -> DataFrame:
+    """Messages that do not yet carry the processed label of their mailbox."""
+    _ready(spark)
+    msgs = latest_captures(read_table(spark, tables_dir, "mail_messages"), ["mailbox", "label_ids"])
+    kept = lb.exclude_processed(msgs, _labels(spark, tables_dir), _marks(spark, tables_dir), label_name)
+    return kept.select("message_id", "mailbox")
+
+
+def processed_label_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed label id of every valid export that marks mail, or that it must be created."""
+    _ready(spark)
+    return lb.processed_label_ids(_valid(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def mark_processed(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    run: dv.Run = STANDARD_RUN,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Marks one run adds: every matched message (skipped ones included) without the label.
+    New marks and any new label are appended to tables in ``out_dir``."""
+    _ready(spark)
+    export = _export(spark, tables_dir, export_id)
+    label_name = export.select(sp.processed_label_name(F.col("label_suffix")).alias("n")).first()["n"]
+    cands = dv.candidates(_messages(spark, tables_dir), export, run).select("message_id", "mailbox", "label_ids")
+    marks, created = lb.mark_processed(
+        cands, _labels(spark, tables_dir), _marks(spark, tables_dir), label_name, run.run_id
+    )
+    out = out_dir or scratch_dir(spark, "labels")
+    created.write.mode("append").parquet(f"{out}/mail_labels")
+    marks.withColumn("marked_at", F.lit(REFERENCE).cast("timestamp")).write.mode("append").parquet(
+        f"{out}/label_marks"
+    )
+    return spark.read.parquet(f"{out}/label_marks").select("message_id", "mailbox", "label_id", "run_id")
+
+
+# --- readiness and ledger lookups ----------------------------------------------------------
+
+
+def _object_store_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _valid(spark, tables_dir).where(keys.is_s3(F.col("destination")))
+
+
+def wait_for_match(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Per valid export: is there a match in its window, and how many."""
+    _ready(spark)
+    return rd.wait_for_match(_messages(spark, tables_dir), _valid(spark, tables_dir), _labels(spark, tables_dir), run)
+
+
+def wait_for_new_work(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Per object-store export: is there a match no other run has stored."""
+    _ready(spark)
+    return rd.wait_for_new_work(_messages(spark, tables_dir), _valid(spark, tables_dir), _stored(spark, tables_dir), run)
+
+
+def export_readiness(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Match and new-work readiness of every valid export at once."""
+    _ready(spark)
+    return rd.export_readiness(
+        _messages(spark, tables_dir), _valid(spark, tables_dir), _labels(spark, tables_dir), _stored(spark, tables_dir), run
+    )
+
+
+def pending_messages(
+    spark: SparkSession, tables_dir: str, export_id: str = DAILY_EXPORT, run: dv.Run = STANDARD_RUN
+) -> DataFrame:
+    """Matches of one run that are still work: no manifest stored by another run."""
+    _ready(spark)
+    cands = dv.candidates(_messages(spark, tables_dir), _export(spark, tables_dir, export_id), run)
+    return rd.pending(cands, _stored(spark, tables_dir), run).select("message_id", "manifest_uri", "error")
+
+
+def load_ledger(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Stored manifest of each candidate of every valid object-store export, if any."""
+    _ready(spark)
+    cands = dv.candidates(_messages(spark, tables_dir), _object_store_valid(spark, tables_dir), run)
+    found = lg.lookup_manifests(cands.select("export_id", "message_id", "manifest_uri"), _stored(spark, tables_dir))
+    found = found.where(F.col("content").isNotNull())
+    return found.select(
+        "export_id",
+        "message_id",
+        F.col("manifest_uri").alias("manifest_path"),
+        F.col("reason").isNull().alias("valid"),
+        F.col("stored.run_id").alias("run_id"),
+    )
+
+
+def key_length_violations(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Files any valid object-store export would fail to store: keys over 1,024 bytes."""
+    _ready(spark)
+    cands = dv.candidates(_messages(spark, tables_dir), _object_store_valid(spark, tables_dir), run)
+    laid = dv.layout(cands).where(F.col("too_long") & (F.col("name") != F.lit(MANIFEST_NAME)))
+    return laid.select("export_id", "message_id", "name", "key_bytes")
+
+
+# --- ledger analytics and resolve ------------------------------------------------------------
+
+
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.ledger_of(_stored(spark, tables_dir))
+
+
+def ledger_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stored in one destination under more than one day folder."""
+    _ready(spark)
+    return lg.ledger_conflicts(_stored(spark, tables_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered into more than one destination."""
+    _ready(spark)
+    return lg.duplicate_deliveries(_ledger(spark, tables_dir))
+
+
+def deliveries_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, files and bytes each past run delivered per destination."""
+    _ready(spark)
+    return lg.deliveries_by_run(_ledger(spark, tables_dir))
+
+
+def orphan_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifests whose message is not archived or whose folder disagrees with its id."""
+    _ready(spark)
+    ids = read_table(spark, tables_dir, "mail_messages").select("message_id")
+    return lg.orphan_manifests(_ledger(spark, tables_dir), ids)
+
+
+def latest_manifest_per_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths of each message's newest valid manifest."""
+    _ready(spark)
+    return rs.latest_manifest_per_message(_ledger(spark, tables_dir))
+
+
+def resolve_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every attachment path of the ledger, oldest message first, with a global seq."""
+    _ready(spark)
+    return rs.resolve_all(_ledger(spark, tables_dir))
+
+
+def resolve_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachment paths of the newest message of the whole ledger."""
+    _ready(spark)
+    return rs.resolve_latest(_ledger(spark, tables_dir))
+
+
+def resolve_attachments_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolve request's manifests as one ordered path list."""
+    _ready(spark)
+    paths, _failed = rs.resolve_requests_all(read_table(spark, tables_dir, "resolve_requests"), _stored(spark, tables_dir))
+    return paths
+
+
+def resolve_attachments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each resolve request's newest message's paths."""
+    _ready(spark)
+    paths, _failed = rs.resolve_requests_latest(read_table(spark, tables_dir, "resolve_requests"), _stored(spark, tables_dir))
+    return paths
+
+
+def redeliver_run(
+    spark: SparkSession,
+    tables_dir: str,
+    destination: str = "s3://mail-lake-a/exports/ap/invoices",
+    run_id: str = DAILY_RUN_ID,
+) -> DataFrame:
+    """A finished run's delivery list rebuilt from what it stored."""
+    _ready(spark)
+    root = keys.normalized_destination(F.lit(destination))
+    return rs.redeliver_run(_ledger(spark, tables_dir), root, run_id)
