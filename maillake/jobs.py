@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maillake.functions import keys, names
+from maillake.functions import manifest_json as mj
 from maillake.functions import localtime as lt
 from maillake.functions.names import MANIFEST_NAME
 from maillake.operators import attachments as att
@@ -25,10 +26,12 @@ from maillake.operators import resolve as rs
 from maillake.operators import search
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
+from maillake.plans import export as ex
 from maillake.plans import readiness as rd
 from maillake.session import scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
 from maillake.sources.archive import latest_captures, load_messages, write_messages_table
+from maillake.sources.store import Store, read_objects
 from maillake.sources.tables import read_table
 
 
@@ -565,3 +568,204 @@ def redeliver_run(
     _ready(spark)
     root = keys.normalized_destination(F.lit(destination))
     return rs.redeliver_run(_ledger(spark, tables_dir), root, run_id)
+
+
+# --- exports that write ----------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, store_root: str | None) -> Store:
+    return Store(store_root if store_root is not None else scratch_dir(spark, "store"))
+
+
+def _run_one(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str,
+    run: dv.Run,
+    store_root: str | None,
+    out_dir: str | None,
+    commit: bool = True,
+) -> ex.ExportResult:
+    runs = ex.with_run(_export(spark, tables_dir, export_id), run)
+    return ex.run_exports(
+        _messages(spark, tables_dir),
+        runs,
+        _stored(spark, tables_dir),
+        _blobs(spark, tables_dir),
+        _labels(spark, tables_dir),
+        _marks(spark, tables_dir),
+        _store(spark, store_root),
+        out_dir or scratch_dir(spark, "run"),
+        commit=commit,
+    )
+
+
+def export_to_object_store(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """One retry-safe export run; returns the delivered manifest locations.
+
+    ``store_root`` redirects every destination under one folder (a fresh folder under the
+    checkpoint folder by default); pass the same root again to resume a failed attempt.
+    """
+    _ready(spark)
+    result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir)
+    return result.delivered.select("message_id", "decision", "manifest_uri")
+
+
+#: Backfill run of March for the invoices export.
+BACKFILL_EXPORT = "ap_backfill_march"
+BACKFILL_RUN = dv.Run("backfill__2026-04-02", _ms(dt.datetime(2026, 4, 2)))
+
+
+def export_backfill_overwrite(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = BACKFILL_EXPORT,
+    run: dv.Run = BACKFILL_RUN,
+    store_root: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Backfill: re-export every match of the export's local date range, rewriting files and
+    manifests whatever is stored."""
+    _ready(spark)
+    result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir)
+    return result.delivered.select(
+        "message_id",
+        F.col("dt").alias("local_day"),
+        "manifest_uri",
+        F.size("matched").alias("n_files"),
+    )
+
+
+def export_to_local_folder(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = "claims_local",
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Stateless export to a shared folder; one row per delivered file."""
+    _ready(spark)
+    result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir)
+    files = att.explode_items(result.delivered, "named", ["message_id", "destination", "dt"])
+    return files.select(
+        "message_id",
+        F.col("matched_pos").alias("seq"),
+        keys.message_key(F.col("destination"), F.col("dt"), F.col("message_id"), F.col("unique_name")).alias("path"),
+    )
+
+
+def export_all_due_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Every valid export for one reference instant in one scan; exports that fail (corrupt
+    manifest, missing body) are left out without stopping the others."""
+    _ready(spark)
+    runs = ex.with_run(_valid(spark, tables_dir), run)
+    result = ex.run_exports(
+        _messages(spark, tables_dir),
+        runs,
+        _stored(spark, tables_dir),
+        _blobs(spark, tables_dir),
+        _labels(spark, tables_dir),
+        _marks(spark, tables_dir),
+        _store(spark, store_root),
+        out_dir or scratch_dir(spark, "run"),
+        fail_fast=False,
+    )
+    return result.delivered.select("export_id", "message_id", "decision", "manifest_uri")
+
+
+def rerun_failed_attempts(
+    spark: SparkSession,
+    tables_dir: str,
+    store_root: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Re-run every export run whose last attempt failed or is still running, under its own run
+    id and reference instant, in one pass; returns what each run delivered."""
+    _ready(spark)
+    outcomes = rp.run_outcomes(read_table(spark, tables_dir, "export_runs"))
+    unfinished = outcomes.where(F.col("outcome").isin("failed", "running")).select(
+        "export_id", "run_id", F.unix_millis("data_interval_end").alias("reference_ms")
+    )
+    specs = sp.with_problems(_specs(spark, tables_dir)).where(F.col("own_problem").isNull())
+    specs = specs.drop("problem", "own_problem", "normalized_destination")
+    runs = specs.join(unfinished, "export_id")
+    result = ex.run_exports(
+        _messages(spark, tables_dir),
+        runs,
+        _stored(spark, tables_dir),
+        _blobs(spark, tables_dir),
+        _labels(spark, tables_dir),
+        _marks(spark, tables_dir),
+        _store(spark, store_root),
+        out_dir or scratch_dir(spark, "run"),
+        fail_fast=False,
+    )
+    return result.delivered.select("export_id", "run_id", "message_id", "decision", "manifest_uri")
+
+
+def write_attachments(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Write the new files of one run (no manifests); one row per file read back."""
+    _ready(spark)
+    result = _run_one(spark, tables_dir, export_id, run, store_root, None, commit=False)
+    return result.written.select("message_id", "ordinal", "uri", "size", "md5")
+
+
+def build_manifests(
+    spark: SparkSession, tables_dir: str, export_id: str = DAILY_EXPORT, run: dv.Run = STANDARD_RUN
+) -> DataFrame:
+    """Manifest JSON of every message one run downloads, without writing anything."""
+    _ready(spark)
+    decided = _decided(spark, tables_dir, export_id, run).where(F.col("decision") == lg.DOWNLOAD)
+    files = att.attach_bodies(dv.planned_files(decided), _blobs(spark, tables_dir))
+    files = files.select(
+        "export_id",
+        "run_id",
+        "message_id",
+        "ordinal",
+        "name",
+        "size",
+        F.when(keys.is_s3(F.col("path")), keys.s3_rest(F.col("path"))).otherwise(F.col("path")).alias("key"),
+    )
+    docs = dv.manifest_documents(files, decided)
+    return docs.select("message_id", "manifest_uri", "content")
+
+
+def commit_manifests(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Run one export and read back every manifest it committed."""
+    _ready(spark)
+    store = _store(spark, store_root)
+    result = _run_one(spark, tables_dir, export_id, run, store.root, None)
+    back = read_objects(result.manifests.select(F.col("uri").alias("manifest_path")), store)
+    typed = back.withColumn("m", mj.parse_manifest(F.col("content")))
+    return typed.select(
+        F.col("m.message_id").alias("message_id"),
+        F.col("manifest_path").alias("manifest_uri"),
+        F.col("m.run_id").alias("run_id"),
+        F.size("m.files").alias("n_files"),
+    )

@@ -162,14 +162,18 @@ def lookup_manifests(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def decide(run_id: str, overwrite: bool) -> F.Column:
-    """Decision from a looked-up manifest (``content``, ``reason``, ``stored``)."""
-    if overwrite:
-        return F.lit(DOWNLOAD)
+def decide(run_id: str | F.Column, overwrite: bool | F.Column) -> F.Column:
+    """Decision from a looked-up manifest (``content``, ``reason``, ``stored``).
+
+    ``run_id`` and ``overwrite`` may be columns when many runs are decided at once. "Another
+    run" means a different id, not an earlier one."""
+    run = F.lit(run_id) if isinstance(run_id, str) else run_id
+    over = F.lit(overwrite) if isinstance(overwrite, bool) else overwrite
     return (
-        F.when(F.col("content").isNull(), F.lit(DOWNLOAD))
+        F.when(over, F.lit(DOWNLOAD))
+        .when(F.col("content").isNull(), F.lit(DOWNLOAD))
         .when(F.col("reason").isNotNull(), F.lit(ERROR))
-        .when(F.col("stored.run_id") == F.lit(run_id), F.lit(DELIVER_ONLY))
+        .when(F.col("stored.run_id") == run, F.lit(DELIVER_ONLY))
         .otherwise(F.lit(SKIP))
     )
 

@@ -120,10 +120,15 @@ def match_exports(
     terms, with ``matched`` (attachments matching its pattern) and the envelope.
 
     ``messages`` are readable latest captures (``load_messages``). With ``require_match``
-    only messages with at least one matched attachment are kept.
+    only messages with at least one matched attachment are kept. When ``reference_ms`` is None
+    and the export rows carry a ``reference_ms`` column (many runs at once), each row's own
+    reference instant is used.
     """
     raw_queries = collect_raw_queries(exports)
-    ref = F.lit(reference_ms).cast("bigint")
+    if reference_ms is None and "reference_ms" in exports.columns:
+        ref = F.col("reference_ms")
+    else:
+        ref = F.lit(reference_ms).cast("bigint")
     params = sp.with_window(exports, ref, use_window).withColumnRenamed("mailbox", "export_mailbox")
     params = sp.checked_small(params)
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (

@@ -32,11 +32,17 @@ class Run:
 
 
 def candidates(
-    messages: DataFrame, exports: DataFrame, run: Run, use_window: bool = True
+    messages: DataFrame, exports: DataFrame, run: Run | None, use_window: bool = True
 ) -> DataFrame:
     """Matched messages of the exports with local day, ISO instant, manifest location and
-    named matched attachments (``named``: matched_pos, safe_name, unique_name, ...)."""
-    found = search.match_exports(messages, exports, run.reference_ms, use_window=use_window)
+    named matched attachments (``named``: matched_pos, safe_name, unique_name, ...).
+
+    With ``run`` None the export rows carry their own ``run_id`` and ``reference_ms``."""
+    if run is not None:
+        exports = exports.withColumn("run_id", F.lit(run.run_id)).withColumn(
+            "reference_ms", F.lit(run.reference_ms).cast("bigint")
+        )
+    found = search.match_exports(messages, exports, None, use_window=use_window)
     tz = F.col("timezone")
     found = (
         found.withColumn("dt", lt.local_day(F.col("internal_ms"), tz))
@@ -61,9 +67,10 @@ def planned_files(decided: DataFrame) -> DataFrame:
     fresh = att.explode_items(
         live.where(F.col("decision") != F.lit(lg.DELIVER_ONLY)),
         "named",
-        ["export_id", "message_id", "decision", "destination", "dt", "manifest_uri"],
+        ["export_id", "run_id", "message_id", "decision", "destination", "dt", "manifest_uri"],
     ).select(
         "export_id",
+        "run_id",
         "message_id",
         F.col("matched_pos").alias("ordinal"),
         "decision",
@@ -78,10 +85,16 @@ def planned_files(decided: DataFrame) -> DataFrame:
         F.col("ordinal").alias("attachment_ordinal"),
     )
     stored = live.where(F.col("decision") == F.lit(lg.DELIVER_ONLY)).select(
-        "export_id", "message_id", "decision", "manifest_uri", F.posexplode("stored.files").alias("pos", "f")
+        "export_id",
+        "run_id",
+        "message_id",
+        "decision",
+        "manifest_uri",
+        F.posexplode("stored.files").alias("pos", "f"),
     )
     again = stored.select(
         "export_id",
+        "run_id",
         "message_id",
         F.col("pos").alias("ordinal"),
         "decision",
@@ -120,18 +133,20 @@ def layout(cands: DataFrame) -> DataFrame:
     )
 
 
-def manifest_documents(files: DataFrame, cands: DataFrame, run: Run) -> DataFrame:
+def manifest_documents(files: DataFrame, cands: DataFrame) -> DataFrame:
     """Manifest JSON of each downloaded message.
 
-    ``files`` are the message's delivered files with ``name``, ``size`` and ``key``; files are
-    listed in attachment order. Returns export_id, message_id, manifest_uri, content.
+    ``files`` are the message's delivered files with ``ordinal``, ``name`` (original filename),
+    ``size`` (decoded length) and ``key`` (bare object key, or absolute path on a folder); files
+    are listed in attachment order. Returns export_id, run_id, message_id, manifest_uri, content.
+    The list per message is as long as the message's matched attachments.
     """
-    entries = files.groupBy("export_id", "message_id").agg(
+    entries = files.groupBy("export_id", "run_id", "message_id").agg(
         F.sort_array(
             F.collect_list(F.struct("ordinal", "name", "size", F.col("key").alias("path")))
         ).alias("entries")
     )
-    docs = cands.join(entries, ["export_id", "message_id"], "left")
+    docs = cands.join(entries, ["export_id", "run_id", "message_id"], "left")
     file_list = F.transform(
         F.coalesce(F.col("entries"), F.array().cast("array<struct<ordinal:int,name:string,size:bigint,path:string>>")),
         lambda e: F.struct(e["name"].alias("name"), e["size"].alias("size"), e["path"].alias("path")),
@@ -142,10 +157,10 @@ def manifest_documents(files: DataFrame, cands: DataFrame, run: Run) -> DataFram
         F.col("iso"),
         F.col("subject"),
         F.col("sender"),
-        F.lit(run.run_id),
+        F.col("run_id"),
         file_list,
     )
-    return docs.select("export_id", "message_id", "manifest_uri", content.alias("content"))
+    return docs.select("export_id", "run_id", "message_id", "manifest_uri", content.alias("content"))
 
 
 def subject_line(subject: F.Column) -> F.Column:
@@ -161,6 +176,8 @@ def run_report(decided: DataFrame) -> DataFrame:
     """
     from_store = F.col("decision").isin(lg.DELIVER_ONLY, lg.SKIP)
     lines = decided.select(
+        "export_id",
+        "run_id",
         "message_id",
         "decision",
         subject_line(
@@ -168,10 +185,20 @@ def run_report(decided: DataFrame) -> DataFrame:
         ).alias("subject_line"),
         F.when(from_store, F.size("stored.files")).otherwise(F.size("matched")).alias("n_files"),
     )
-    total = lines.where(F.col("decision") == F.lit(lg.DOWNLOAD)).agg(
-        F.coalesce(F.sum("n_files"), F.lit(0)).cast("int").alias("n_files")
+    runs = decided.select("export_id", "run_id").distinct()
+    sums = (
+        lines.where(F.col("decision") == F.lit(lg.DOWNLOAD))
+        .groupBy("export_id", "run_id")
+        .agg(F.sum("n_files").alias("n_files"))
+    )
+    total = runs.join(sums, ["export_id", "run_id"], "left").select(
+        "export_id",
+        "run_id",
+        F.coalesce(F.col("n_files"), F.lit(0)).cast("int").alias("n_files"),
     )
     total = total.select(
+        "export_id",
+        "run_id",
         F.lit(None).cast("string").alias("message_id"),
         F.lit("TOTAL").alias("decision"),
         F.lit(None).cast("string").alias("subject_line"),
