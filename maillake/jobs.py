@@ -30,9 +30,12 @@ from maillake.plans import export as ex
 from maillake.plans import readiness as rd
 from maillake.session import scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
-from maillake.sources.archive import latest_captures, load_messages, write_messages_table
+from maillake.sources.archive import classify_captures, latest_captures, load_messages, write_messages_table
 from maillake.sources.store import Store, read_objects
-from maillake.sources.tables import read_table
+from maillake.sources.tables import read_stream, read_table
+from maillake.streaming import exports as st_exports
+from maillake.streaming import ingest as st_ingest
+from maillake.streaming import ledger as st_ledger
 
 
 def _ms(instant: dt.datetime) -> int:
@@ -769,3 +772,96 @@ def commit_manifests(
         F.col("m.run_id").alias("run_id"),
         F.size("m.files").alias("n_files"),
     )
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table's files in the folder, read as a stream (new ``<name>*.parquet`` files are new
+    input), one file per micro-batch."""
+    return read_stream(spark, f"{tables_dir.rstrip('/')}/{name}*.parquet", name)
+
+
+def stream_ingest_messages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest captures as they arrive into the messages table; returns the table now."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "ingest-stream")
+    st_ingest.ingest_stream(_stream(spark, tables_dir, "mail_messages"), state, f"{state}/_checkpoint")
+    accepted, quarantine = classify_captures(st_ingest.merged_captures(spark, state))
+    quarantine.write.mode("overwrite").parquet(f"{state}/quarantine")
+    return accepted.drop("doc")
+
+
+def stream_manifest_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the typed ledger current as manifests appear; returns the ledger now."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "ledger-stream")
+    st_ledger.ledger_stream(_stream(spark, tables_dir, "stored_manifests"), state, f"{state}/_checkpoint")
+    ledger, corrupt = st_ledger.ledger_view(spark, state)
+    corrupt.write.mode("overwrite").parquet(f"{state}/corrupt")
+    return ledger.select("manifest_path", "message_id", "run_id", "received_at", "local_day", "files")
+
+
+def stream_resolve_deliveries(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Emit every newly committed manifest's attachment paths once, in arrival order."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "feed-stream")
+    st_ledger.feed_stream(_stream(spark, tables_dir, "stored_manifests"), state, f"{state}/_checkpoint")
+    return st_ledger.feed_view(spark, state).select("manifest_path", "file_pos", "path", "committed_at")
+
+
+def stream_match_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Running matched-attachment counts per export and local day as captures arrive."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "counts-stream")
+    st_exports.match_count_stream(
+        _stream(spark, tables_dir, "mail_messages"), _valid(spark, tables_dir), state, f"{state}/_checkpoint"
+    )
+    return st_exports.match_count_view(spark, state)
+
+
+def stream_readiness(
+    spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN, state_dir: str | None = None
+) -> DataFrame:
+    """When each object-store export first has new work, as captures arrive."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "ready-stream")
+    st_exports.readiness_stream(
+        _stream(spark, tables_dir, "mail_messages"),
+        _valid(spark, tables_dir),
+        _stored(spark, tables_dir),
+        run,
+        state,
+        f"{state}/_checkpoint",
+    )
+    return st_exports.readiness_view(spark, state)
+
+
+def stream_export(
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    reference_ms: int = REFERENCE_MS,
+    stream_name: str = "stream_export",
+    store_root: str | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Continuous export of one export's new work; returns each written message with the
+    batch run that first wrote it."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "export-stream")
+    st_exports.export_stream(
+        _stream(spark, tables_dir, "mail_messages"),
+        _export(spark, tables_dir, export_id),
+        reference_ms,
+        stream_name,
+        _stored(spark, tables_dir),
+        _blobs(spark, tables_dir),
+        _labels(spark, tables_dir),
+        _marks(spark, tables_dir),
+        _store(spark, store_root if store_root is not None else f"{state}/store"),
+        state,
+        f"{state}/_checkpoint",
+    )
+    return st_exports.export_view(spark, state).select("message_id", "first_run_id")

@@ -78,7 +78,13 @@ def ingest_message_archive(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     its ``internal_date`` is not a decimal integer (``bad_internal_date``). Returns
     ``(messages, quarantine)``; messages keep the parsed payload as ``doc``.
     """
-    kept = with_instant(latest_captures(raw))
+    return classify_captures(latest_captures(raw))
+
+
+def classify_captures(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split latest captures (one row per message, from ``latest_captures``) into accepted
+    messages and quarantined ones with a reason."""
+    kept = with_instant(latest)
     kept = kept.withColumn("doc", mime.parse_payload(F.col("payload")))
     reason = (
         F.when(F.col("internal_ms").isNull(), F.lit("bad_internal_date"))

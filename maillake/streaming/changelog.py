@@ -1,0 +1,48 @@
+"""Batch-keyed change tables: how the streaming jobs keep results exactly once without Spark state.
+
+Each micro-batch writes what it learned to ``<table>/batch_id=<n>``, replacing that folder. A
+replayed batch (after a crash between the write and the checkpoint commit) rewrites the same
+folder with the same rows, so nothing is duplicated; a restart resumes from the checkpoint. The
+current table is a merge-on-read view: one row per key, reduced with partial aggregation, so no
+hot key is ever gathered whole in one task. Nothing is kept in Spark state, so late captures are
+never dropped by a watermark.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+
+def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one batch's rows to its own folder of a change table, replacing a previous attempt."""
+    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_changes(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """All rows of a change table (``batch_id`` included); empty when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(table_dir)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def run_available(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Process everything available now in micro-batches through ``handle`` and stop.
+
+    The checkpoint keeps the progress, so calling again later processes only new input."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
