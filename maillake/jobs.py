@@ -27,6 +27,7 @@ from maillake.operators import search
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
 from maillake.plans import export as ex
+from maillake.plans import history as hs
 from maillake.plans import readiness as rd
 from maillake.session import scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
@@ -865,3 +866,31 @@ def stream_export(
         f"{state}/_checkpoint",
     )
     return st_exports.export_view(spark, state).select("message_id", "first_run_id")
+
+
+# --- history ---------------------------------------------------------------------------------
+
+
+def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per backfill export and local day, what a date-range overwrite run would rewrite."""
+    _ready(spark)
+    return hs.backfill_plan(_messages(spark, tables_dir), _valid(spark, tables_dir))
+
+
+def missed_by_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched mail captured too late for every successful daily run's lookback window."""
+    _ready(spark)
+    return hs.missed_by_lookback(
+        load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids", "captured_at"]),
+        _valid(spark, tables_dir),
+        read_table(spark, tables_dir, "export_runs"),
+    )
+
+
+def size_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest file sizes that disagree with the archived bodies, or have no archived body."""
+    _ready(spark)
+    ledger = _ledger(spark, tables_dir)
+    files = rs.files_of(ledger, ["manifest_path", "message_id"])
+    ok = _bodies(spark, tables_dir, ["message_id"]).where(F.col("status") == "ok")
+    return lg.size_reconciliation(files, ok)

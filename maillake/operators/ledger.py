@@ -197,3 +197,30 @@ def decide_delivery(
         .withColumn("stored_run_id", F.col("stored.run_id"))
         .drop("content")
     )
+
+
+def size_reconciliation(files: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Manifest files whose recorded size differs from the archived body, or that pair with no
+    archived attachment.
+
+    ``files``: manifest_path, message_id (from the manifest), file_pos, name, size.
+    ``attachments``: message_id, ordinal, filename, size (decoded bodies only). The k-th file
+    named ``n`` in a manifest pairs with the k-th attachment named ``n`` of the message, in
+    ordinal order, which is the first one not already paired.
+    """
+    from pyspark.sql import Window
+
+    f = files.withColumn(
+        "k", F.row_number().over(Window.partitionBy("manifest_path", "name").orderBy("file_pos"))
+    )
+    a = attachments.select(
+        "message_id",
+        F.col("filename").alias("name"),
+        F.col("size").alias("archive_size"),
+        F.row_number().over(Window.partitionBy("message_id", "filename").orderBy("ordinal")).alias("k"),
+    )
+    paired = f.join(a, ["message_id", "name", "k"], "left")
+    bad = F.col("archive_size").isNull() | (F.col("archive_size") != F.col("size"))
+    return paired.where(bad).select(
+        "manifest_path", "file_pos", "name", F.col("size").alias("manifest_size"), "archive_size"
+    )
