@@ -5,8 +5,8 @@ A message payload is a recursive part (``mimeType``, ``filename``, ``headers``,
 higher-order functions *inside each row*: the walk never shuffles and keeps walk order.
 
 The walk is a fold over tree levels. The frontier holds the parts of one level together with
-their path (child indices from the root); each step moves qualifying parts to the result and
-replaces every other part by its children. Paths order the result depth-first, children in
+their path (child indices from the root); each level is itself a fold over its parts that tests
+each part once, moving a qualifying part to the result and queueing the children of any other. Paths order the result depth-first, children in
 array order. The number of steps is bounded per row by the number of ``"parts"`` keys in the
 JSON text, an exact upper bound on the depth, so no tree is ever cut short.
 """
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from maillake.functions.cache import per_application
+
 ATTACHMENT_TYPE = (
     "struct<path:array<int>,filename:string,mime_type:string,attachment_id:string,data:string>"
 )
@@ -100,56 +102,55 @@ def _attachment_record(path: Column, part: Column) -> Column:
     )
 
 
-def _expand(frontier: Column) -> Column:
-    """Replace each frontier part by its children, extending the path with the child index."""
-    return F.flatten(
-        F.transform(
-            frontier,
-            lambda x: F.transform(
-                children(x["part"]),
-                lambda c, i: F.struct(
-                    F.concat(x["path"], F.array(i)).alias("path"), c.alias("part")
-                ),
-            ),
-        )
-    )
-
-
-def attachments(doc: Column, payload_text: Column) -> Column:
+@per_application
+def attachments(doc_col: str, payload_col: str) -> Column:
     """Attachments of a parsed payload in depth-first walk order.
 
     A qualifying part is emitted and not entered; every other part is entered, so a forwarded
     message with a body stays one attachment. Returns an array of ``ATTACHMENT_TYPE`` (empty
-    when there is none), or null when ``doc`` is null.
+    when there is none), or null when ``doc`` is null. Takes the names of the parsed payload
+    and of its JSON text.
     """
+    doc, payload_text = F.col(doc_col), F.col(payload_col)
     root = F.array(F.struct(F.array().cast("array<int>").alias("path"), doc.alias("part")))
     init = F.struct(
-        root.cast(_FRONTIER_TYPE).alias("frontier"),
         F.array().cast(f"array<{ATTACHMENT_TYPE}>").alias("found"),
+        root.cast(_FRONTIER_TYPE).alias("frontier"),
     )
 
-    def step(acc: Column, _level: Column) -> Column:
-        frontier = acc["frontier"]
-        emitted = F.transform(
-            F.filter(frontier, lambda x: is_attachment(x["part"])),
-            lambda x: _attachment_record(x["path"], x["part"]),
+    def visit(acc: Column, x: Column) -> Column:
+        # One test per part: emit it, or queue its children for the next level.
+        emitted = F.struct(
+            F.array_append(acc["found"], _attachment_record(x["path"], x["part"])).alias("found"),
+            acc["frontier"].alias("frontier"),
         )
-        entered = F.filter(frontier, lambda x: ~is_attachment(x["part"]))
-        return F.struct(
-            _expand(entered).alias("frontier"),
-            F.concat(acc["found"], emitted).alias("found"),
+        kids = F.transform(
+            children(x["part"]),
+            lambda c, i: F.struct(F.concat(x["path"], F.array(i)).alias("path"), c.alias("part")),
         )
+        entered = F.struct(
+            acc["found"].alias("found"), F.concat(acc["frontier"], kids).alias("frontier")
+        )
+        return F.when(is_attachment(x["part"]), emitted).otherwise(entered)
 
-    walked = F.aggregate(F.sequence(F.lit(1), depth_bound(payload_text)), init, step)
+    def level(acc: Column, _level: Column) -> Column:
+        start = F.struct(
+            acc["found"].alias("found"), F.array().cast(_FRONTIER_TYPE).alias("frontier")
+        )
+        return F.aggregate(acc["frontier"], start, visit)
+
+    walked = F.aggregate(F.sequence(F.lit(1), depth_bound(payload_text)), init, level)
     return F.when(doc.isNotNull(), F.sort_array(walked["found"]))
 
 
-def tree_profile(doc: Column, payload_text: Column) -> Column:
+@per_application
+def tree_profile(doc_col: str, payload_col: str) -> Column:
     """Shape of the whole tree: struct(depth, n_parts, n_inline_images).
 
     ``depth`` counts parts on the longest root-to-leaf path (a lone root is 1), ``n_parts``
     counts every part including the root, ``n_inline_images`` counts named inline images.
     """
+    doc, payload_text = F.col(doc_col), F.col(payload_col)
     init = F.struct(
         F.array(doc).cast(_EMPTY_VARIANTS).alias("frontier"),
         F.lit(0).alias("depth"),
@@ -179,14 +180,10 @@ def tree_profile(doc: Column, payload_text: Column) -> Column:
     )
 
 
-def has_named_part(doc: Column, payload_text: Column) -> Column:
-    """True when some part anywhere in the tree has a non-empty filename (inline images count)."""
-    names = named_parts(doc, payload_text)
-    return F.size(names) > 0
-
-
-def named_parts(doc: Column, payload_text: Column) -> Column:
+@per_application
+def named_parts(doc_col: str, payload_col: str) -> Column:
     """Filenames of every named part in the whole tree, attachments or not."""
+    doc, payload_text = F.col(doc_col), F.col(payload_col)
     init = F.struct(
         F.array(doc).cast(_EMPTY_VARIANTS).alias("frontier"),
         F.array().cast("array<string>").alias("names"),

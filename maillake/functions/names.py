@@ -51,24 +51,39 @@ def cap_name(name: Column) -> Column:
     )
 
 
+def clean_name(decoded_filename: Column) -> Column:
+    """Keep the text after the last ``/`` or ``\\``, delete control characters, delete every
+    ``..`` in one left-to-right pass, then strip Unicode whitespace."""
+    name = F.coalesce(decoded_filename, F.lit(""))
+    name = F.regexp_extract(name, r"([^/\\]*)\z", 1)
+    name = F.regexp_replace(name, r"[\x00-\x1f\x7f]", "")
+    return strip_unicode(F.replace(name, F.lit(".."), F.lit("")))
+
+
+def fallback_or_replace(cleaned: Column, position: Column) -> Column:
+    """``attachment_<position>`` for a name of dots only (or empty); otherwise the name with
+    each URL-hostile character replaced by ``_``."""
+    return F.when(
+        cleaned.rlike(r"^\.*\z"), F.concat(F.lit("attachment_"), position.cast("string"))
+    ).otherwise(F.translate(cleaned, FORBIDDEN_NAME_CHARS, "_" * len(FORBIDDEN_NAME_CHARS)))
+
+
 def safe_name(decoded_filename: Column, position: Column) -> Column:
-    """Traversal-safe, URL-safe name of at most 247 bytes.
+    """Traversal-safe, URL-safe name of at most 247 bytes, for one name.
 
     Takes the filename with encoded words already decoded (``decode_names``; a Python UDF
-    cannot run inside the array functions that call this).
-    Steps: keep the text after the last ``/`` or ``\\``; delete control
-    characters; delete every ``..`` in one pass and strip Unicode whitespace; fall back to
-    ``attachment_<position>`` when nothing but dots is left; replace URL-hostile characters
-    with ``_``; cap the length.
+    cannot run inside array functions). Jobs use ``safe_names``, which stages the same steps
+    so that no step is evaluated twice.
     """
-    name = F.coalesce(decoded_filename, F.lit(""))
-    name = F.regexp_extract(name, r"([^/\\]*)\z", 1)
-    name = F.regexp_replace(name, r"[\x00-\x1f\x7f]", "")
-    name = strip_unicode(F.replace(name, F.lit(".."), F.lit("")))
-    name = F.when(name.rlike(r"^\.*\z"), F.concat(F.lit("attachment_"), position.cast("string"))).otherwise(
-        F.translate(name, FORBIDDEN_NAME_CHARS, "_" * len(FORBIDDEN_NAME_CHARS))
-    )
-    return cap_name(name)
+    return cap_name(fallback_or_replace(clean_name(decoded_filename), position))
+
+
+def safe_names(decoded: Column) -> Column:
+    """Safe names of an array of decoded filenames; position ``i`` falls back to
+    ``attachment_<i+1>``. Each step is its own array pass, so every step runs once per name."""
+    cleaned = F.transform(decoded, clean_name)
+    based = F.transform(cleaned, lambda n, i: fallback_or_replace(n, i + 1))
+    return F.transform(based, cap_name)
 
 
 def unique_names(names: Column) -> Column:

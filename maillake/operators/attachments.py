@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maillake.functions import base64url, mime, names
+from maillake.functions.cache import per_application
 from maillake.functions.encoded_words import decode_header, decode_names
 
 ITEM_FIELDS = ("ordinal", "filename", "mime_type", "attachment_id", "data")
 
 
-def attachment_items(doc: Column, payload: Column) -> Column:
+@per_application
+def attachment_items(doc: str, payload: str) -> Column:
     """Array of struct(ordinal, filename, mime_type, attachment_id, data) in walk order."""
     walked = mime.attachments(doc, payload)
     return F.transform(
@@ -33,7 +35,7 @@ def attachment_items(doc: Column, payload: Column) -> Column:
 
 def with_attachments(messages: DataFrame) -> DataFrame:
     """Add ``attachments``: the walk-ordered attachments of each readable message."""
-    return messages.withColumn("attachments", attachment_items(F.col("doc"), F.col("payload")))
+    return messages.withColumn("attachments", attachment_items("doc", "payload"))
 
 
 def matching(items: Column, pattern: Column) -> Column:
@@ -52,32 +54,31 @@ def with_matched(messages: DataFrame, pattern: Column) -> DataFrame:
 
 def with_named(df: DataFrame, matched: str = "matched", out: str = "named") -> DataFrame:
     """Add ``out``: the items of ``matched`` with ``matched_pos``, ``safe_name`` and
-    ``unique_name``. Encoded filenames are decoded first, in their own column, since a Python
-    UDF cannot run inside array functions."""
-    df = df.withColumn("_decoded_names", decode_names(F.transform(matched, lambda a: a["filename"])))
-    return df.withColumn(out, named_items(F.col(matched), F.col("_decoded_names"))).drop(
-        "_decoded_names"
-    )
-
+    ``unique_name``.
 
-def named_items(matched: Column, decoded: Column) -> Column:
-    """Matched items with ``matched_pos``, ``safe_name`` and ``unique_name`` added, given the
-    decoded filenames in the same order."""
-    with_safe = F.zip_with(
-        F.transform(matched, lambda a, i: F.struct(a.alias("a"), i.alias("i"))),
-        decoded,
-        lambda ai, d: F.struct(
-            *[ai["a"][f].alias(f) for f in ITEM_FIELDS],
-            ai["i"].alias("matched_pos"),
-            names.safe_name(d, ai["i"] + 1).alias("safe_name"),
-        ),
-    )
-    unique = names.unique_names(F.transform(with_safe, lambda a: a["safe_name"]))
+    Encoded filenames are decoded first, in their own column, since a Python UDF cannot run
+    inside array functions; safe names get their own column too, because both the collision
+    pass and the final items read them."""
+    df = df.withColumn("_decoded_names", decode_names(F.transform(matched, lambda a: a["filename"])))
+    df = df.withColumn("_safe_names", names.safe_names(F.col("_decoded_names")))
+    return df.withColumn(out, named_items(matched, "_safe_names")).drop("_decoded_names", "_safe_names")
+
+
+@per_application
+def named_items(matched_col: str, safe_col: str) -> Column:
+    """Matched items with ``matched_pos``, ``safe_name`` and ``unique_name`` added, given their
+    safe names in the same order."""
+    matched, safe = F.col(matched_col), F.col(safe_col)
+    unique = names.unique_names(safe)
+    with_pos = F.transform(matched, lambda a, i: F.struct(a.alias("a"), i.alias("i")))
+    with_safe = F.zip_with(with_pos, safe, lambda ai, n: F.struct(ai["a"].alias("a"), ai["i"].alias("i"), n.alias("n")))
     return F.zip_with(
         with_safe,
         unique,
-        lambda a, u: F.struct(
-            *[a[f].alias(f) for f in (*ITEM_FIELDS, "matched_pos", "safe_name")],
+        lambda x, u: F.struct(
+            *[x["a"][f].alias(f) for f in ITEM_FIELDS],
+            x["i"].alias("matched_pos"),
+            x["n"].alias("safe_name"),
             u.alias("unique_name"),
         ),
     )
@@ -126,16 +127,17 @@ def resolve_name_collisions(messages: DataFrame) -> DataFrame:
     )
 
 
-def envelope_columns(doc: Column) -> tuple[Column, Column]:
+@per_application
+def envelope_columns(doc_col: str) -> tuple[Column, Column]:
     """(subject, sender): decoded first root Subject and From headers, empty when missing."""
-    root_headers = mime.headers(doc)
+    root_headers = mime.headers(F.col(doc_col))
     subject = F.coalesce(decode_header(mime.header_value(root_headers, "subject")), F.lit(""))
     sender = F.coalesce(decode_header(mime.header_value(root_headers, "from")), F.lit(""))
     return subject, sender
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
-    subject, sender = envelope_columns(F.col("doc"))
+    subject, sender = envelope_columns("doc")
     return messages.withColumn("subject", subject).withColumn("sender", sender)
 
 

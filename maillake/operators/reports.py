@@ -172,7 +172,7 @@ def mime_structure_profile(messages_with_attachments: DataFrame) -> DataFrame:
     """Messages per (tree depth, attachment count), with the largest part count and the number
     of named inline images."""
     rows = messages_with_attachments.select(
-        mime.tree_profile(F.col("doc"), F.col("payload")).alias("p"),
+        mime.tree_profile("doc", "payload").alias("p"),
         F.size("attachments").alias("n_attachments"),
     )
     return rows.groupBy(F.col("p.depth").alias("depth"), "n_attachments").agg(

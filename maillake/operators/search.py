@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from maillake.functions import localtime as lt
 from maillake.functions import mime
+from maillake.functions.cache import per_application
 from maillake.operators import attachments as att
 from maillake.operators import specs as sp
 
@@ -67,8 +68,10 @@ def _ci_contains(text: Column, term: Column) -> Column:
     return F.coalesce(F.contains(F.lower(text), F.lower(term)), F.lit(False))
 
 
-def structured_terms(named: Column) -> Column:
+@per_application
+def structured_terms(named_col: str) -> Column:
     """AND of the export's sender, subject, has-attachment and filename terms; unset terms pass."""
+    named = F.col(named_col)
     from_ok = ~_set(F.col("from_email")) | _ci_contains(F.col("sender"), F.col("from_email"))
     subject_ok = ~_set(F.col("subject_contains")) | _ci_contains(
         F.col("subject"), F.col("subject_contains")
@@ -103,9 +106,8 @@ def collect_raw_queries(exports: DataFrame) -> dict[str, str]:
 
 def search_filter(raw_queries: dict[str, str]) -> Column:
     """A raw predicate replaces the structured terms; otherwise the terms apply."""
-    named = F.col("named_parts")
     return F.when(F.col("raw_query").isNotNull(), raw_query_terms(raw_queries)).otherwise(
-        structured_terms(named)
+        structured_terms("named_parts")
     )
 
 
@@ -139,7 +141,7 @@ def match_exports(
     needs_names = F.coalesce(F.col("has_attachment"), F.lit(False)) | _set(F.col("filename_contains"))
     joined = joined.withColumn(
         "named_parts",
-        F.when(needs_names, mime.named_parts(F.col("doc"), F.col("payload"))).otherwise(
+        F.when(needs_names, mime.named_parts("doc", "payload")).otherwise(
             F.array().cast("array<string>")
         ),
     )
