@@ -207,9 +207,9 @@ def _export(spark: SparkSession, tables_dir: str, export_id: str) -> DataFrame:
 def _decided(
     spark: SparkSession, tables_dir: str, export_id: str, run: dv.Run, overwrite: bool | None = None
 ) -> DataFrame:
-    export = _export(spark, tables_dir, export_id)
+    export, row = sp.export_and_row(_specs(spark, tables_dir), export_id)
     if overwrite is None:
-        overwrite = bool(export.select("overwrite").first()["overwrite"])
+        overwrite = bool(row["overwrite"])
     cands = dv.candidates(_messages(spark, tables_dir), export, run)
     return dv.decisions(cands, _stored(spark, tables_dir), run, overwrite)
 

@@ -98,10 +98,12 @@ def raw_query_terms(raw_queries: dict[str, str]) -> Column:
     return expr
 
 
-def collect_raw_queries(exports: DataFrame) -> dict[str, str]:
-    """The raw predicates of the export table (configuration, a few rows)."""
-    rows = exports.where(F.col("raw_query").isNotNull()).select("export_id", "raw_query").collect()
-    return {r["export_id"]: r["raw_query"] for r in rows}
+def collect_raw_queries(exports: DataFrame, limit: int = sp.MAX_BROADCAST_EXPORTS) -> tuple[dict[str, str], bool]:
+    """The raw predicates of the export table and whether the table is small enough to
+    broadcast, from one pass over the (configuration-sized) table."""
+    rows = exports.select("export_id", "raw_query").limit(limit + 1).collect()
+    raw = {r["export_id"]: r["raw_query"] for r in rows if r["raw_query"] is not None}
+    return raw, len(rows) <= limit
 
 
 def search_filter(raw_queries: dict[str, str]) -> Column:
@@ -126,13 +128,13 @@ def match_exports(
     and the export rows carry a ``reference_ms`` column (many runs at once), each row's own
     reference instant is used.
     """
-    raw_queries = collect_raw_queries(exports)
+    raw_queries, small = collect_raw_queries(exports)
     if reference_ms is None and "reference_ms" in exports.columns:
         ref = F.col("reference_ms")
     else:
         ref = F.lit(reference_ms).cast("bigint")
     params = sp.with_window(exports, ref, use_window).withColumnRenamed("mailbox", "export_mailbox")
-    params = sp.checked_small(params)
+    params = F.broadcast(params) if small else params
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (
         F.col("end_ms").isNull() | (F.col("internal_ms") < F.col("end_ms"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillake.functions import keys
+from maillake.functions.cache import per_application
 from maillake.functions import localtime as lt
 
 #: Default lookback when a spec leaves it unset.
@@ -29,8 +30,10 @@ def _iana_zones() -> list[str]:
     return sorted(zoneinfo.available_timezones())
 
 
-def known_zone(tz: Column) -> Column:
+@per_application
+def known_zone(tz_col: str) -> Column:
     """A name from the IANA time zone database that the JVM also resolves."""
+    tz = F.col(tz_col)
     return F.coalesce(
         tz.isin(_iana_zones()) & F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), tz).isNotNull(),
         F.lit(False),
@@ -46,7 +49,7 @@ def valid_pattern(pattern: Column) -> Column:
 def own_problem(specs: DataFrame) -> Column:
     """First failed check of a spec on its own, or null."""
     return (
-        F.when(~known_zone(F.col("timezone")), F.lit("bad_zone"))
+        F.when(~known_zone("timezone"), F.lit("bad_zone"))
         .when(~valid_pattern(F.col("attachment_pattern")), F.lit("bad_pattern"))
         .when(F.coalesce(F.col("lookback_days") < 0, F.lit(False)), F.lit("bad_lookback"))
         .when(F.coalesce(F.col("date_from") > F.col("date_to"), F.lit(False)), F.lit("reversed_range"))
@@ -125,12 +128,17 @@ def checked_small(specs: DataFrame, limit: int = MAX_BROADCAST_EXPORTS) -> DataF
 
 
 def one_export(specs: DataFrame, export_id: str) -> DataFrame:
-    """The spec row of one export, with its own checks enforced (the run stops on a bad spec)."""
-    row = with_problems(specs).where(F.col("export_id") == export_id).select(
-        "export_id", "own_problem"
-    ).collect()
-    if not row:
+    """The spec row of one export, with its own checks enforced (the run stops on a bad spec,
+    before any mail is read)."""
+    return export_and_row(specs, export_id)[0]
+
+
+def export_and_row(specs: DataFrame, export_id: str):
+    """(spec DataFrame, spec Row) of one export after its own checks."""
+    mine = specs.where(F.col("export_id") == export_id)
+    rows = mine.withColumn("own_problem", own_problem(mine)).collect()
+    if not rows:
         raise ValueError(f"unknown export {export_id!r}")
-    if row[0]["own_problem"] is not None:
-        raise ValueError(f"export {export_id!r} is misconfigured: {row[0]['own_problem']}")
-    return specs.where(F.col("export_id") == export_id)
+    if rows[0]["own_problem"] is not None:
+        raise ValueError(f"export {export_id!r} is misconfigured: {rows[0]['own_problem']}")
+    return mine, rows[0]
