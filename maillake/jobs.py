@@ -894,3 +894,112 @@ def size_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = rs.files_of(ledger, ["manifest_path", "message_id"])
     ok = _bodies(spark, tables_dir, ["message_id"]).where(F.col("status") == "ok")
     return lg.size_reconciliation(files, ok)
+
+
+# --- reference SQL ---------------------------------------------------------------------------
+# DuckDB statements over the tables (registered as views under their names) that state what
+# some jobs return with their default options; tests compare the jobs with them.
+
+#: Messages received since 2026-04-13 00:00 Moscow time (2026-04-12 21:00 UTC).
+LOOKBACK_MESSAGES_SQL = """
+SELECT message_id, CAST(internal_date AS BIGINT) AS internal_ms
+FROM (SELECT message_id, arg_max(internal_date, captured_at) AS internal_date
+      FROM mail_messages GROUP BY message_id)
+WHERE regexp_matches(internal_date, '^[+-]?[0-9]+$')
+  AND CAST(internal_date AS BIGINT) >= 1776027600000
+"""
+
+#: Messages received before 2026-03-16 00:00 Berlin time (2026-03-15 23:00 UTC), with the
+#: Berlin receive day.
+UNTIL_MARCH_15_BERLIN_SQL = """
+SELECT message_id, internal_ms,
+       CAST(make_timestamp((internal_ms + 3600000) * 1000) AS DATE) AS local_day
+FROM (SELECT message_id, CAST(arg_max(internal_date, captured_at) AS BIGINT) AS internal_ms
+      FROM mail_messages GROUP BY message_id
+      HAVING regexp_matches(arg_max(internal_date, captured_at), '^[+-]?[0-9]+$'))
+WHERE internal_ms < 1773615600000
+"""
+
+#: Per export: runs by the state of their highest attempt, retried runs, last success.
+RUN_HISTORY_SQL = """
+WITH runs AS (
+  SELECT export_id, run_id, arg_max(state, attempt) AS outcome, count(*) AS n_attempts,
+         max(data_interval_end) AS data_interval_end
+  FROM export_runs GROUP BY export_id, run_id)
+SELECT export_id, count(*) AS n_runs,
+       count(*) FILTER (WHERE outcome = 'success') AS n_success,
+       count(*) FILTER (WHERE outcome = 'failed') AS n_failed,
+       count(*) FILTER (WHERE outcome = 'running') AS n_running,
+       count(*) FILTER (WHERE n_attempts > 1) AS n_retried,
+       max(data_interval_end) FILTER (WHERE outcome = 'success') AS last_success_end
+FROM runs GROUP BY export_id
+"""
+
+#: Per UTC receive day: how late first captures arrive.
+CAPTURE_LAG_SQL = """
+WITH m AS (
+  SELECT message_id, min(captured_at) AS first_captured_at,
+         arg_max(internal_date, captured_at) AS internal_date
+  FROM mail_messages GROUP BY message_id),
+l AS (
+  SELECT CAST(make_timestamp(CAST(internal_date AS BIGINT) * 1000) AS DATE) AS day,
+         epoch_ms(first_captured_at) - CAST(internal_date AS BIGINT) AS lag_ms
+  FROM m WHERE regexp_matches(internal_date, '^[+-]?[0-9]+$'))
+SELECT day, count(*) AS n_messages,
+       count(*) FILTER (WHERE lag_ms > 3600000) AS over_1h,
+       count(*) FILTER (WHERE lag_ms > 86400000) AS over_1d,
+       count(*) FILTER (WHERE lag_ms > 604800000) AS over_7d,
+       CAST(floor(max(lag_ms) / 1000) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY day
+"""
+
+#: Messages per (mailbox, label id) on their latest capture, with the mailbox's label name.
+LABEL_COVERAGE_SQL = """
+WITH m AS (
+  SELECT message_id, arg_max(mailbox, captured_at) AS mailbox,
+         arg_max(label_ids, captured_at) AS label_ids
+  FROM mail_messages GROUP BY message_id),
+e AS (
+  SELECT message_id, mailbox, UNNEST(list_distinct(label_ids)) AS label_id FROM m
+  WHERE label_ids IS NOT NULL
+  UNION ALL
+  SELECT message_id, mailbox, NULL AS label_id FROM m WHERE label_ids IS NULL),
+c AS (SELECT mailbox, label_id, count(*) AS n_messages FROM e GROUP BY mailbox, label_id),
+n AS (SELECT mailbox, label_id, min(name) AS name FROM mail_labels GROUP BY mailbox, label_id)
+SELECT c.mailbox, c.label_id, n.name, c.n_messages
+FROM c LEFT JOIN n ON c.mailbox = n.mailbox AND c.label_id = n.label_id
+"""
+
+#: Messages stored in one destination under more than one day folder.
+LEDGER_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT regexp_extract(manifest_path, '^(.*)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/_manifest\\.json$', 1) AS root,
+         try_cast(regexp_extract(manifest_path, '^(.*)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/_manifest\\.json$', 2) AS DATE) AS day,
+         regexp_extract(manifest_path, '^(.*)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/_manifest\\.json$', 3) AS message_id
+  FROM stored_manifests
+  WHERE regexp_matches(manifest_path, '^(.*)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)/_manifest\\.json$')),
+r AS (
+  SELECT CASE WHEN starts_with(root, 's3://')
+              THEN 's3://' || array_to_string(list_filter(string_split(substr(root, 6), '/'), lambda x: x <> ''), '/')
+              ELSE '/' || array_to_string(list_filter(string_split(root, '/'), lambda x: x <> ''), '/') END AS dest_root,
+         message_id, day
+  FROM p WHERE day IS NOT NULL)
+SELECT dest_root, message_id, list_sort(list_distinct(list(day))) AS days, count(*) AS n_manifests
+FROM r GROUP BY dest_root, message_id HAVING count(DISTINCT day) > 1
+"""
+
+#: Messages (latest capture) that do not carry their mailbox's etl/processed/daily label.
+NOT_PROCESSED_DAILY_SQL = """
+WITH m AS (
+  SELECT message_id, arg_max(mailbox, captured_at) AS mailbox,
+         arg_max(label_ids, captured_at) AS label_ids
+  FROM mail_messages GROUP BY message_id),
+l AS (SELECT mailbox, min(label_id) AS label_id FROM mail_labels
+      WHERE name = 'etl/processed/daily' GROUP BY mailbox)
+SELECT m.message_id, m.mailbox
+FROM m LEFT JOIN l ON m.mailbox = l.mailbox
+WHERE l.label_id IS NULL
+   OR (NOT coalesce(list_contains(m.label_ids, l.label_id), false)
+       AND NOT EXISTS (SELECT 1 FROM label_marks k
+                       WHERE k.message_id = m.message_id AND k.label_id = l.label_id))
+"""

@@ -117,7 +117,9 @@ def label_coverage(messages: DataFrame, labels: DataFrame) -> DataFrame:
     rows = messages.select(
         "message_id",
         "mailbox",
-        F.explode_outer(F.array_distinct("label_ids")).alias("label_id"),
+        F.explode(
+            F.coalesce(F.array_distinct("label_ids"), F.array(F.lit(None).cast("string")))
+        ).alias("label_id"),
     )
     counts = rows.groupBy("mailbox", "label_id").agg(F.count(F.lit(1)).alias("n_messages"))
     names_by_id = labels.groupBy("mailbox", "label_id").agg(F.min("name").alias("name"))
