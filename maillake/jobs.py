@@ -246,7 +246,8 @@ def run_report(
 ) -> DataFrame:
     """A line per candidate message of one run, and the TOTAL of downloaded files."""
     _ready(spark)
-    return dv.run_report(_decided(spark, tables_dir, export_id, run))
+    report = dv.run_report(_decided(spark, tables_dir, export_id, run))
+    return report.select("message_id", "decision", "subject_line", "n_files")
 
 
 # --- bodies and archive analytics ---------------------------------------------------------
