@@ -187,24 +187,32 @@ def decoded_bodies(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def blob_status(blobs: DataFrame) -> DataFrame:
-    """Per (message_id, attachment_id): the body when unambiguous, else a status.
+    """Per (message_id, attachment_id): whether the fetched body is unambiguous and valid, and
+    its text. Rows with identical text count once.
 
-    Unlike ingestion, a blob row that cannot be decoded makes the body ``bad_encoding`` only if
-    no row decodes; rows with identical text count once."""
-    decoded = blobs.select("message_id", "attachment_id", "data").withColumn(
-        "digest", F.sha2(F.col("data"), 256)
+    Existence, conflict and validity are computed from short digests and flags, so a caller
+    that needs only the status never shuffles body text (Catalyst prunes ``blob_data``)."""
+    keyed = blobs.select(
+        "message_id",
+        "attachment_id",
+        "data",
+        F.sha2(F.col("data"), 256).alias("digest"),
+        base64url.is_valid(F.col("data")).alias("valid"),
     )
-    grouped = decoded.groupBy("message_id", "attachment_id").agg(
+    grouped = keyed.groupBy("message_id", "attachment_id").agg(
         F.min("digest").alias("min_digest"),
         F.max("digest").alias("max_digest"),
+        F.bool_and("valid").alias("blob_valid"),
         F.any_value("data").alias("blob_data"),
     )
     return grouped.select(
         "message_id",
         "attachment_id",
+        F.lit(True).alias("blob_found"),
         F.when(F.col("min_digest") != F.col("max_digest"), F.lit("conflicting_body")).alias(
             "blob_problem"
         ),
+        "blob_valid",
         "blob_data",
     )
 
@@ -216,22 +224,23 @@ def attach_bodies(items: DataFrame, blobs: DataFrame) -> DataFrame:
     the inline data is the body and ``""`` is a valid empty file. ``status`` is ``ok``,
     ``missing_body`` (an id with no fetched body), ``conflicting_body`` (fetched bodies that
     differ) or ``bad_encoding``; ``content`` is null unless ``ok``. A missing body never becomes
-    an empty file. ``items`` needs message_id, ordinal, attachment_id and data.
+    an empty file. ``items`` needs message_id, ordinal, attachment_id and data. Selecting only
+    ``status`` reads no body text.
     """
     bodies = blob_status(blobs)
     joined = items.join(bodies, ["message_id", "attachment_id"], "left")
     by_id = F.col("attachment_id").isNotNull()
-    text = F.when(by_id, F.col("blob_data")).otherwise(F.col("data"))
-    content = base64url.decode(text)
     status = (
-        F.when(by_id & F.col("blob_data").isNull(), F.lit("missing_body"))
+        F.when(by_id & F.col("blob_found").isNull(), F.lit("missing_body"))
         .when(by_id & F.col("blob_problem").isNotNull(), F.col("blob_problem"))
-        .when(content.isNull(), F.lit("bad_encoding"))
+        .when(by_id & ~F.col("blob_valid"), F.lit("bad_encoding"))
+        .when(~by_id & ~F.coalesce(base64url.is_valid(F.col("data")), F.lit(False)), F.lit("bad_encoding"))
         .otherwise(F.lit("ok"))
     )
+    text = F.when(by_id, F.col("blob_data")).otherwise(F.col("data"))
     return (
         joined.withColumn("status", status)
-        .withColumn("content", F.when(F.col("status") == "ok", content))
+        .withColumn("content", F.when(F.col("status") == "ok", base64url.decode(text)))
         .withColumn("size", F.octet_length("content").cast("bigint"))
-        .drop("blob_data", "blob_problem")
+        .drop("blob_data", "blob_problem", "blob_found", "blob_valid")
     )

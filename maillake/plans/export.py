@@ -144,18 +144,22 @@ def run_exports(
     corrupt = decided.where(F.col("decision") == F.lit(lg.ERROR)).select(
         "export_id", F.lit("corrupt_manifest").alias("reason")
     )
-    failed = _checkpoint(
-        corrupt.unionByName(bad_bodies).groupBy("export_id").agg(F.min("reason").alias("reason"))
+    # One row per failing export at most: a list bounded by the number of exports.
+    failed_rows = (
+        corrupt.unionByName(bad_bodies).groupBy("export_id").agg(F.min("reason").alias("reason")).collect()
     )
-    n_failed = failed.count()
-    if n_failed and fail_fast:
-        reasons = failed.limit(20).collect()
+    if failed_rows and fail_fast:
         raise ExportFailed(
             "export stopped before writing: "
-            + ", ".join(f"{r['export_id']}: {r['reason']}" for r in reasons)
+            + ", ".join(f"{r['export_id']}: {r['reason']}" for r in failed_rows[:20])
         )
-    ok_decided = decided.join(failed.select("export_id"), "export_id", "left_anti")
-    ok_bodies = bodies.join(failed.select("export_id"), "export_id", "left_anti")
+    spark = decided.sparkSession
+    failed = spark.createDataFrame(
+        [(r["export_id"], r["reason"]) for r in failed_rows], "export_id string, reason string"
+    )
+    stopped = [r["export_id"] for r in failed_rows]
+    ok_decided = decided.where(~F.col("export_id").isin(stopped)) if stopped else decided
+    ok_bodies = bodies.where(~F.col("export_id").isin(stopped)) if stopped else bodies
 
     objects = ok_bodies.select(
         "export_id",
