@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from maillake.functions.cache import per_application
 from maillake.functions.mime import strip_unicode
 
 #: Name of the per-message manifest; no attachment may take it.
@@ -78,9 +79,11 @@ def safe_name(decoded_filename: Column, position: Column) -> Column:
     return cap_name(fallback_or_replace(clean_name(decoded_filename), position))
 
 
-def safe_names(decoded: Column) -> Column:
-    """Safe names of an array of decoded filenames; position ``i`` falls back to
+@per_application
+def safe_names(decoded_col: str) -> Column:
+    """Safe names of an array column of decoded filenames; position ``i`` falls back to
     ``attachment_<i+1>``. Each step is its own array pass, so every step runs once per name."""
+    decoded = F.col(decoded_col)
     cleaned = F.transform(decoded, clean_name)
     based = F.transform(cleaned, lambda n, i: fallback_or_replace(n, i + 1))
     return F.transform(based, cap_name)

@@ -155,7 +155,7 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids"])
+    return load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids"], readable=False)
 
 
 def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -882,7 +882,7 @@ def missed_by_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched mail captured too late for every successful daily run's lookback window."""
     _ready(spark)
     return hs.missed_by_lookback(
-        load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids", "captured_at"]),
+        load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids", "captured_at"], readable=False),
         _valid(spark, tables_dir),
         read_table(spark, tables_dir, "export_runs"),
     )

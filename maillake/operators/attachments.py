@@ -59,11 +59,16 @@ def with_named(df: DataFrame, matched: str = "matched", out: str = "named") -> D
     Encoded filenames are decoded first, in their own column, since a Python UDF cannot run
     inside array functions; safe names get their own column too, because both the collision
     pass and the final items read them."""
-    df = df.withColumn("_decoded_names", decode_names(F.transform(matched, lambda a: a["filename"])))
-    df = df.withColumn("_safe_names", names.safe_names(F.col("_decoded_names")))
+    df = df.withColumn("_decoded_names", _decoded_filenames(matched))
+    df = df.withColumn("_safe_names", names.safe_names("_decoded_names"))
     return df.withColumn(out, named_items(matched, "_safe_names")).drop("_decoded_names", "_safe_names")
 
 
+@per_application
+def _decoded_filenames(items_col: str) -> Column:
+    return decode_names(F.transform(items_col, lambda a: a["filename"]))
+
+
 @per_application
 def named_items(matched_col: str, safe_col: str) -> Column:
     """Matched items with ``matched_pos``, ``safe_name`` and ``unique_name`` added, given their

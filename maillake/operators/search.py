@@ -123,22 +123,26 @@ def match_exports(
     """One row per (export, message) that passes the export's mailbox, window and search
     terms, with ``matched`` (attachments matching its pattern) and the envelope.
 
-    ``messages`` are readable latest captures (``load_messages``). With ``require_match``
-    only messages with at least one matched attachment are kept. When ``reference_ms`` is None
+    ``messages`` are latest captures (``load_messages``), parsed or not; unparsed payloads are
+    parsed after the join, so only messages inside some export's window pay for it, and
+    unreadable ones drop out. With ``require_match`` only messages with at least one matched
+    attachment are kept. When ``reference_ms`` is None
     and the export rows carry a ``reference_ms`` column (many runs at once), each row's own
     reference instant is used.
     """
     raw_queries, small = collect_raw_queries(exports)
-    if reference_ms is None and "reference_ms" in exports.columns:
-        ref = F.col("reference_ms")
-    else:
-        ref = F.lit(reference_ms).cast("bigint")
-    params = sp.with_window(exports, ref, use_window).withColumnRenamed("mailbox", "export_mailbox")
+    ref = "reference_ms" if reference_ms is None and "reference_ms" in exports.columns else reference_ms
+    params = sp.with_window(exports, ref, use_window and ref is not None).withColumnRenamed("mailbox", "export_mailbox")
     params = F.broadcast(params) if small else params
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (
         F.col("end_ms").isNull() | (F.col("internal_ms") < F.col("end_ms"))
     )
     joined = messages.join(params, (messages["mailbox"] == params["export_mailbox"]) & in_window)
+    if "doc" not in messages.columns:
+        # Parse payloads only for messages inside some export's mailbox and window.
+        joined = joined.withColumn("doc", mime.parse_payload(F.col("payload")))
+        if not require_match:
+            joined = joined.where(F.col("doc").isNotNull())
     joined = att.with_envelope(joined)
     needs_names = F.coalesce(F.col("has_attachment"), F.lit(False)) | _set(F.col("filename_contains"))
     joined = joined.withColumn(

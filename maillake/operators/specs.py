@@ -99,16 +99,25 @@ def processed_label_name(suffix: Column) -> Column:
     ).otherwise(F.lit(PROCESSED_LABEL_BASE))
 
 
-def with_window(specs: DataFrame, reference_ms: Column, use_window: bool = True) -> DataFrame:
+def with_window(specs: DataFrame, reference: int | str, use_window: bool = True) -> DataFrame:
     """Add ``start_ms`` and ``end_ms`` (either may be null) of each export's window.
 
-    A date range (either bound) replaces the lookback; otherwise the window starts at local
-    midnight ``lookback_days`` (null meaning 7) days before the reference day, with no end.
+    ``reference`` is the reference instant in epoch milliseconds, or the name of a column that
+    holds it per row. A date range (either bound) replaces the lookback; otherwise the window
+    starts at local midnight ``lookback_days`` (null meaning 7) days before the reference day,
+    with no end.
     """
     if not use_window:
         return specs.withColumn("start_ms", F.lit(None).cast("bigint")).withColumn(
             "end_ms", F.lit(None).cast("bigint")
         )
+    start, end = _window_bounds(reference)
+    return specs.select("*", start.alias("start_ms"), end.alias("end_ms"))
+
+
+@per_application
+def _window_bounds(reference: int | str) -> tuple[Column, Column]:
+    reference_ms = F.col(reference) if isinstance(reference, str) else F.lit(reference).cast("bigint")
     tz = F.col("timezone")
     ranged = F.col("date_from").isNotNull() | F.col("date_to").isNotNull()
     days = F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS))
@@ -116,7 +125,7 @@ def with_window(specs: DataFrame, reference_ms: Column, use_window: bool = True)
         lt.lookback_start_ms(reference_ms, tz, days)
     )
     end = F.when(ranged, lt.range_end_ms(F.col("date_to"), tz))
-    return specs.withColumn("start_ms", start).withColumn("end_ms", end)
+    return start, end
 
 
 def checked_small(specs: DataFrame, limit: int = MAX_BROADCAST_EXPORTS) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maillake.functions import keys
 from maillake.functions import localtime as lt
 from maillake.functions import manifest_json as mj
 from maillake.functions import mime
+from maillake.functions.cache import per_application
 from maillake.functions.names import MANIFEST_NAME
 from maillake.operators import attachments as att
 from maillake.operators import ledger as lg
@@ -43,13 +44,19 @@ def candidates(
             "reference_ms", F.lit(run.reference_ms).cast("bigint")
         )
     found = search.match_exports(messages, exports, None, use_window=use_window)
+    dt_col, iso_col, uri_col = _stamp_columns()
+    found = found.select("*", dt_col.alias("dt"), iso_col.alias("iso")).withColumn("manifest_uri", uri_col)
+    return att.with_named(found)
+
+
+@per_application
+def _stamp_columns() -> tuple[Column, Column, Column]:
     tz = F.col("timezone")
-    found = (
-        found.withColumn("dt", lt.local_day(F.col("internal_ms"), tz))
-        .withColumn("iso", lt.iso_local(F.col("internal_ms"), tz))
-        .withColumn("manifest_uri", keys.manifest_location(F.col("destination"), F.col("dt"), F.col("message_id")))
+    return (
+        lt.local_day(F.col("internal_ms"), tz),
+        lt.iso_local(F.col("internal_ms"), tz),
+        keys.manifest_location(F.col("destination"), F.col("dt"), F.col("message_id")),
     )
-    return att.with_named(found)
 
 
 def decisions(cands: DataFrame, stored: DataFrame, run: Run, overwrite: bool) -> DataFrame:
@@ -57,55 +64,65 @@ def decisions(cands: DataFrame, stored: DataFrame, run: Run, overwrite: bool) ->
     return lg.decide_delivery(cands, stored, run.run_id, overwrite)
 
 
+_PLANNED = (
+    "array<struct<ordinal:int,name:string,safe_name:string,path:string,"
+    "attachment_id:string,data:string,attachment_ordinal:int>>"
+)
+
+
 def planned_files(decided: DataFrame) -> DataFrame:
     """One row per file each non-SKIP candidate delivers.
 
     New and erroneous candidates list their matched attachments with safe unique names and
-    computed paths; DELIVER_ONLY candidates list the stored manifest's files in order.
+    computed paths; DELIVER_ONLY candidates list the stored manifest's files in order. Both
+    kinds are built as one array per message and exploded once, so the candidates are computed
+    a single time.
     """
-    live = decided.where(F.col("decision") != F.lit(lg.SKIP))
-    fresh = att.explode_items(
-        live.where(F.col("decision") != F.lit(lg.DELIVER_ONLY)),
-        "named",
-        ["export_id", "run_id", "message_id", "decision", "destination", "dt", "manifest_uri"],
-    ).select(
+    live = decided.where(F.col("decision") != F.lit(lg.SKIP)).withColumn("_files", _planned_array())
+    rows = att.explode_items(live, "_files", ["export_id", "run_id", "message_id", "decision"])
+    return rows.select(
         "export_id",
         "run_id",
         "message_id",
-        F.col("matched_pos").alias("ordinal"),
+        "ordinal",
         "decision",
-        F.col("filename").alias("name"),
-        F.col("unique_name").alias("safe_name"),
-        keys.location(
-            F.col("destination"),
-            keys.message_key(F.col("destination"), F.col("dt"), F.col("message_id"), F.col("unique_name")),
-        ).alias("path"),
+        "name",
+        "safe_name",
+        "path",
         "attachment_id",
         "data",
-        F.col("ordinal").alias("attachment_ordinal"),
-    )
-    stored = live.where(F.col("decision") == F.lit(lg.DELIVER_ONLY)).select(
-        "export_id",
-        "run_id",
-        "message_id",
-        "decision",
-        "manifest_uri",
-        F.posexplode("stored.files").alias("pos", "f"),
+        "attachment_ordinal",
     )
-    again = stored.select(
-        "export_id",
-        "run_id",
-        "message_id",
-        F.col("pos").alias("ordinal"),
-        "decision",
-        F.col("f.name").alias("name"),
-        F.regexp_extract(F.col("f.path"), r"([^/]*)\z", 1).alias("safe_name"),
-        keys.file_location(F.col("manifest_uri"), F.col("f.path")).alias("path"),
-        F.lit(None).cast("string").alias("attachment_id"),
-        F.lit(None).cast("string").alias("data"),
-        F.lit(None).cast("int").alias("attachment_ordinal"),
-    )
-    return fresh.unionByName(again)
+
+
+@per_application
+def _planned_array() -> Column:
+    dest, day, mid = F.col("destination"), F.col("dt"), F.col("message_id")
+    fresh = F.transform(
+        "named",
+        lambda a: F.struct(
+            a["matched_pos"].alias("ordinal"),
+            a["filename"].alias("name"),
+            a["unique_name"].alias("safe_name"),
+            keys.location(dest, keys.message_key(dest, day, mid, a["unique_name"])).alias("path"),
+            a["attachment_id"].alias("attachment_id"),
+            a["data"].alias("data"),
+            a["ordinal"].alias("attachment_ordinal"),
+        ),
+    ).cast(_PLANNED)
+    again = F.transform(
+        F.coalesce(F.col("stored.files"), F.array().cast("array<struct<name:string,size:bigint,path:string>>")),
+        lambda f, i: F.struct(
+            i.alias("ordinal"),
+            f["name"].alias("name"),
+            F.regexp_extract(f["path"], r"([^/]*)\z", 1).alias("safe_name"),
+            keys.file_location(F.col("manifest_uri"), f["path"]).alias("path"),
+            F.lit(None).cast("string").alias("attachment_id"),
+            F.lit(None).cast("string").alias("data"),
+            F.lit(None).cast("int").alias("attachment_ordinal"),
+        ),
+    ).cast(_PLANNED)
+    return F.when(F.col("decision") == F.lit(lg.DELIVER_ONLY), again).otherwise(fresh)
 
 
 def layout(cands: DataFrame) -> DataFrame:
@@ -114,13 +131,10 @@ def layout(cands: DataFrame) -> DataFrame:
     Rows: export_id, message_id, name, key, uri, key_bytes, too_long (over 1,024 bytes).
     """
     dest = F.col("destination")
-    files = att.explode_items(
-        cands, "named", ["export_id", "message_id", "destination", "dt"]
-    ).select("export_id", "message_id", "destination", "dt", F.col("unique_name").alias("name"))
-    manifests = cands.select(
-        "export_id", "message_id", "destination", "dt", F.lit(MANIFEST_NAME).alias("name")
+    names = F.concat(F.transform("named", lambda a: a["unique_name"]), F.array(F.lit(MANIFEST_NAME)))
+    rows = cands.select(
+        "export_id", "message_id", "destination", "dt", F.explode(names).alias("name")
     )
-    rows = files.unionByName(manifests)
     key = keys.message_key(dest, F.col("dt"), F.col("message_id"), F.col("name"))
     return rows.select(
         "export_id",
