@@ -146,13 +146,11 @@ def lookup_manifests(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored manifests at the candidates' ``manifest_uri``, with ``reason`` and typed values.
 
     Only candidates' manifests are validated, so corruption elsewhere is harmless. A missing
-    manifest gives null ``content``. The stored side is keyed by location, so the join reads
-    only what it needs after Catalyst prunes the other columns.
+    manifest gives null ``content``. The candidates are computed once; the ledger side carries
+    only location and bytes, and adaptive execution broadcasts it when it is small.
     """
     looked = candidates.join(
-        stored.select(F.col("manifest_path").alias("manifest_uri"), "content"),
-        "manifest_uri",
-        "left",
+        stored.select(F.col("manifest_path").alias("manifest_uri"), "content"), "manifest_uri", "left"
     )
     looked = looked.withColumn(
         "reason", F.when(F.col("content").isNotNull(), mj.corruption_reason(F.col("content")))

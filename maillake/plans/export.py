@@ -132,7 +132,8 @@ def run_exports(
     Marks and new labels are appended under ``out_dir``, as is the run report. Without
     ``commit`` the pass stops after writing files (no manifests, labels or report).
     """
-    cands = dv.candidates(messages, runs, None)
+    # Candidates are the expensive part (archive scan, MIME walk, naming); compute them once.
+    cands = _checkpoint(dv.candidates(messages, runs, None))
     manifests = current_manifests(cands, stored, store)
     decided = _checkpoint(decide_all(cands, manifests, labels))
 
