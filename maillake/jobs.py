@@ -1004,3 +1004,22 @@ WHERE l.label_id IS NULL
        AND NOT EXISTS (SELECT 1 FROM label_marks k
                        WHERE k.message_id = m.message_id AND k.label_id = l.label_id))
 """
+
+
+# --- audits of rejected input -------------------------------------------------------------------
+
+
+def resolve_request_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve requests that yield nothing, with the reason of their first bad manifest
+    (``missing``, a corruption code or ``bad_internal_date``) and its input position."""
+    _ready(spark)
+    _paths, failed = rs.resolve_requests_all(read_table(spark, tables_dir, "resolve_requests"), _stored(spark, tables_dir))
+    return failed.select("request_id", "reason", "first_bad_pos")
+
+
+def quarantined_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose latest capture ingestion rejects (null or unreadable payload, or an
+    instant that is not a decimal integer), with the reason."""
+    _ready(spark)
+    _accepted, quarantine = ingest_archive(read_table(spark, tables_dir, "mail_messages"))
+    return quarantine
