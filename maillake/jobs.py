@@ -29,7 +29,7 @@ from maillake.plans import delivery as dv
 from maillake.plans import export as ex
 from maillake.plans import history as hs
 from maillake.plans import readiness as rd
-from maillake.session import scratch_dir, ship_package
+from maillake.session import new_folder, scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
 from maillake.sources.archive import classify_captures, latest_captures, load_messages, write_messages_table
 from maillake.sources.store import Store, read_objects
@@ -263,9 +263,10 @@ def ingest_message_archive(spark: SparkSession, tables_dir: str, out_dir: str |
     _ready(spark)
     out = out_dir or scratch_dir(spark, "messages")
     accepted, quarantine = ingest_archive(read_table(spark, tables_dir, "mail_messages"))
-    write_messages_table(accepted, f"{out}/messages")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/messages").select(
+    table = new_folder(out, "messages")
+    write_messages_table(accepted, table)
+    quarantine.write.mode("errorifexists").parquet(new_folder(out, "quarantine"))
+    return spark.read.parquet(table).select(
         "message_id", "mailbox", "internal_ms", "received_at", "label_ids", "n_captures", "captured_at"
     )
 
@@ -276,9 +277,10 @@ def ingest_attachment_bodies(spark: SparkSession, tables_dir: str, out_dir: str
     _ready(spark)
     out = out_dir or scratch_dir(spark, "bodies")
     good, bad = att.decoded_bodies(_blobs(spark, tables_dir))
-    good.write.mode("overwrite").parquet(f"{out}/bodies")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/bodies")
+    table = new_folder(out, "bodies")
+    good.write.mode("errorifexists").parquet(table)
+    bad.write.mode("errorifexists").parquet(new_folder(out, "quarantine"))
+    return spark.read.parquet(table)
 
 
 def _all_attachments(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
@@ -791,7 +793,7 @@ def stream_ingest_messages(spark: SparkSession, tables_dir: str, state_dir: str
     state = state_dir or scratch_dir(spark, "ingest-stream")
     st_ingest.ingest_stream(_stream(spark, tables_dir, "mail_messages"), state, f"{state}/_checkpoint")
     accepted, quarantine = classify_captures(st_ingest.merged_captures(spark, state))
-    quarantine.write.mode("overwrite").parquet(f"{state}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(new_folder(state, "quarantine"))
     return accepted.drop("doc")
 
 
@@ -801,7 +803,7 @@ def stream_manifest_ledger(spark: SparkSession, tables_dir: str, state_dir: str
     state = state_dir or scratch_dir(spark, "ledger-stream")
     st_ledger.ledger_stream(_stream(spark, tables_dir, "stored_manifests"), state, f"{state}/_checkpoint")
     ledger, corrupt = st_ledger.ledger_view(spark, state)
-    corrupt.write.mode("overwrite").parquet(f"{state}/corrupt")
+    corrupt.write.mode("errorifexists").parquet(new_folder(state, "corrupt"))
     return ledger.select("manifest_path", "message_id", "run_id", "received_at", "local_day", "files")
 
 

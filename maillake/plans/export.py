@@ -208,7 +208,7 @@ def run_exports(
     new_marks.write.mode("append").parquet(f"{out_dir}/label_marks")
 
     report = dv.run_report(ok_decided)
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.mode("append").parquet(f"{out_dir}/report")
     for row in report.where(F.col("decision") == "TOTAL").collect():
         log.info("export %s run %s: %s files downloaded", row["export_id"], row["run_id"], row["n_files"])
 

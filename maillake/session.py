@@ -61,3 +61,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def new_folder(base: str, name: str) -> str:
+    """A fresh folder name under ``base`` for one run's output; writes never replace data."""
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

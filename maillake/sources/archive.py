@@ -109,15 +109,15 @@ def classify_captures(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_messages_table(messages: DataFrame, path: str) -> None:
-    """Write the clean messages table partitioned by UTC receive day.
+    """Write the clean messages table, partitioned by UTC receive day, as a new snapshot at
+    ``path`` (which must not exist yet).
 
-    The write replaces the table (dynamic partition overwrite), so a rerun never duplicates
-    rows, and later jobs prune partitions on their time window.
+    Each run writes a complete snapshot, so a rerun never duplicates rows, and later jobs
+    prune partitions on their time window.
     """
     (
         messages.withColumn("receive_day", lt.utc_day(F.col("internal_ms")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("receive_day")
         .parquet(path)
     )

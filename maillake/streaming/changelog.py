@@ -1,8 +1,10 @@
 """Batch-keyed change tables: how the streaming jobs keep results exactly once without Spark state.
 
-Each micro-batch writes what it learned to ``<table>/batch_id=<n>``, replacing that folder. A
-replayed batch (after a crash between the write and the checkpoint commit) rewrites the same
-folder with the same rows, so nothing is duplicated; a restart resumes from the checkpoint. The
+Each micro-batch writes what it learned to a new folder ``<table>/batch_id=<n>/attempt=<id>``;
+nothing is ever overwritten or deleted. A replayed batch (after a crash between the write and
+the checkpoint commit) writes the same rows again under another attempt, and readers keep one
+attempt per batch, so nothing is duplicated; a restart resumes from the checkpoint. A crashed
+write leaves only hidden temporary files, which readers skip. The
 current table is a merge-on-read view: one row per key, reduced with partial aggregation, so no
 hot key is ever gathered whole in one task. Nothing is kept in Spark state, so late captures are
 never dropped by a watermark.
@@ -10,25 +12,37 @@ never dropped by a watermark.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows to its own folder of a change table, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
+    """Write one batch's rows to a new attempt folder of a change table."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(
+        f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
+    )
 
 
-def read_changes(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All rows of a change table (``batch_id`` included); empty when nothing was written yet."""
+def read_changes(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All rows of a change table (``batch_id`` included), one attempt per batch; empty when
+    nothing was written yet."""
+    with_attempt = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
     try:
-        return spark.read.schema(schema).parquet(table_dir)
+        rows = spark.read.schema(with_attempt).parquet(table_dir)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").select(
+        *[f.name for f in schema.fields]
+    )
 
 
 def run_available(
