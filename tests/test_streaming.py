@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from maillake import jobs
+from maillake.sources.tables import read_table
 
 
 def _stage(src_folder, dst, name, parts, order, only=None):
@@ -64,3 +65,35 @@ def test_ledger_stream_equals_batch(spark, small_tables, tmp_path):
     got = jobs.stream_manifest_ledger(spark, str(src), str(tmp_path / "state"))
     cols = ["manifest_path", "message_id", "run_id", "received_at", "local_day"]
     assert _rows(got, cols) == _rows(jobs.build_ledger(spark, small_tables), cols)
+
+
+def test_stream_readiness_counts_equal_batch(spark, tables, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    _stage(tables, str(src), "mail_messages", 3, "captured_at")
+    for name in ("export_specs", "stored_manifests"):
+        pq.write_table(pq.read_table(os.path.join(tables, f"{name}.parquet")), str(src / f"{name}.parquet"))
+    streamed = {r["export_id"]: r["n_pending"] for r in jobs.stream_readiness(spark, str(src), state_dir=str(tmp_path / "s")).collect()}
+    batch = {r["export_id"]: r["n_pending"] for r in jobs.wait_for_new_work(spark, tables).collect() if r["n_pending"]}
+    assert streamed == batch
+
+
+def test_stream_match_counts_equal_batch(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from maillake.functions import localtime as lt
+    from maillake.operators import search
+    from maillake.operators import specs as sp
+    from maillake.sources.archive import load_messages
+
+    src = tmp_path / "landing"
+    src.mkdir()
+    _stage(tables, str(src), "mail_messages", 3, "captured_at")
+    pq.write_table(pq.read_table(os.path.join(tables, "export_specs.parquet")), str(src / "export_specs.parquet"))
+    streamed = _rows(jobs.stream_match_counts(spark, str(src), str(tmp_path / "s")), ["export_id", "dt", "n_messages", "n_attachments"])
+    msgs = load_messages(spark, tables, ["mailbox", "payload", "label_ids"], readable=False)
+    found = search.match_exports(msgs, sp.valid_exports(read_table(spark, tables, "export_specs")), None, use_window=False)
+    batch = found.groupBy("export_id", lt.local_day(F.col("internal_ms"), F.col("timezone")).alias("dt")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum(F.size("matched")).cast("bigint").alias("n_attachments")
+    )
+    assert streamed == _rows(batch, ["export_id", "dt", "n_messages", "n_attachments"])
