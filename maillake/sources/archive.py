@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from maillake.functions import localtime as lt
 from maillake.functions import mime
-from maillake.sources.tables import read_table
+from maillake.sources.tables import MAIL_MESSAGES, read_table
 
 MESSAGE_COLUMNS = (
     "mailbox",
@@ -121,3 +122,49 @@ def write_messages_table(messages: DataFrame, path: str) -> None:
         .partitionBy("receive_day")
         .parquet(path)
     )
+
+
+_DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("threadId", T.StringType()),
+        T.StructField("internalDate", T.StringType()),
+        T.StructField("labelIds", T.ArrayType(T.StringType())),
+        T.StructField("sizeEstimate", T.LongType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+
+
+def scan_messages(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    mailbox: str | None = None,
+    captured_at: Column | None = None,
+) -> DataFrame:
+    """Load an archive of captured messages as a ``mail_messages`` table.
+
+    ``parquet`` reads the table layout directly. ``json`` reads full message documents, one per
+    line, as the mail service returns them (``id``, ``threadId``, ``internalDate``,
+    ``labelIds``, ``sizeEstimate``, ``payload``); the payload object is kept as its JSON text
+    and parsed later. Documents carry no mailbox or capture time, so ``mailbox`` names the
+    account and ``captured_at`` defaults to the file's modification time. An empty archive
+    gives zero rows.
+    """
+    if fmt == "parquet":
+        return spark.read.schema(MAIL_MESSAGES).parquet(path)
+    if fmt != "json":
+        raise ValueError(f"unknown archive format {fmt!r}")
+    docs = spark.read.schema(_DOCUMENT_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    capture = captured_at if captured_at is not None else F.col("_metadata.file_modification_time")
+    return docs.select(
+        F.col("id").alias("message_id"),
+        F.lit(mailbox).cast("string").alias("mailbox"),
+        F.col("threadId").alias("thread_id"),
+        F.col("internalDate").alias("internal_date"),
+        F.col("labelIds").alias("label_ids"),
+        F.col("sizeEstimate").alias("size_estimate"),
+        F.col("payload"),
+        capture.cast("timestamp").alias("captured_at"),
+    ).where(F.col("message_id").isNotNull())
