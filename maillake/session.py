@@ -16,12 +16,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``maillake`` importable by the Python workers of this application.
 
     Column expressions run on the JVM, but the few Arrow UDFs (header decoding, manifest
-    syntax) run in Python workers, which must import this package. The package is zipped once
-    per application and added with ``addPyFile``, as ``--py-files`` would.
+    syntax) run in Python workers, which must import this package. In local mode the package
+    is zipped once per application and added with ``addPyFile``; on a cluster it is expected to
+    be installed on the executors or passed with ``--py-files``, as usual.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="maillake-pyfiles-"), "maillake.zip")
