@@ -106,8 +106,3 @@ def parse_iso_instant(text: Column) -> Column:
     """
     normalized = F.regexp_replace(F.regexp_replace(text, r"Z\z", "+00:00"), ",", ".")
     return F.when(text.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(normalized))
-
-
-def instant_ms(ts: Column) -> Column:
-    """Epoch milliseconds of a TIMESTAMP."""
-    return F.unix_millis(ts)

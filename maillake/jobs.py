@@ -32,7 +32,7 @@ from maillake.plans import readiness as rd
 from maillake.session import new_folder, scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
 from maillake.sources.archive import classify_captures, latest_captures, load_messages, write_messages_table
-from maillake.sources.store import Store, read_objects
+from maillake.sources.store import Store, scan_manifests
 from maillake.sources.tables import read_stream, read_table
 from maillake.streaming import exports as st_exports
 from maillake.streaming import ingest as st_ingest
@@ -768,7 +768,7 @@ def commit_manifests(
     _ready(spark)
     store = _store(spark, store_root)
     result = _run_one(spark, tables_dir, export_id, run, store.root, None)
-    back = read_objects(result.manifests.select(F.col("uri").alias("manifest_path")), store)
+    back = scan_manifests(result.manifests.select(F.col("uri").alias("manifest_path")), store)
     typed = back.withColumn("m", mj.parse_manifest(F.col("content")))
     return typed.select(
         F.col("m.message_id").alias("message_id"),

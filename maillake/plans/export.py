@@ -30,14 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillake.functions import keys
-from maillake.functions import manifest_json as mj
 from maillake.operators import attachments as att
 from maillake.operators import labels as lb
 from maillake.operators import ledger as lg
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
 from maillake.session import checkpoint_root
-from maillake.sources.store import Store, read_objects, write_objects
+from maillake.sources.store import Store, scan_manifests, write_objects
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +78,7 @@ def current_manifests(cands: DataFrame, stored: DataFrame, store: Store) -> Data
     wanted = cands.where(~_stateless() & ~F.col("overwrite")).select(
         F.col("manifest_uri").alias("manifest_path")
     )
-    live = read_objects(wanted, store)
+    live = scan_manifests(wanted, store)
     snapshot = stored.select("manifest_path", "content").join(
         wanted.distinct(), "manifest_path", "left_semi"
     )
@@ -246,8 +245,3 @@ def _marks_for(marking: DataFrame, labels: DataFrame, marks: DataFrame) -> tuple
         .drop("reference_ms")
     )
     return new_marks, created
-
-
-def manifest_schema_check(manifests: DataFrame) -> DataFrame:
-    """Committed manifests read back as typed values (for callers that verify a run)."""
-    return manifests.withColumn("m", mj.parse_manifest(F.col("content")))
