@@ -33,6 +33,7 @@ def test_base64url_matches_python(spark):
 
 
 def test_statuses(spark):
+    # Made-up attachments and fetched bodies for the test.
     t = dt.datetime(2026, 3, 1)
     items = spark.createDataFrame(
         [
@@ -65,6 +66,7 @@ def test_statuses(spark):
 
 
 def test_ingest_bodies(spark):
+    # Made-up fetched bodies: a repeat with and without padding, a conflict, bad text, an empty file.
     t1, t2 = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
     blobs = spark.createDataFrame(
         [("m", "a", "QQ", t2), ("m", "a", "QQ==", t1), ("m", "b", "QQ", t1), ("m", "b", "Qg", t1), ("m", "c", "!!", t1), ("m", "d", "", t1)],

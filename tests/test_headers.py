@@ -13,6 +13,7 @@ from maillake.sources.archive import load_messages
 
 
 def test_decode_words_rules():
+    # Made-up header values for the test.
     # Adjacent words in one charset are joined as bytes before decoding.
     assert decode_words("=?UTF-8?B?0J7RgtGH0ZHRgiDQtw==?= =?UTF-8?Q?=D0=B0_01=2E03?=")[0] == "Отчёт за 01.03"
     assert decode_words("Re: =?windows-1251?B?7/Du4uXw6uA=?= x")[0] == "Re: проверка x"

@@ -11,6 +11,7 @@ from maillake.sources.tables import LABEL_MARKS, MAIL_LABELS
 
 
 def _labels(spark):
+    # Made-up labels: the exact name, another case, and a trailing space.
     return spark.createDataFrame(
         [
             ("Label_1", "a", "etl/processed/x", "user"),

@@ -12,6 +12,7 @@ from maillake.functions.encoded_words import decode_name
 from maillake.operators import attachments as att
 from maillake.sources.archive import load_messages
 
+# Made-up attachment names for the test, one per sanitizing rule.
 CASES = [
     "report.xlsx",
     "../../etc/passwd",
