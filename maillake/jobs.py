@@ -31,7 +31,13 @@ from maillake.plans import history as hs
 from maillake.plans import readiness as rd
 from maillake.session import new_folder, scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
-from maillake.sources.archive import classify_captures, latest_captures, load_messages, write_messages_table
+from maillake.sources.archive import (
+    classify_captures,
+    latest_captures,
+    load_messages,
+    load_messages_between,
+    write_messages_table,
+)
 from maillake.sources.store import Store, scan_manifests
 from maillake.sources.tables import read_stream, read_table
 from maillake.streaming import exports as st_exports
@@ -154,8 +160,20 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.valid_exports(_specs(spark, tables_dir))
 
 
+MESSAGE_FIELDS = ["mailbox", "payload", "label_ids", "captured_at"]
+
+
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_messages(spark, tables_dir, ["mailbox", "payload", "label_ids"], readable=False)
+    return load_messages(spark, tables_dir, MESSAGE_FIELDS, readable=False)
+
+
+def _windowed(spark: SparkSession, tables_dir: str, exports: DataFrame, reference: int | str | None) -> DataFrame:
+    """Latest captures of the messages inside the union of the exports' windows; payloads of
+    other messages are never shuffled."""
+    lo, hi = sp.union_window(exports, reference)
+    if lo is None and hi is None:
+        return _messages(spark, tables_dir)
+    return load_messages_between(spark, tables_dir, MESSAGE_FIELDS, lo, hi)
 
 
 def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,13 +185,15 @@ def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_exports(spark: SparkSession, tables_dir: str, reference_ms: int = REFERENCE_MS) -> DataFrame:
     """Every matched attachment of every valid export, in one pass."""
     _ready(spark)
-    return search.route_exports(_messages(spark, tables_dir), _valid(spark, tables_dir), reference_ms)
+    valid = _valid(spark, tables_dir)
+    return search.route_exports(_windowed(spark, tables_dir, valid, reference_ms), valid, reference_ms)
 
 
 def audit_unmatched(spark: SparkSession, tables_dir: str, reference_ms: int = REFERENCE_MS) -> DataFrame:
     """Messages that passed an export's search but matched none of its pattern."""
     _ready(spark)
-    return search.audit_unmatched(_messages(spark, tables_dir), _valid(spark, tables_dir), reference_ms)
+    valid = _valid(spark, tables_dir).where(F.col("attachment_pattern").isNotNull())
+    return search.audit_unmatched(_windowed(spark, tables_dir, valid, reference_ms), valid, reference_ms)
 
 
 # --- ledger ------------------------------------------------------------------------------
@@ -210,7 +230,7 @@ def _decided(
     export, row = sp.export_and_row(_specs(spark, tables_dir), export_id)
     if overwrite is None:
         overwrite = bool(row["overwrite"])
-    cands = dv.candidates(_messages(spark, tables_dir), export, run)
+    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run)
     return dv.decisions(cands, _stored(spark, tables_dir), run, overwrite)
 
 
@@ -237,7 +257,8 @@ def plan_layout(
 ) -> DataFrame:
     """Key and location of every file and manifest of one export's matches."""
     _ready(spark)
-    cands = dv.candidates(_messages(spark, tables_dir), _export(spark, tables_dir, export_id), run)
+    export = _export(spark, tables_dir, export_id)
+    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run)
     return dv.layout(cands).drop("export_id")
 
 
@@ -430,7 +451,9 @@ def mark_processed(
     _ready(spark)
     export = _export(spark, tables_dir, export_id)
     label_name = export.select(sp.processed_label_name(F.col("label_suffix")).alias("n")).first()["n"]
-    cands = dv.candidates(_messages(spark, tables_dir), export, run).select("message_id", "mailbox", "label_ids")
+    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run).select(
+        "message_id", "mailbox", "label_ids"
+    )
     marks, created = lb.mark_processed(
         cands, _labels(spark, tables_dir), _marks(spark, tables_dir), label_name, run.run_id
     )
@@ -452,20 +475,23 @@ def _object_store_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wait_for_match(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
     """Per valid export: is there a match in its window, and how many."""
     _ready(spark)
-    return rd.wait_for_match(_messages(spark, tables_dir), _valid(spark, tables_dir), _labels(spark, tables_dir), run)
+    valid = _valid(spark, tables_dir)
+    return rd.wait_for_match(_windowed(spark, tables_dir, valid, run.reference_ms), valid, _labels(spark, tables_dir), run)
 
 
 def wait_for_new_work(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
     """Per object-store export: is there a match no other run has stored."""
     _ready(spark)
-    return rd.wait_for_new_work(_messages(spark, tables_dir), _valid(spark, tables_dir), _stored(spark, tables_dir), run)
+    valid = _valid(spark, tables_dir)
+    return rd.wait_for_new_work(_windowed(spark, tables_dir, valid, run.reference_ms), valid, _stored(spark, tables_dir), run)
 
 
 def export_readiness(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
     """Match and new-work readiness of every valid export at once."""
     _ready(spark)
+    valid = _valid(spark, tables_dir)
     return rd.export_readiness(
-        _messages(spark, tables_dir), _valid(spark, tables_dir), _labels(spark, tables_dir), _stored(spark, tables_dir), run
+        _windowed(spark, tables_dir, valid, run.reference_ms), valid, _labels(spark, tables_dir), _stored(spark, tables_dir), run
     )
 
 
@@ -474,14 +500,16 @@ def pending_messages(
 ) -> DataFrame:
     """Matches of one run that are still work: no manifest stored by another run."""
     _ready(spark)
-    cands = dv.candidates(_messages(spark, tables_dir), _export(spark, tables_dir, export_id), run)
+    export = _export(spark, tables_dir, export_id)
+    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run)
     return rd.pending(cands, _stored(spark, tables_dir), run).select("message_id", "manifest_uri", "error")
 
 
 def load_ledger(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
     """Stored manifest of each candidate of every valid object-store export, if any."""
     _ready(spark)
-    cands = dv.candidates(_messages(spark, tables_dir), _object_store_valid(spark, tables_dir), run)
+    targets = _object_store_valid(spark, tables_dir)
+    cands = dv.candidates(_windowed(spark, tables_dir, targets, run.reference_ms), targets, run)
     found = lg.lookup_manifests(cands.select("export_id", "message_id", "manifest_uri"), _stored(spark, tables_dir))
     found = found.where(F.col("content").isNotNull())
     return found.select(
@@ -496,7 +524,8 @@ def load_ledger(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN
 def key_length_violations(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
     """Files any valid object-store export would fail to store: keys over 1,024 bytes."""
     _ready(spark)
-    cands = dv.candidates(_messages(spark, tables_dir), _object_store_valid(spark, tables_dir), run)
+    targets = _object_store_valid(spark, tables_dir)
+    cands = dv.candidates(_windowed(spark, tables_dir, targets, run.reference_ms), targets, run)
     laid = dv.layout(cands).where(F.col("too_long") & (F.col("name") != F.lit(MANIFEST_NAME)))
     return laid.select("export_id", "message_id", "name", "key_bytes")
 
@@ -595,7 +624,7 @@ def _run_one(
 ) -> ex.ExportResult:
     runs = ex.with_run(_export(spark, tables_dir, export_id), run)
     return ex.run_exports(
-        _messages(spark, tables_dir),
+        _windowed(spark, tables_dir, runs, "reference_ms"),
         runs,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
@@ -681,7 +710,7 @@ def export_all_due_runs(
     _ready(spark)
     runs = ex.with_run(_valid(spark, tables_dir), run)
     result = ex.run_exports(
-        _messages(spark, tables_dir),
+        _windowed(spark, tables_dir, runs, "reference_ms"),
         runs,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
@@ -711,7 +740,7 @@ def rerun_failed_attempts(
     specs = specs.drop("problem", "own_problem", "normalized_destination")
     runs = specs.join(unfinished, "export_id")
     result = ex.run_exports(
-        _messages(spark, tables_dir),
+        _windowed(spark, tables_dir, runs, "reference_ms"),
         runs,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
@@ -877,7 +906,8 @@ def stream_export(
 def backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per backfill export and local day, what a date-range overwrite run would rewrite."""
     _ready(spark)
-    return hs.backfill_plan(_messages(spark, tables_dir), _valid(spark, tables_dir))
+    backfills = _valid(spark, tables_dir).where(F.col("overwrite"))
+    return hs.backfill_plan(_windowed(spark, tables_dir, backfills, 0), backfills)
 
 
 def missed_by_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,18 +135,12 @@ def match_exports(
     params = sp.with_window(exports, ref, use_window and ref is not None).withColumnRenamed("mailbox", "export_mailbox")
     if small:
         # The union of all windows, from the configuration-sized table: messages outside it are
-        # dropped before any payload is parsed or header decoded (and, on a table partitioned
-        # by receive day, before they are read).
-        bounds = params.agg(
-            F.min("start_ms").alias("lo"),
-            F.count_if(F.col("start_ms").isNull()).alias("open_lo"),
-            F.max("end_ms").alias("hi"),
-            F.count_if(F.col("end_ms").isNull()).alias("open_hi"),
-        ).first()
-        if bounds is not None and bounds["lo"] is not None and bounds["open_lo"] == 0:
-            messages = messages.where(F.col("internal_ms") >= F.lit(bounds["lo"]))
-        if bounds is not None and bounds["hi"] is not None and bounds["open_hi"] == 0:
-            messages = messages.where(F.col("internal_ms") < F.lit(bounds["hi"]))
+        # dropped before any payload is parsed or header decoded.
+        lo, hi = sp.union_window(exports, ref) if use_window else (None, None)
+        if lo is not None:
+            messages = messages.where(F.col("internal_ms") >= F.lit(lo))
+        if hi is not None:
+            messages = messages.where(F.col("internal_ms") < F.lit(hi))
         params = F.broadcast(params)
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (
         F.col("end_ms").isNull() | (F.col("internal_ms") < F.col("end_ms"))

@@ -151,3 +151,21 @@ def export_and_row(specs: DataFrame, export_id: str):
     if rows[0]["own_problem"] is not None:
         raise ValueError(f"export {export_id!r} is misconfigured: {rows[0]['own_problem']}")
     return mine, rows[0]
+
+
+def union_window(exports: DataFrame, reference: int | str | None) -> tuple[int | None, int | None]:
+    """(lo, hi): bounds of the union of the exports' windows in epoch milliseconds, each None
+    when some export leaves that side open. One small aggregation over the configuration."""
+    if reference is None:
+        return None, None
+    bounds = with_window(exports, reference).agg(
+        F.min("start_ms").alias("lo"),
+        F.count_if(F.col("start_ms").isNull()).alias("open_lo"),
+        F.max("end_ms").alias("hi"),
+        F.count_if(F.col("end_ms").isNull()).alias("open_hi"),
+    ).first()
+    if bounds is None:
+        return None, None
+    lo = bounds["lo"] if bounds["open_lo"] == 0 else None
+    hi = bounds["hi"] if bounds["open_hi"] == 0 else None
+    return lo, hi

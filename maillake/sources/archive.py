@@ -71,6 +71,49 @@ def load_messages(
     return with_doc(msgs) if readable else msgs
 
 
+#: Largest number of in-window message keys broadcast to the archive scan.
+MAX_BROADCAST_KEYS = 20_000_000
+
+
+def load_messages_between(
+    spark: SparkSession,
+    tables_dir: str,
+    columns: Sequence[str],
+    start_ms: int | None,
+    end_ms: int | None,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Latest capture per message, for messages received in ``[start_ms, end_ms)`` only.
+
+    Two passes keep payloads out of the shuffle: a light reduction over (message_id,
+    captured_at, internal_date) finds each message's latest capture and keeps those inside the
+    window; the archive is then scanned once and joined to those keys (broadcast when their
+    count is proven small), so only in-window payloads move. Copies of one capture are equal,
+    so one of them is kept. Same columns as ``load_messages(..., readable=False)``.
+    """
+    raw = read_table(spark, tables_dir, "mail_messages")
+    light = with_instant(latest_captures(raw, ["internal_date"]))
+    inside = F.col("internal_ms").isNotNull()
+    if start_ms is not None:
+        inside = inside & (F.col("internal_ms") >= F.lit(start_ms))
+    if end_ms is not None:
+        inside = inside & (F.col("internal_ms") < F.lit(end_ms))
+    keys = light.where(inside).select(
+        "message_id",
+        F.col("captured_at").alias("_latest_at"),
+        "n_captures",
+        "first_captured_at",
+        "internal_ms",
+    )
+    n_keys = keys.count()
+    keys = F.broadcast(keys) if n_keys <= max_broadcast_keys else keys
+    cols = [c for c in dict.fromkeys([*columns, "internal_date"]) if c not in ("message_id", "captured_at")]
+    picked = raw.select("message_id", "captured_at", *cols).join(
+        keys, (raw["message_id"] == keys["message_id"]) & (raw["captured_at"] == keys["_latest_at"])
+    ).drop(keys["message_id"]).drop("_latest_at")
+    return picked.dropDuplicates(["message_id"])
+
+
 def ingest_message_archive(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean messages table and quarantine from raw captures.
 
