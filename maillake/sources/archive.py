@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from maillake.functions import localtime as lt
 from maillake.functions import mime
+from maillake.session import checkpoint_root
 from maillake.sources.tables import MAIL_MESSAGES, read_table
 
 MESSAGE_COLUMNS = (
@@ -99,18 +100,20 @@ def load_messages_between(
     if end_ms is not None:
         inside = inside & (F.col("internal_ms") < F.lit(end_ms))
     keys = light.where(inside).select(
-        "message_id",
+        F.col("message_id").alias("_key_id"),
         F.col("captured_at").alias("_latest_at"),
         "n_captures",
         "first_captured_at",
         "internal_ms",
     )
-    n_keys = keys.count()
-    keys = F.broadcast(keys) if n_keys <= max_broadcast_keys else keys
+    # Materialized once: counted for the broadcast bound, then joined without recomputation.
+    checkpoint_root(spark)
+    keys = keys.checkpoint()
+    keys = F.broadcast(keys) if keys.count() <= max_broadcast_keys else keys
     cols = [c for c in dict.fromkeys([*columns, "internal_date"]) if c not in ("message_id", "captured_at")]
     picked = raw.select("message_id", "captured_at", *cols).join(
-        keys, (raw["message_id"] == keys["message_id"]) & (raw["captured_at"] == keys["_latest_at"])
-    ).drop(keys["message_id"]).drop("_latest_at")
+        keys, (F.col("message_id") == F.col("_key_id")) & (F.col("captured_at") == F.col("_latest_at"))
+    ).drop("_key_id", "_latest_at")
     return picked.dropDuplicates(["message_id"])
 
 
