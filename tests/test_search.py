@@ -88,3 +88,14 @@ def test_spec_checks(spark, tables):
     assert got["bad_prefix"] == "bad_prefix"
     assert got["bad_range"] == "bad_lookback"
     assert got["sales_orders"] == got["sales_orders_copy"] == "shared_destination"
+
+
+def test_windowed_read_equals_full_read(spark, tables):
+    from maillake.sources.archive import load_messages_between
+
+    full = load_messages(spark, tables, ["mailbox", "payload", "label_ids", "captured_at"], readable=False)
+    lo, hi = 1775000000000, 1776500000000
+    cols = ["message_id", "mailbox", "payload", "label_ids", "captured_at", "internal_date", "n_captures", "first_captured_at", "internal_ms"]
+    want = sorted(tuple(r) for r in full.where((F.col("internal_ms") >= lo) & (F.col("internal_ms") < hi)).select(*cols).collect())
+    got = sorted(tuple(r) for r in load_messages_between(spark, tables, ["mailbox", "payload", "label_ids", "captured_at"], lo, hi).select(*cols).collect())
+    assert got == want and got
