@@ -964,7 +964,7 @@ SELECT export_id, count(*) AS n_runs,
        count(*) FILTER (WHERE outcome = 'failed') AS n_failed,
        count(*) FILTER (WHERE outcome = 'running') AS n_running,
        count(*) FILTER (WHERE n_attempts > 1) AS n_retried,
-       max(data_interval_end) FILTER (WHERE outcome = 'success') AS last_success_end
+       max(data_interval_end) FILTER (WHERE outcome = 'success') AT TIME ZONE 'UTC' AS last_success_end
 FROM runs GROUP BY export_id
 """
 
