@@ -4,7 +4,7 @@ One engine runs any number of (export, run) pairs in one pass over the archive.
 export spec row plus ``run_id`` and ``reference_ms``; one export with one run is the common case,
 every export for one instant is a daily schedule, and failed attempts are their own runs.
 
-The delivery contract: a run delivers exactly the messages stored by that run, including those
+The delivery guarantee: a run delivers exactly the messages stored by that run, including those
 stored by a failed attempt of it, and none stored by another run. The steps keep it:
 
 1. candidates are decided against the manifests found at their locations (the store first, then
