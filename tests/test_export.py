@@ -172,3 +172,30 @@ def test_folder_destination_is_stateless(spark, scratch):
     assert os.path.exists(os.path.join(scratch, "fs", "srv/drop/x/dt=2026-04-17/m3/x.pdf"))
     uris = {r["uri"] for r in result.manifests.collect()}
     assert "/srv/drop/x/dt=2026-04-17/m3/_manifest.json" in uris
+
+
+def test_one_failing_export_does_not_stop_the_others(spark, scratch):
+    from pyspark.sql import functions as F
+
+    specs = _spec(spark).unionByName(_spec(spark, export_id="e2", destination="s3://bkt/other"))
+    runs = ex.with_run(specs, dv.Run("r1", REF_MS))
+    corrupt = [("s3://bkt/pre/fix/dt=2026-04-17/m3/_manifest.json", b"{not json")]
+    labels = spark.createDataFrame([], MAIL_LABELS)
+    marks = spark.createDataFrame([], LABEL_MARKS)
+    result = ex.run_exports(
+        _messages(spark), runs, _stored(spark, corrupt), _blobs(spark), labels, marks, Store(scratch),
+        os.path.join(scratch, "_runs"), fail_fast=False,
+    )
+    assert {r["export_id"]: r["reason"] for r in result.failed.collect()} == {"e1": "corrupt_manifest"}
+    delivered = {(r["export_id"], r["message_id"]) for r in result.delivered.collect()}
+    assert delivered == {("e2", "m1"), ("e2", "m2"), ("e2", "m3")}
+    assert not os.path.exists(os.path.join(scratch, "s3", "bkt", "pre"))
+    assert result.manifests.where(F.col("export_id") == "e2").count() == 3
+
+
+def test_bad_spec_is_rejected_before_reading_mail(spark):
+    from maillake.operators import specs as sp
+
+    bad = _spec(spark, date_from=dt.date(2026, 4, 10), date_to=dt.date(2026, 4, 1))
+    with pytest.raises(ValueError, match="reversed_range"):
+        sp.one_export(bad, "e1")
