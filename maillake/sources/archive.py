@@ -160,10 +160,13 @@ def write_messages_table(messages: DataFrame, path: str) -> None:
     ``path`` (which must not exist yet).
 
     Each run writes a complete snapshot, so a rerun never duplicates rows, and later jobs
-    prune partitions on their time window.
+    prune partitions on their time window. Rows are range-partitioned by (day, id) first, so
+    each task writes a few day folders and a busy day is split across tasks: the file count
+    grows with the data, not with tasks times days.
     """
     (
         messages.withColumn("receive_day", lt.utc_day(F.col("internal_ms")))
+        .repartitionByRange("receive_day", "message_id")
         .write.mode("errorifexists")
         .partitionBy("receive_day")
         .parquet(path)
