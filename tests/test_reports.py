@@ -107,3 +107,42 @@ def test_missing_bodies(spark, tables, archive):
                 want.add((m["message_id"], i, a["attachment_id"]))
     got = {(r["message_id"], r["ordinal"], r["attachment_id"]) for r in jobs.missing_bodies_report(spark, tables).collect()}
     assert got == want
+
+
+def test_top_senders_and_identical_content(spark, tables, archive):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    ok = jobs._bodies(spark, tables, ["message_id", "mailbox", "internal_ms"]).where(F.col("status") == "ok")
+    rows = [r.asDict() for r in ok.select("message_id", "mailbox", "internal_ms", "content").collect()]
+    sender = {}
+    for m in archive:
+        raw = header(json.loads(m["payload"]).get("headers"), "from")
+        sender[m["message_id"]] = _address(decode_words(raw)[0] if raw is not None else "")
+    totals = defaultdict(lambda: [0, 0])
+    groups = defaultdict(dict)
+    for r in rows:
+        t = totals[(r["mailbox"], sender[r["message_id"]])]
+        t[0] += len(r["content"])
+        t[1] += 1
+        if r["content"]:
+            g = groups[bytes(r["content"])]
+            g[r["message_id"]] = min(g.get(r["message_id"], r["internal_ms"]), r["internal_ms"])
+    ranked = defaultdict(list)
+    for (box, addr), (b, n) in totals.items():
+        ranked[box].append((-b, addr, n))
+    want = set()
+    for box, items in ranked.items():
+        for i, (nb, addr, n) in enumerate(sorted(items)[:10]):
+            want.add((box, i + 1, addr, -nb, n))
+    got = {(r["mailbox"], r["rank"], r["sender_address"], r["bytes"], r["n_attachments"]) for r in jobs.top_senders_by_attachment_bytes(spark, tables).collect()}
+    assert got == want
+
+    want = {}
+    for content, by_msg in groups.items():
+        if len(by_msg) >= 2:
+            first = min(by_msg.items(), key=lambda kv: (kv[1], kv[0]))[0]
+            want[hashlib.md5(content).hexdigest()] = (len(content), len(by_msg), first, sorted(by_msg))
+    got = {r["content_md5"]: (r["size"], r["n_messages"], r["first_message_id"], r["message_ids"]) for r in jobs.identical_attachment_content(spark, tables).collect()}
+    assert got == want
