@@ -146,3 +146,40 @@ def test_top_senders_and_identical_content(spark, tables, archive):
             want[hashlib.md5(content).hexdigest()] = (len(content), len(by_msg), first, sorted(by_msg))
     got = {r["content_md5"]: (r["size"], r["n_messages"], r["first_message_id"], r["message_ids"]) for r in jobs.identical_attachment_content(spark, tables).collect()}
     assert got == want
+
+
+def test_encoded_header_audit(spark, odd_tables):
+    msgs = load_messages(spark, odd_tables, ["payload"]).select("message_id", "payload").collect()
+    want = set()
+    for m in msgs:
+        doc = json.loads(m["payload"])
+        fields = [("subject", header(doc.get("headers"), "subject")), ("from", header(doc.get("headers"), "from"))]
+        fields += [(f"filename:{i}", a["filename"]) for i, a in enumerate(attachments_of(m["payload"]) or [])]
+        for field, raw in fields:
+            if raw is None:
+                continue
+            text, found, unknown = decode_words(raw)
+            problem = "unknown_charset" if unknown else ("replacement" if found and "�" in text else None)
+            if problem:
+                want.add((m["message_id"], field, raw, text, problem))
+    got = {tuple(r) for r in jobs.encoded_header_audit(spark, odd_tables).collect()}
+    assert got == want and got
+
+
+def test_attachment_type_volume(spark, tables):
+    from pyspark.sql import functions as F
+
+    from maillake.functions import names
+
+    rows = jobs._bodies(spark, tables, ["message_id", "internal_ms"]).select(
+        "internal_ms", names.extension_of(F.col("safe_name")).alias("ext"), "status", "size"
+    ).collect()
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in rows:
+        w = want[(_utc_day(r["internal_ms"]), r["ext"])]
+        w[0] += 1
+        if r["status"] == "ok":
+            w[1] += 1
+            w[2] += r["size"]
+    got = {(r["day"], r["ext"]): [r["n_attachments"], r["n_ok"], r["bytes"]] for r in jobs.attachment_type_volume(spark, tables).collect()}
+    assert got == dict(want)
