@@ -97,3 +97,18 @@ def test_stream_match_counts_equal_batch(spark, tables, tmp_path):
         F.count(F.lit(1)).alias("n_messages"), F.sum(F.size("matched")).cast("bigint").alias("n_attachments")
     )
     assert streamed == _rows(batch, ["export_id", "dt", "n_messages", "n_attachments"])
+
+
+def test_stream_export_writes_once_across_restarts(spark, tables, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    for name in ("export_specs", "stored_manifests", "attachment_blobs", "mail_labels", "label_marks"):
+        pq.write_table(pq.read_table(os.path.join(tables, f"{name}.parquet")), str(src / f"{name}.parquet"))
+    _stage(tables, str(src), "mail_messages", 4, "captured_at", only={0, 1})
+    state = str(tmp_path / "state")
+    first = {r["message_id"]: r["first_run_id"] for r in jobs.stream_export(spark, str(src), state_dir=state).collect()}
+    _stage(tables, str(src), "mail_messages", 4, "captured_at", only={2, 3})
+    final = {r["message_id"]: r["first_run_id"] for r in jobs.stream_export(spark, str(src), state_dir=state).collect()}
+    assert all(final[m] == run for m, run in first.items())
+    batch = {r["message_id"] for r in jobs.export_to_object_store(spark, tables).collect() if r["decision"] == "DOWNLOAD_AND_DELIVER"}
+    assert set(final) == batch
