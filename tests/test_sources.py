@@ -45,3 +45,26 @@ def test_spec_in_code(spark):
         ExportSpec("g", "s", "box", "s3://b/p", lookback_days=-1)
     with pytest.raises(ValueError):
         ExportSpec("g", "s", "box", "s3://b/p", date_from=dt.date(2026, 4, 10), date_to=dt.date(2026, 4, 1))
+
+
+def test_scan_manifests_mixed_locations(spark, scratch):
+    import os
+
+    from maillake.sources.store import Store, scan_manifests
+
+    store = Store(scratch)
+    # Made-up manifest files placed under the redirect folder.
+    for rel, body in (("s3/bkt/p/dt=2026-03-01/m1/_manifest.json", b'{"a": 1}'), ("fs/srv/drop/dt=2026-03-01/m2/_manifest.json", b"")):
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(body)
+    wanted = spark.createDataFrame(
+        [("s3://bkt/p/dt=2026-03-01/m1/_manifest.json",), ("/srv/drop/dt=2026-03-01/m2/_manifest.json",), ("s3://bkt/p/missing/_manifest.json",)],
+        "manifest_path string",
+    )
+    got = {r["manifest_path"]: bytes(r["content"]) for r in scan_manifests(wanted, store).collect()}
+    assert got == {
+        "s3://bkt/p/dt=2026-03-01/m1/_manifest.json": b'{"a": 1}',
+        "/srv/drop/dt=2026-03-01/m2/_manifest.json": b"",
+    }
