@@ -51,51 +51,49 @@ def _source(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None,
-              block_chars: int = BLOCK_CHARS, period: int = 1000, flatten: float = 0.7) -> DataFrame:
-    """Add ``slot`` and ``place``: the mix is the rows in order of slot, then place.
-
-    ``weights`` maps source names to target weights; a source it doesn't name is served as if it
-    had the smallest weight. Without it, each source weighs its text size to the power ``flatten``,
-    which lifts small sources. Every row appears once: when a source runs out, its slots stay empty
-    and the others keep their proportions. Null sources count as the source named "". Within a
-    source, rows are in hash order; a row belongs to the block in which its text begins.
-    """
+def _placed(docs: DataFrame, carry: list[str], weights: Mapping[str, float] | None,
+            block_chars: int, period: int, flatten: float) -> DataFrame:
+    """``row`` (a struct of the carried columns) with its ``slot`` and ``place``."""
     size = F.coalesce(F.length("text"), F.lit(0)) + 1
     sizes = {r["s"]: float(r["n"]) for r in
              docs.groupBy(_source("source").alias("s")).agg(F.sum(size).alias("n")).collect()}
-    if not sizes:
-        return docs.select("*", F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("place"))
     wanted = ({s: weights.get(s, min(weights.values())) for s in sizes} if weights
               else {s: n ** flatten for s, n in sizes.items()})
-    shares = whole_shares(wanted, period)
+    shares = whole_shares(wanted, period) if sizes else {}
     plan = docs.sparkSession.createDataFrame(
         [(s, shares[s], i, slot) for s, i, slot in slot_plan(shares)],
         "of string, share long, nth long, at long")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), _source("source").alias("of"),
+    rows = docs.select(F.struct(*carry).alias("row"), _source("source").alias("of"),
                        "doc_id", size.cast("long").alias("size"))
     spread = [F.col("doc_id"), F.col("size")]
     placed = running_total(rows, F.col("of"), F.col("size"), spread,
                            [F.xxhash64(*spread), *spread], "before")
-    counts = plan.select("of", "share").distinct()
-    numbered = (placed.join(F.broadcast(counts), "of")
+    numbered = (placed.join(F.broadcast(plan.select("of", "share").distinct()), "of")
                 .withColumn("block", F.floor(F.col("before") / block_chars))
                 .withColumn("nth", F.col("block") % F.col("share")))
     slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("at")
     return numbered.join(F.broadcast(plan.drop("share")), ["of", "nth"]).select(
-        "row.*", slot.alias("slot"), F.col("before").alias("place"))
+        "row", slot.cast("long").alias("slot"), F.col("before").alias("place"))
+
 
+def mix_report(docs: DataFrame, weights: Mapping[str, float] | None = None,
+               block_chars: int = BLOCK_CHARS, period: int = 1000, flatten: float = 0.7) -> DataFrame:
+    """Each row's ``doc_id`` and ``source`` with its ``slot`` and ``place`` in the mix.
 
-def mix_report(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """Each document's source and its position in the mix, without its text."""
-    rows = docs.select("doc_id", "source", "text")
-    return mix_order(rows, weights).drop("text")
+    The mix is the rows in order of slot, then place. ``weights`` maps source names to target
+    weights; a source that it doesn't name is served as if it had the smallest one. Without it, a
+    source weighs its text size to the power ``flatten``, which lifts small sources. Every row
+    appears once: when a source runs out, its slots stay empty and the others keep their
+    proportions. Null sources count as the source named "". Within a source, rows are in hash
+    order; a row belongs to the block in which its text begins. An empty table gives no rows.
+    """
+    return _placed(docs, ["doc_id", "source"], weights, block_chars, period, flatten).select(
+        "row.*", "slot", "place")
 
 
-def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """The rows of ``docs``, sorted into the order of the mix."""
-    rows = docs.select(F.struct(*docs.columns).alias("all"), "doc_id", "source", "text")
-    light = rows.select("all", "doc_id", "source", "text")
-    ordered = mix_order(light, weights).select("all", "slot", "place")
+def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None,
+          block_chars: int = BLOCK_CHARS, period: int = 1000, flatten: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` with all their columns, sorted into the order of ``mix_report``."""
+    ordered = _placed(docs, docs.columns, weights, block_chars, period, flatten)
     return (ordered.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
-            .select("all.*"))
+            .select("row.*"))

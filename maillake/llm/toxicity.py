@@ -64,13 +64,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(toxic: list[str], unlabelled: list[str], prior: float, epochs: int = 15,
-          step: float = 0.05, telling: float = 1.5) -> ToxicityModel:
+def train(toxic: list[str], unlabelled: list[str], prior: float, epochs: int = 10, step: float = 0.05,
+          telling: float = 1.5, most_lift: float = 0.8) -> ToxicityModel:
     """Fit the model with the non-negative risk estimator and the logistic loss.
 
     Features are scaled by the log ratio of their frequency in toxic texts and in the clean part
     of the unlabelled ones; those below ``telling`` or in fewer than three texts are left out.
-    With no toxic or no unlabelled text, every text scores the prior.
+    Toxic texts among the unlabelled ones pull scores down, so these are lifted at the end, by at most
+    ``most_lift``, until the share of unlabelled texts that score 0.5 or more is the prior. With no
+    toxic or no unlabelled text, every text scores the prior.
     """
     flat = ToxicityModel(np.zeros(FEATURES), float(np.log(max(prior, 1e-6) / (1 - min(prior, .99)))))
     if not toxic or not unlabelled:
@@ -105,7 +107,10 @@ def train(toxic: list[str], unlabelled: list[str], prior: float, epochs: int = 1
             bias_squares += bias_gradient ** 2
             weights -= step * gradient / np.sqrt(squares)
             bias -= step * bias_gradient / np.sqrt(bias_squares)
-    return ToxicityModel(weights * scale, float(bias))
+    weights *= scale
+    rows, at, values = mixed.rows(np.arange(len(unlabelled)))
+    cut = np.quantile(np.bincount(rows, weights[at] * values, len(unlabelled)) + bias, 1 - prior)
+    return ToxicityModel(weights, float(bias + np.clip(-cut, 0, most_lift)))
 
 
 class _WordWeights(dict):

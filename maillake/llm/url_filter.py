@@ -72,7 +72,7 @@ def url_shape(urls: DataFrame) -> DataFrame:
         F.when(length > 0, _entropy(F.col("url"))).otherwise(0.0).alias("entropy"),
         (length - F.length(F.translate("url", "&=", ""))).alias("parameters"),
         F.substring_index("host", ".", -1).alias("suffix"),
-        F.split("path", "/")[1].alias("folder"))
+        F.get(F.split("path", "/"), F.lit(1)).alias("folder"))
 
 
 def _blocked_share(seen: DataFrame, column: str, most: int = 10_000) -> DataFrame:
