@@ -36,37 +36,43 @@ def pack(values: np.ndarray) -> Packed:
     padded[:, :BLOCK].flat[:size] = values
     escapes = values[escaped]
     padded[escaped // BLOCK, escaped % BLOCK] = 0
-    # The widest selector (most values) whose values all fit, for a word starting anywhere.
+    # For every place the selector with most values that all fit. wide[n] holds the widest value
+    # among the next n, for powers of two; two of them cover any count.
+    narrow = padded if values.max(initial=0) >> np.uint64(32) else padded.astype(np.uint32)
+    wide = {1: np.zeros(padded.shape, np.int8)}
+    for bits in BITS[:-1]:
+        wide[1] += narrow >= narrow.dtype.type(1 << int(bits))
+    for n in (1, 2, 4, 8, 16):
+        wide[2 * n] = wide[n].copy()
+        np.maximum(wide[n][:, :-n], wide[n][:, n:], out=wide[2 * n][:, :-n])
     choice = np.full((n_blocks, BLOCK), len(COUNTS) - 1, np.int8)
     for selector in range(len(COUNTS) - 2, -1, -1):
         count = int(COUNTS[selector])
-        large = np.zeros((n_blocks, padded.shape[1] + 1), np.int32)
-        np.cumsum(padded >> np.uint64(BITS[selector]) != 0, axis=1, out=large[:, 1:])
-        choice[large[:, count:count + BLOCK] == large[:, :BLOCK]] = selector
-    words, owner = [], []
-    block, at = np.arange(n_blocks), np.zeros(n_blocks, np.int64)
+        part = wide[1 << (count.bit_length() - 1)]
+        shift = count - (1 << (count.bit_length() - 1))
+        widest = np.maximum(part[:, :BLOCK], part[:, shift:shift + BLOCK])
+        choice[widest <= selector] = selector
     sizes = np.full(n_blocks, BLOCK)
     if n_blocks:
         sizes[-1] = size - BLOCK * (n_blocks - 1)
-    while len(block):
-        selector = choice[block, at]
-        word = selector.astype(np.uint64) << np.uint64(60)
-        for s in np.unique(selector):
-            mine = np.flatnonzero(selector == s)
-            part = np.zeros(len(mine), np.uint64)
-            for k in range(int(COUNTS[s])):
-                part |= padded[block[mine], at[mine] + k] << np.uint64(k * BITS[s])
-            word[mine] |= part
-        words.append(word)
-        owner.append(block)
-        at = at + COUNTS[selector]
+    block, at = np.arange(n_blocks), np.zeros(n_blocks, np.int64)
+    places = [np.zeros(0, np.int64)]
+    while len(block):  # the next word of every block at once
+        places.append(block * BLOCK + at)
+        at = at + COUNTS[choice[block, at]]
         going = at < sizes[block]
         block, at = block[going], at[going]
-    owners = np.concatenate(owner) if owner else np.zeros(0, np.int64)
-    order = np.argsort(owners, kind="stable")
-    flat = (np.concatenate(words) if words else np.zeros(0, np.uint64))[order]
-    firsts = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=n_blocks))])
-    return Packed(size, flat, firsts.astype(np.int64), escaped, escapes)
+    starts = np.sort(np.concatenate(places))
+    selectors = choice.reshape(-1)[starts]
+    words = selectors.astype(np.uint64) << np.uint64(60)
+    flat = padded.reshape(-1)
+    starts_padded = starts + starts // BLOCK * (padded.shape[1] - BLOCK)
+    for s in np.unique(selectors):
+        mine = np.flatnonzero(selectors == s)
+        for k in range(int(COUNTS[s])):
+            words[mine] |= flat[starts_padded[mine] + k] << np.uint64(k * BITS[s])
+    firsts = np.searchsorted(starts, np.arange(n_blocks + 1) * BLOCK)
+    return Packed(size, words, firsts.astype(np.int64), escaped, escapes)
 
 
 def unpack(packed: Packed) -> np.ndarray:
