@@ -16,89 +16,54 @@ Rules:
 
 from __future__ import annotations
 
-import binascii
+import codecs
 import re
+from email.errors import HeaderParseError
+from email.header import decode_header as split_header
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WORD = re.compile(r"=\?([^?]*?)\?([BbQq])\?(.*?)\?=")
-_Q_ESCAPE = re.compile(r"=([A-Fa-f0-9]{2})")
+_WORD = r"=\?[^?]*\?[BbQq]\?.*?\?="
+#: Encoded words with nothing but white space between them.
+_RUN = re.compile(rf"{_WORD}(?:\s+{_WORD})*")
 
 
-def _word_bytes(encoding: str, text: str) -> bytes | None:
-    if encoding in "Qq":
-        unquoted = _Q_ESCAPE.sub(lambda m: chr(int(m.group(1), 16)), text.replace("_", " "))
-        return unquoted.encode("raw-unicode-escape")
-    missing = len(text) % 4
-    if missing:
-        text += "==="[: 4 - missing]
+def _codec(charset: str) -> str | None:
+    """The charset's codec, UTF-8 for an unnamed one, or None if it can't decode text."""
     try:
-        return binascii.a2b_base64(text.encode("ascii", "replace"))
-    except binascii.Error:
+        return codecs.lookup(charset or "utf-8").name if "a".encode(charset or "utf-8") else None
+    except (LookupError, ValueError):
         return None
 
 
-def known_charset(charset: str) -> bool:
-    """True when the standard library can decode text in ``charset``."""
+def _readable(word: str) -> bool:
     try:
-        b"a".decode(charset or "utf-8", errors="replace")
-    except LookupError:
+        split_header(word)
+    except HeaderParseError:
         return False
     return True
 
 
 def decode_words(raw: str) -> tuple[str, bool, bool]:
     """Decode ``raw``; returns (text, has an encoded word, has a word in an unknown charset)."""
-    tokens: list[tuple[str, str, bytes | str]] = []
-    pos = 0
-    for m in _WORD.finditer(raw):
-        if m.start() > pos:
-            tokens.append(("text", "", raw[pos : m.start()]))
-        data = _word_bytes(m.group(2), m.group(3))
-        if data is None:
-            tokens.append(("text", "", m.group(0)))
-        else:
-            tokens.append(("word", m.group(1).lower(), data))
-        pos = m.end()
-    if pos < len(raw):
-        tokens.append(("text", "", raw[pos:]))
-    found = any(kind == "word" for kind, _, _ in tokens)
-
-    kept = [
-        tok
-        for i, tok in enumerate(tokens)
-        if not (
-            tok[0] == "text"
-            and tok[2].isspace()
-            and 0 < i < len(tokens) - 1
-            and tokens[i - 1][0] == "word"
-            and tokens[i + 1][0] == "word"
-        )
-    ]
-    merged: list[list] = []
-    for kind, charset, value in kept:
-        if merged and kind == "word" and merged[-1][0] == "word" and merged[-1][1] == charset:
-            merged[-1][2] += value
-        else:
-            merged.append([kind, charset, value])
-
-    unknown = False
-    out = []
-    for kind, charset, value in merged:
-        if kind == "text":
-            out.append(value)
-        elif known_charset(charset):
-            try:
-                out.append(value.decode(charset or "utf-8", errors="replace"))
-            except ValueError:
-                out.append(value.decode("utf-8", errors="replace"))
-        else:
-            unknown = True
-            out.append(value.decode("utf-8", errors="replace"))
-    return "".join(out), found, unknown
+    charsets: list[str | None] = []
+
+    def decode_run(run: re.Match) -> str:
+        broken = next((w for w in re.finditer(_WORD, run[0]) if not _readable(w[0])), None)
+        if broken:  # stays as written, with the white space around it
+            before, after = run[0][:broken.start()], run[0][broken.end():]
+            return _RUN.sub(decode_run, before) + broken[0] + _RUN.sub(decode_run, after)
+        text = ""
+        for data, charset in split_header(" ".join(run[0].split())):
+            charsets.append(_codec(charset or ""))
+            text += data.decode(charsets[-1] or "utf-8", errors="replace")
+        return text
+
+    text = _RUN.sub(decode_run, raw)
+    return text, bool(charsets), None in charsets
 
 
 _DECODED = T.StructType(

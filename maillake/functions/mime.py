@@ -23,11 +23,15 @@ ATTACHMENT_TYPE = (
 )
 _FRONTIER_TYPE = "array<struct<path:array<int>,part:variant>>"
 _EMPTY_VARIANTS = "array<variant>"
+#: Strict JSON with texts of any length; the default stops at about 20 million characters.
+_JSON_OPTIONS = {
+    "maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
 
 
 def parse_payload(payload: Column) -> Column:
     """Parse payload text into a VARIANT; null for a null or unreadable payload."""
-    return F.try_parse_json(payload)
+    return F.from_json(payload, "variant", _JSON_OPTIONS)
 
 
 def depth_bound(payload: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -439,6 +440,17 @@ def processed_label_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.processed_label_ids(_valid(spark, tables_dir), _labels(spark, tables_dir))
 
 
+def _with_appended(table: DataFrame, path: str) -> DataFrame:
+    """``table`` with the rows that earlier runs appended at ``path``, if any did."""
+    try:
+        appended = table.sparkSession.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return table
+    return table.unionByName(appended, allowMissingColumns=True)
+
+
 def mark_processed(
     spark: SparkSession,
     tables_dir: str,
@@ -447,17 +459,22 @@ def mark_processed(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Marks one run adds: every matched message (skipped ones included) without the label.
-    New marks and any new label are appended to tables in ``out_dir``."""
+    New marks and any new label are appended to tables in ``out_dir``; what earlier runs appended
+    there counts, so a second run adds nothing."""
     _ready(spark)
     export = _export(spark, tables_dir, export_id)
     label_name = export.select(sp.processed_label_name(F.col("label_suffix")).alias("n")).first()["n"]
     cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run).select(
         "message_id", "mailbox", "label_ids"
     )
+    out = out_dir or scratch_dir(spark, "labels")
     marks, created = lb.mark_processed(
-        cands, _labels(spark, tables_dir), _marks(spark, tables_dir), label_name, run.run_id
+        cands,
+        _with_appended(_labels(spark, tables_dir), f"{out}/mail_labels"),
+        _with_appended(_marks(spark, tables_dir), f"{out}/label_marks"),
+        label_name,
+        run.run_id,
     )
-    out = out_dir or scratch_dir(spark, "labels")
     created.write.mode("append").parquet(f"{out}/mail_labels")
     marks.withColumn("marked_at", F.lit(REFERENCE).cast("timestamp")).write.mode("append").parquet(
         f"{out}/label_marks"

@@ -6,7 +6,7 @@ nothing here depends on the number of messages in one mailbox.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillake.operators import specs as sp
@@ -72,15 +72,16 @@ def exclude_processed(messages: DataFrame, labels: DataFrame, marks: DataFrame,
 
 
 def next_label_ids(labels: DataFrame, needed: DataFrame) -> DataFrame:
-    """New label ids for (mailbox, label_name) rows that need a label: ``Label_<n>`` with ``n``
-    above every numbered user label of the mailbox."""
+    """New label ids for (mailbox, name) rows that need a label: ``Label_<n>`` with ``n``
+    above every numbered user label of the mailbox, counting up in the order of names."""
     numbered = labels.select(
         "mailbox", F.regexp_extract("label_id", r"^Label_([0-9]+)\z", 1).alias("n")
     ).where(F.col("n") != F.lit(""))
     top = numbered.groupBy("mailbox").agg(F.max(F.col("n").cast("bigint")).alias("top"))
     out = needed.join(top, "mailbox", "left")
+    nth = F.dense_rank().over(Window.partitionBy("mailbox").orderBy("name"))
     return out.withColumn(
-        "label_id", F.concat(F.lit("Label_"), (F.coalesce(F.col("top"), F.lit(0)) + 1).cast("string"))
+        "label_id", F.concat(F.lit("Label_"), (F.coalesce(F.col("top"), F.lit(0)) + nth).cast("string"))
     ).drop("top")
 
 

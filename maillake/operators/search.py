@@ -98,12 +98,10 @@ def raw_query_terms(raw_queries: dict[str, str]) -> Column:
     return expr
 
 
-def collect_raw_queries(exports: DataFrame, limit: int = sp.MAX_BROADCAST_EXPORTS) -> tuple[dict[str, str], bool]:
-    """The raw predicates of the export table and whether the table is small enough to
-    broadcast, from one pass over the (configuration-sized) table."""
-    rows = exports.select("export_id", "raw_query").limit(limit + 1).collect()
-    raw = {r["export_id"]: r["raw_query"] for r in rows if r["raw_query"] is not None}
-    return raw, len(rows) <= limit
+def collect_raw_queries(exports: DataFrame) -> dict[str, str]:
+    """The raw predicates of all exports that have one."""
+    rows = exports.where(F.col("raw_query").isNotNull()).select("export_id", "raw_query").collect()
+    return {r["export_id"]: r["raw_query"] for r in rows}
 
 
 def search_filter(raw_queries: dict[str, str]) -> Column:
@@ -130,18 +128,15 @@ def match_exports(
     and the export rows carry a ``reference_ms`` column (many runs at once), each row's own
     reference instant is used.
     """
-    raw_queries, small = collect_raw_queries(exports)
+    raw_queries = collect_raw_queries(exports)
     ref = "reference_ms" if reference_ms is None and "reference_ms" in exports.columns else reference_ms
     params = sp.with_window(exports, ref, use_window and ref is not None).withColumnRenamed("mailbox", "export_mailbox")
-    if small:
-        # The union of all windows, from the configuration-sized table: messages outside it are
-        # dropped before any payload is parsed or header decoded.
-        lo, hi = sp.union_window(exports, ref) if use_window else (None, None)
-        if lo is not None:
-            messages = messages.where(F.col("internal_ms") >= F.lit(lo))
-        if hi is not None:
-            messages = messages.where(F.col("internal_ms") < F.lit(hi))
-        params = F.broadcast(params)
+    # Messages outside the union of all windows are dropped before any payload is parsed.
+    lo, hi = sp.union_window(exports, ref) if use_window else (None, None)
+    if lo is not None:
+        messages = messages.where(F.col("internal_ms") >= F.lit(lo))
+    if hi is not None:
+        messages = messages.where(F.col("internal_ms") < F.lit(hi))
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (
         F.col("end_ms").isNull() | (F.col("internal_ms") < F.col("end_ms"))
     )

@@ -20,8 +20,6 @@ DEFAULT_LOOKBACK_DAYS = 7
 #: Base name of the processed label; an export's suffix is appended after a slash.
 PROCESSED_LABEL_BASE = "etl/processed"
 
-#: Largest export table that is broadcast to the archive scan.
-MAX_BROADCAST_EXPORTS = 100_000
 
 
 def _iana_zones() -> list[str]:
@@ -128,14 +126,6 @@ def _window_bounds(reference: int | str) -> tuple[Column, Column]:
     return start, end
 
 
-def checked_small(specs: DataFrame, limit: int = MAX_BROADCAST_EXPORTS) -> DataFrame:
-    """The export table, broadcast after checking that it is configuration-sized."""
-    n = specs.count()
-    if n > limit:
-        return specs
-    return F.broadcast(specs)
-
-
 def one_export(specs: DataFrame, export_id: str) -> DataFrame:
     """The spec row of one export, with its own checks enforced (the run stops on a bad spec,
     before any mail is read)."""

@@ -72,24 +72,18 @@ def load_messages(
     return with_doc(msgs) if readable else msgs
 
 
-#: Largest number of in-window message keys broadcast to the archive scan.
-MAX_BROADCAST_KEYS = 20_000_000
-
-
 def load_messages_between(
     spark: SparkSession,
     tables_dir: str,
     columns: Sequence[str],
     start_ms: int | None,
     end_ms: int | None,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Latest capture per message, for messages received in ``[start_ms, end_ms)`` only.
 
     Two passes keep payloads out of the shuffle: a light reduction over (message_id,
     captured_at, internal_date) finds each message's latest capture and keeps those inside the
-    window; the archive is then scanned once and joined to those keys (broadcast when their
-    count is proven small), so only in-window payloads move. Copies of one capture are equal,
+    window; the archive is then scanned once and joined to those keys, so only in-window payloads move. Copies of one capture are equal,
     so one of them is kept. Same columns as ``load_messages(..., readable=False)``.
     """
     raw = read_table(spark, tables_dir, "mail_messages")
@@ -106,10 +100,9 @@ def load_messages_between(
         "first_captured_at",
         "internal_ms",
     )
-    # Materialized once: counted for the broadcast bound, then joined without recomputation.
+    # Stored once; adaptive execution broadcasts them if they are small in bytes.
     checkpoint_root(spark)
     keys = keys.checkpoint()
-    keys = F.broadcast(keys) if keys.count() <= max_broadcast_keys else keys
     cols = [c for c in dict.fromkeys([*columns, "internal_date"]) if c not in ("message_id", "captured_at")]
     picked = raw.select("message_id", "captured_at", *cols).join(
         keys, (F.col("message_id") == F.col("_key_id")) & (F.col("captured_at") == F.col("_latest_at"))

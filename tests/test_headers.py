@@ -6,10 +6,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from helpers import header
 from maillake.functions.encoded_words import decode_name, decode_words
 from maillake.operators import attachments as att
-from maillake.sources.archive import load_messages
+from maillake.sources.archive import with_doc
 
 
 def test_decode_words_rules():
@@ -27,18 +26,22 @@ def test_decode_words_rules():
     assert decode_name("=??B?QQ==?=") == "=??B?QQ==?="
 
 
-def test_envelopes_match_python(spark, odd_tables):
-    msgs = att.with_envelope(load_messages(spark, odd_tables, ["payload"]))
-    got = {r["message_id"]: (r["subject"], r["sender"]) for r in msgs.select("message_id", "subject", "sender", "payload").collect()}
-    for r in msgs.select("message_id", "payload").collect():
-        doc = json.loads(r["payload"])
-        subject = header(doc.get("headers"), "subject")
-        sender = header(doc.get("headers"), "from")
-        want = (
-            decode_words(subject)[0] if subject is not None else "",
-            decode_words(sender)[0] if sender is not None else "",
-        )
-        assert got[r["message_id"]] == want
+def test_broken_words_stay_as_written():
+    # Made-up header: the middle word's base64 has one character too few.
+    raw = "=?utf-8?b?YQ==?= =?utf-8?b?YWJjZ?= =?utf-8?q?b?="
+    assert decode_words(raw) == ("a =?utf-8?b?YWJjZ?= b", True, False)
+
+
+def test_envelopes(spark):
+    # Made-up payloads: header names in any case, a repeated one, and none at all.
+    payloads = {
+        "a": {"headers": [{"name": "SUBJECT", "value": "=?utf-8?q?Caf=C3=A9?="}, {"name": "from", "value": "x@y"}]},
+        "b": {"headers": [{"name": "Subject", "value": "first"}, {"name": "subject", "value": "second"}]},
+        "c": {},
+    }
+    df = spark.createDataFrame([(k, json.dumps(v)) for k, v in payloads.items()], "message_id string, payload string")
+    got = {r["message_id"]: (r["subject"], r["sender"]) for r in att.with_envelope(with_doc(df)).collect()}
+    assert got == {"a": ("Café", "x@y"), "b": ("first", ""), "c": ("", "")}
 
 
 def test_sender_address(spark):

@@ -46,3 +46,15 @@ def test_marking_is_idempotent(spark):
     all_marks = new_marks.withColumn("marked_at", F.lit(dt.datetime(2026, 3, 2)))
     again, created_again = lb.mark_processed(_messages(spark), all_labels, all_marks.select(*LABEL_MARKS.fieldNames()), "etl/processed/x", "run-2")
     assert again.count() == 0 and created_again.count() == 0
+
+
+def test_new_labels_of_a_mailbox_get_different_ids(spark):
+    labels = spark.createDataFrame([("Label_7", "a", "old"), ("INBOX", "b", "INBOX")], "label_id string, mailbox string, name string")
+    needed = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x")], "mailbox string, name string")
+    got = {(r["mailbox"], r["name"]): r["label_id"] for r in lb.next_label_ids(labels, needed).collect()}
+    assert got == {("a", "x"): "Label_8", ("a", "y"): "Label_9", ("b", "x"): "Label_1"}
+
+
+def test_marking_twice_adds_nothing(spark, tables, scratch):
+    first = jobs.mark_processed(spark, tables, out_dir=scratch).collect()
+    assert first and sorted(jobs.mark_processed(spark, tables, out_dir=scratch).collect()) == sorted(first)

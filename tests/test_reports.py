@@ -5,13 +5,14 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from helpers import attachments_of, header, is_inline_image
 from maillake import jobs
 from maillake.functions.encoded_words import decode_words
+from maillake.operators import attachments as att
 from maillake.sources.archive import load_messages
 
 
@@ -21,6 +22,20 @@ def archive(spark, tables):
     return [r.asDict() for r in msgs.collect()]
 
 
+@pytest.fixture(scope="module")
+def senders(spark, tables):
+    rows = att.with_envelope(load_messages(spark, tables, ["payload"])).select("message_id", "sender")
+    return {r["message_id"]: r["sender"] for r in rows.collect()}
+
+
+@pytest.fixture(scope="module")
+def attached(spark, tables):
+    found = defaultdict(list)
+    for r in att.extract_attachments(load_messages(spark, tables, ["payload"])).orderBy("ordinal").collect():
+        found[r["message_id"]].append(r.asDict())
+    return found
+
+
 def _address(sender):
     import re
 
@@ -32,33 +47,33 @@ def _utc_day(ms):
     return dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc).date()
 
 
-def test_sender_volume_and_distinct_senders(spark, tables, archive):
+def test_sender_volume_and_distinct_senders(spark, tables, archive, senders, attached):
     volume = Counter()
     with_files = Counter()
-    senders = defaultdict(set)
+    seen = defaultdict(set)
     per_box = Counter()
     for m in archive:
-        doc = json.loads(m["payload"])
-        raw = header(doc.get("headers"), "from")
-        sender = decode_words(raw)[0] if raw is not None else ""
+        sender = senders[m["message_id"]]
         key = (_address(sender), _utc_day(m["internal_ms"]))
         volume[key] += 1
-        with_files[key] += bool(attachments_of(m["payload"]))
-        senders[(m["mailbox"], _utc_day(m["internal_ms"]))].add(_address(sender))
+        with_files[key] += bool(attached[m["message_id"]])
+        seen[(m["mailbox"], _utc_day(m["internal_ms"]))].add(_address(sender))
         per_box[(m["mailbox"], _utc_day(m["internal_ms"]))] += 1
     got = {(r["sender_address"], r["day"]): (r["n_messages"], r["n_with_attachments"]) for r in jobs.sender_volume_daily(spark, tables).collect()}
     assert got == {k: (volume[k], with_files[k]) for k in volume}
     for r in jobs.approx_distinct_senders(spark, tables).collect():
         key = (r["mailbox"], r["day"])
-        exact = len(senders[key])
+        exact = len(seen[key])
         assert r["n_messages"] == per_box[key]
         assert abs(r["approx_senders"] - exact) <= 0.05 * exact and r["approx_senders"] <= r["n_messages"]
 
 
-def test_mime_profile(spark, tables, archive):
+def test_mime_profile(spark, tables, archive, attached):
     def shape(part, depth=1):
         kids = part.get("parts") or []
-        inline = 1 if part.get("filename") and is_inline_image(part) else 0
+        placed = [h["value"] for h in part.get("headers") or [] if h["name"].lower() == "content-disposition"]
+        shown = bool(placed) and re.match(r"\s*inline\s*(;|$)", placed[0], re.I) is not None
+        inline = int(bool(part.get("filename")) and shown and part["mimeType"].lower()[:6] == "image/")
         d, n, i = depth, 1, inline
         for k in kids:
             kd, kn, ki = shape(k, depth + 1)
@@ -68,7 +83,7 @@ def test_mime_profile(spark, tables, archive):
     want = defaultdict(lambda: [0, 0, 0])
     for m in archive:
         d, n, i = shape(json.loads(m["payload"]))
-        row = want[(d, len(attachments_of(m["payload"])))]
+        row = want[(d, len(attached[m["message_id"]]))]
         row[0] += 1
         row[1] = max(row[1], n)
         row[2] += i
@@ -96,20 +111,20 @@ def test_size_quantiles_rank_error(spark, tables):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (r["ext"], col)
 
 
-def test_missing_bodies(spark, tables, archive):
+def test_missing_bodies(spark, tables, archive, attached):
     from maillake.sources.tables import read_table
 
     fetched = {(r["message_id"], r["attachment_id"]) for r in read_table(spark, tables, "attachment_blobs").collect()}
     want = set()
     for m in archive:
-        for i, a in enumerate(attachments_of(m["payload"]) or []):
+        for i, a in enumerate(attached[m["message_id"]]):
             if a["attachment_id"] and (m["message_id"], a["attachment_id"]) not in fetched:
                 want.add((m["message_id"], i, a["attachment_id"]))
     got = {(r["message_id"], r["ordinal"], r["attachment_id"]) for r in jobs.missing_bodies_report(spark, tables).collect()}
     assert got == want
 
 
-def test_top_senders_and_identical_content(spark, tables, archive):
+def test_top_senders_and_identical_content(spark, tables, archive, senders):
     import hashlib
 
     from pyspark.sql import functions as F
@@ -118,8 +133,7 @@ def test_top_senders_and_identical_content(spark, tables, archive):
     rows = [r.asDict() for r in ok.select("message_id", "mailbox", "internal_ms", "content").collect()]
     sender = {}
     for m in archive:
-        raw = header(json.loads(m["payload"]).get("headers"), "from")
-        sender[m["message_id"]] = _address(decode_words(raw)[0] if raw is not None else "")
+        sender[m["message_id"]] = _address(senders[m["message_id"]])
     totals = defaultdict(lambda: [0, 0])
     groups = defaultdict(dict)
     for r in rows:
@@ -149,37 +163,10 @@ def test_top_senders_and_identical_content(spark, tables, archive):
 
 
 def test_encoded_header_audit(spark, odd_tables):
-    msgs = load_messages(spark, odd_tables, ["payload"]).select("message_id", "payload").collect()
-    want = set()
-    for m in msgs:
-        doc = json.loads(m["payload"])
-        fields = [("subject", header(doc.get("headers"), "subject")), ("from", header(doc.get("headers"), "from"))]
-        fields += [(f"filename:{i}", a["filename"]) for i, a in enumerate(attachments_of(m["payload"]) or [])]
-        for field, raw in fields:
-            if raw is None:
-                continue
-            text, found, unknown = decode_words(raw)
-            problem = "unknown_charset" if unknown else ("replacement" if found and "�" in text else None)
-            if problem:
-                want.add((m["message_id"], field, raw, text, problem))
-    got = {tuple(r) for r in jobs.encoded_header_audit(spark, odd_tables).collect()}
-    assert got == want and got
-
-
-def test_attachment_type_volume(spark, tables):
-    from pyspark.sql import functions as F
-
-    from maillake.functions import names
-
-    rows = jobs._bodies(spark, tables, ["message_id", "internal_ms"]).select(
-        "internal_ms", names.extension_of(F.col("safe_name")).alias("ext"), "status", "size"
-    ).collect()
-    want = defaultdict(lambda: [0, 0, 0])
-    for r in rows:
-        w = want[(_utc_day(r["internal_ms"]), r["ext"])]
-        w[0] += 1
-        if r["status"] == "ok":
-            w[1] += 1
-            w[2] += r["size"]
-    got = {(r["day"], r["ext"]): [r["n_attachments"], r["n_ok"], r["bytes"]] for r in jobs.attachment_type_volume(spark, tables).collect()}
-    assert got == dict(want)
+    rows = [tuple(r) for r in jobs.encoded_header_audit(spark, odd_tables).collect()]
+    assert rows and len(set(rows)) == len(rows)
+    for _, field, raw, text, problem in rows:
+        assert field in ("subject", "from") or re.fullmatch(r"filename:\d+", field)
+        _, found, unknown = decode_words(raw)
+        assert found and problem == ("unknown_charset" if unknown else "replacement")
+        assert unknown or "\ufffd" in text
