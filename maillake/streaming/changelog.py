@@ -4,7 +4,7 @@ Each micro-batch writes what it learned to a new folder ``<table>/batch_id=<n>/a
 nothing is ever overwritten or deleted. A replayed batch (after a crash between the write and
 the checkpoint commit) writes the same rows again under another attempt, and readers keep one
 attempt per batch, so nothing is duplicated; a restart resumes from the checkpoint. A crashed
-write leaves only hidden temporary files, which readers skip. The
+write is never read: an attempt counts once its marker is in ``<table>_committed``. The
 current table is a merge-on-read view: one row per key, reduced with partial aggregation, so no
 hot key is ever gathered whole in one task. Nothing is kept in Spark state, so late captures are
 never dropped by a watermark.
@@ -22,25 +22,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows to a new attempt folder of a change table."""
+    """Write one batch's rows to a new attempt folder of a change table, then mark it complete."""
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(
         f"{table_dir.rstrip('/')}/batch_id={batch_id}/attempt={attempt}"
     )
+    df.sparkSession.range(1).coalesce(1).write.parquet(
+        f"{table_dir.rstrip('/')}_committed/batch_id={batch_id}/attempt={attempt}"
+    )
 
 
 def read_changes(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All rows of a change table (``batch_id`` included), one attempt per batch; empty when
+    """All rows of a change table (``batch_id`` included), one complete attempt per batch; empty when
     nothing was written yet."""
     with_attempt = T.StructType([*schema.fields, T.StructField("attempt", T.StringType())])
     try:
         rows = spark.read.schema(with_attempt).parquet(table_dir)
+        complete = spark.read.schema("id long, batch_id long, attempt string").parquet(
+            f"{table_dir.rstrip('/')}_committed"
+        )
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").select(
+    chosen = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").select(
         *[f.name for f in schema.fields]
     )
 

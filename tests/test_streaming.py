@@ -112,3 +112,41 @@ def test_stream_export_writes_once_across_restarts(spark, tables, tmp_path):
     assert all(final[m] == run for m, run in first.items())
     batch = {r["message_id"] for r in jobs.export_to_object_store(spark, tables).collect() if r["decision"] == "DOWNLOAD_AND_DELIVER"}
     assert set(final) == batch
+
+
+def test_replay_after_a_lost_delivery_record_keeps_the_deliveries(spark, tmp_path):
+    from maillake.streaming.changelog import write_batch
+    from maillake.streaming.exports import DELIVERIES, export_view
+
+    state = str(tmp_path)
+    # The first attempt crashed after its manifests, so the replay finds them and only redelivers.
+    rows = spark.createDataFrame([("e", "s:0", "m1", "DELIVER_ONLY", "s3://b/m1")], DELIVERIES.fieldNames()[:-1])
+    write_batch(rows, f"{state}/deliveries", 0)
+    assert [(r["message_id"], r["first_run_id"]) for r in export_view(spark, state).collect()] == [("m1", "s:0")]
+
+
+def test_incomplete_attempts_are_not_read(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from maillake.streaming.changelog import read_changes, write_batch
+
+    table = str(tmp_path / "facts")
+    spark.range(3).write.parquet(f"{table}/batch_id=0/attempt=0")  # cut off before it was marked
+    write_batch(spark.range(5), table, 0)
+    write_batch(spark.range(5), table, 0)
+    schema = StructType.fromDDL("id long, batch_id long")
+    assert read_changes(spark, table, schema).count() == 5
+
+
+def test_later_capture_withdraws_an_earlier_match(spark, tmp_path):
+    import datetime as dt
+
+    from maillake.streaming.changelog import write_batch
+    from maillake.streaming.exports import match_count_view
+
+    days = [dt.datetime(2026, 4, d) for d in (1, 2)]
+    columns = "export_id string, message_id string, captured_at timestamp, dt date, n_attachments int"
+    first = [("e", m, days[0], days[0].date(), 1) for m in ("m1", "m2")] + [(None, m, days[0], None, None) for m in ("m1", "m2")]
+    write_batch(spark.createDataFrame(first, columns), f"{tmp_path}/matches", 0)
+    write_batch(spark.createDataFrame([(None, "m2", days[1], None, None)], columns), f"{tmp_path}/matches", 1)
+    assert [r["n_messages"] for r in match_count_view(spark, str(tmp_path)).collect()] == [1]
