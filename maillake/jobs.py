@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ from maillake.sources.archive import (
     write_messages_table,
 )
 from maillake.sources.store import Store, scan_manifests
-from maillake.sources.tables import read_stream, read_table
+from maillake.sources.tables import read_stream, read_table, with_appended
 from maillake.streaming import exports as st_exports
 from maillake.streaming import ingest as st_ingest
 from maillake.streaming import ledger as st_ledger
@@ -268,7 +267,8 @@ def run_report(
 ) -> DataFrame:
     """A line per candidate message of one run, and the TOTAL of downloaded files."""
     _ready(spark)
-    report = dv.run_report(_decided(spark, tables_dir, export_id, run))
+    started = ex.with_run(_export(spark, tables_dir, export_id), run)
+    report = dv.run_report(_decided(spark, tables_dir, export_id, run), started)
     return report.select("message_id", "decision", "subject_line", "n_files")
 
 
@@ -440,17 +440,6 @@ def processed_label_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.processed_label_ids(_valid(spark, tables_dir), _labels(spark, tables_dir))
 
 
-def _with_appended(table: DataFrame, path: str) -> DataFrame:
-    """``table`` with the rows that earlier runs appended at ``path``, if any did."""
-    try:
-        appended = table.sparkSession.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return table
-    return table.unionByName(appended, allowMissingColumns=True)
-
-
 def mark_processed(
     spark: SparkSession,
     tables_dir: str,
@@ -470,8 +459,8 @@ def mark_processed(
     out = out_dir or scratch_dir(spark, "labels")
     marks, created = lb.mark_processed(
         cands,
-        _with_appended(_labels(spark, tables_dir), f"{out}/mail_labels"),
-        _with_appended(_marks(spark, tables_dir), f"{out}/label_marks"),
+        with_appended(_labels(spark, tables_dir), f"{out}/mail_labels"),
+        with_appended(_marks(spark, tables_dir), f"{out}/label_marks"),
         label_name,
         run.run_id,
     )
@@ -626,7 +615,10 @@ def redeliver_run(
 # --- exports that write ----------------------------------------------------------------------
 
 
-def _store(spark: SparkSession, store_root: str | None) -> Store:
+def _store(spark: SparkSession, store_root: str | Store | None) -> Store:
+    """A rehearsal folder (a new one for None), or the ``Store`` given: ``Store()`` is the real one."""
+    if isinstance(store_root, Store):
+        return store_root
     return Store(store_root if store_root is not None else scratch_dir(spark, "store"))
 
 
@@ -635,7 +627,7 @@ def _run_one(
     tables_dir: str,
     export_id: str,
     run: dv.Run,
-    store_root: str | None,
+    store_root: str | Store | None,
     out_dir: str | None,
     commit: bool = True,
 ) -> ex.ExportResult:
@@ -658,13 +650,14 @@ def export_to_object_store(
     tables_dir: str,
     export_id: str = DAILY_EXPORT,
     run: dv.Run = STANDARD_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """One retry-safe export run; returns the delivered manifest locations.
 
     ``store_root`` redirects every destination under one folder (a fresh folder under the
     checkpoint folder by default); pass the same root again to resume a failed attempt.
+    ``Store()`` instead of a folder writes to the real destinations.
     """
     _ready(spark)
     result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir)
@@ -681,7 +674,7 @@ def export_backfill_overwrite(
     tables_dir: str,
     export_id: str = BACKFILL_EXPORT,
     run: dv.Run = BACKFILL_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Backfill: re-export every match of the export's local date range, rewriting files and
@@ -701,7 +694,7 @@ def export_to_local_folder(
     tables_dir: str,
     export_id: str = "claims_local",
     run: dv.Run = STANDARD_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Stateless export to a shared folder; one row per delivered file."""
@@ -719,13 +712,15 @@ def export_all_due_runs(
     spark: SparkSession,
     tables_dir: str,
     run: dv.Run = STANDARD_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Every valid export for one reference instant in one scan; exports that fail (corrupt
-    manifest, missing body) are left out without stopping the others."""
+    manifest, missing body) are left out without stopping the others. They and misconfigured
+    exports are listed with their reason in the table ``rejected`` beside the run report."""
     _ready(spark)
     runs = ex.with_run(_valid(spark, tables_dir), run)
+    out = out_dir or scratch_dir(spark, "run")
     result = ex.run_exports(
         _windowed(spark, tables_dir, runs, "reference_ms"),
         runs,
@@ -734,16 +729,18 @@ def export_all_due_runs(
         _labels(spark, tables_dir),
         _marks(spark, tables_dir),
         _store(spark, store_root),
-        out_dir or scratch_dir(spark, "run"),
+        out,
         fail_fast=False,
     )
+    rejected = sp.validate_export_specs(_specs(spark, tables_dir)).unionByName(result.failed)
+    rejected.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(f"{out}/rejected")
     return result.delivered.select("export_id", "message_id", "decision", "manifest_uri")
 
 
 def rerun_failed_attempts(
     spark: SparkSession,
     tables_dir: str,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Re-run every export run whose last attempt failed or is still running, under its own run
@@ -775,7 +772,7 @@ def write_attachments(
     tables_dir: str,
     export_id: str = DAILY_EXPORT,
     run: dv.Run = STANDARD_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
 ) -> DataFrame:
     """Write the new files of one run (no manifests); one row per file read back."""
     _ready(spark)
@@ -790,6 +787,9 @@ def build_manifests(
     _ready(spark)
     decided = _decided(spark, tables_dir, export_id, run).where(F.col("decision") == lg.DOWNLOAD)
     files = att.attach_bodies(dv.planned_files(decided), _blobs(spark, tables_dir))
+    bad = files.where(F.col("status") != "ok").select("message_id", "name", "status").first()
+    if bad:
+        raise ex.ExportFailed(f"no manifest without its files: {bad['message_id']} {bad['name']}: {bad['status']}")
     files = files.select(
         "export_id",
         "run_id",
@@ -808,12 +808,12 @@ def commit_manifests(
     tables_dir: str,
     export_id: str = DAILY_EXPORT,
     run: dv.Run = STANDARD_RUN,
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
 ) -> DataFrame:
     """Run one export and read back every manifest it committed."""
     _ready(spark)
     store = _store(spark, store_root)
-    result = _run_one(spark, tables_dir, export_id, run, store.root, None)
+    result = _run_one(spark, tables_dir, export_id, run, store, None)
     back = scan_manifests(result.manifests.select(F.col("uri").alias("manifest_path")), store)
     typed = back.withColumn("m", mj.parse_manifest(F.col("content")))
     return typed.select(
@@ -894,7 +894,7 @@ def stream_export(
     export_id: str = DAILY_EXPORT,
     reference_ms: int = REFERENCE_MS,
     stream_name: str = "stream_export",
-    store_root: str | None = None,
+    store_root: str | Store | None = None,
     state_dir: str | None = None,
 ) -> DataFrame:
     """Continuous export of one export's new work; returns each written message with the

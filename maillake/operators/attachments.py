@@ -147,8 +147,8 @@ def with_envelope(messages: DataFrame) -> DataFrame:
 
 
 def sender_address(sender: Column) -> Column:
-    """Text inside the last ``<...>`` of a sender, else the whole value trimmed; lower-cased."""
-    inside = F.regexp_extract(sender, r"<([^<>]*)>[^<>]*\z", 1)
+    """Text inside the last complete ``<...>`` of a sender, else the whole value trimmed; lower-cased."""
+    inside = F.regexp_extract(sender, r"(?s)^.*<([^<>]*)>", 1)
     has_brackets = sender.rlike(r"<[^<>]*>")
     return F.lower(F.when(has_brackets, inside).otherwise(mime.strip_unicode(sender)))
 
@@ -222,6 +222,15 @@ def blob_status(blobs: DataFrame) -> DataFrame:
     )
 
 
+def wanted_blobs(items: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The fetched bodies that ``items`` name, so that no other body text is moved.
+
+    Worth it for items that are cheap to compute again and name few of the bodies.
+    """
+    wanted = items.where(F.col("attachment_id").isNotNull()).select("message_id", "attachment_id")
+    return blobs.join(wanted.distinct(), ["message_id", "attachment_id"], "left_semi")
+
+
 def attach_bodies(items: DataFrame, blobs: DataFrame) -> DataFrame:
     """Join attachment rows to their bodies, decode and measure them.
 

@@ -183,8 +183,10 @@ def subject_line(subject: F.Column) -> F.Column:
     return F.when(F.coalesce(one_line, F.lit("")) == F.lit(""), F.lit("(no subject)")).otherwise(one_line)
 
 
-def run_report(decided: DataFrame) -> DataFrame:
-    """A line per candidate and a TOTAL line with the files of downloaded messages.
+def run_report(decided: DataFrame, started: DataFrame) -> DataFrame:
+    """A line per candidate, and for every started run a TOTAL line with the files of downloaded messages.
+
+    ``started`` lists export_id and run_id; a run without candidates has a TOTAL of 0.
 
     Redelivered and skipped lines take their subject and file count from the stored manifest.
     """
@@ -199,7 +201,7 @@ def run_report(decided: DataFrame) -> DataFrame:
         ).alias("subject_line"),
         F.when(from_store, F.size("stored.files")).otherwise(F.size("matched")).alias("n_files"),
     )
-    runs = decided.select("export_id", "run_id").distinct()
+    runs = started.select("export_id", "run_id").distinct()
     sums = (
         lines.where(F.col("decision") == F.lit(lg.DOWNLOAD))
         .groupBy("export_id", "run_id")

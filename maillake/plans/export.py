@@ -10,12 +10,14 @@ stored by a failed attempt of it, and none stored by another run. The steps keep
 1. candidates are decided against the manifests found at their locations (the store first, then
    the given ledger snapshot); the decisions are checkpointed, so a later recomputation can never
    turn a fresh download into a redelivery;
-2. a corrupt candidate manifest or a missing body fails its export before any write;
+2. a corrupt candidate manifest, a missing body or a key over 1,024 bytes fails its export before any write;
 3. files are written, replacing what is there; the written set is checkpointed;
 4. a manifest is written only for a message all of whose files were written, so a crash never
    leaves a manifest without its files, and a message with files but no manifest is simply
    rewritten by the retry;
-5. processed labels are added after the manifests, and a per-message report is written.
+5. of several rows that would write one message to one place, each decides as if the rows before it
+   (by reference instant, then run id) had finished, so one pass equals running them in turn;
+6. processed labels are added after the manifests, and a per-message report is written.
 
 Folder destinations are stateless: no ledger is read, every match is rewritten and redelivered,
 and a processed label (when marking) is the only dedup.
@@ -26,17 +28,19 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maillake.functions import keys
+from maillake.functions.manifest_json import MANIFEST_SCHEMA
 from maillake.operators import attachments as att
 from maillake.operators import labels as lb
 from maillake.operators import ledger as lg
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
 from maillake.session import checkpoint_root
-from maillake.sources.store import Store, scan_manifests, write_objects
+from maillake.sources.store import Store, read_objects, write_objects
+from maillake.sources.tables import with_appended
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +49,7 @@ RUN_KEY = ["export_id", "run_id", "message_id"]
 
 
 class ExportFailed(RuntimeError):
-    """A run that must stop before writing: corrupt manifests or missing bodies."""
+    """A run that must stop before writing: corrupt manifests, missing bodies or over-long keys."""
 
 
 @dataclass
@@ -78,7 +82,7 @@ def current_manifests(cands: DataFrame, stored: DataFrame, store: Store) -> Data
     wanted = cands.where(~_stateless() & ~F.col("overwrite")).select(
         F.col("manifest_uri").alias("manifest_path")
     )
-    live = scan_manifests(wanted, store)
+    live = read_objects(wanted, store)
     snapshot = stored.select("manifest_path", "content").join(
         wanted.distinct(), "manifest_path", "left_semi"
     )
@@ -106,6 +110,52 @@ def decide_all(cands: DataFrame, manifests: DataFrame, labels: DataFrame | None)
     return decided.drop("content")
 
 
+def in_turn(decided: DataFrame) -> DataFrame:
+    """Decisions as if the rows of one manifest location ran one after the other.
+
+    A row that finds the location taken by an earlier one redelivers under the same run id and
+    skips under another; an overwriting row takes it anew. Adds ``replaced``: whether a later row
+    writes the location again, so that only the last one needs to write. Folder exports keep no
+    ledger and stay as they are.
+    """
+    turn = Window.partitionBy("manifest_uri").orderBy("reference_ms", "run_id", "export_id")
+    earlier = turn.rowsBetween(Window.unboundedPreceding, -1)
+    later = turn.rowsBetween(1, Window.unboundedFollowing)
+    fresh = ~_stateless() & (F.col("decision") == F.lit(lg.DOWNLOAD))
+    overwrites = F.coalesce(F.col("overwrite"), F.lit(False))
+    own_files = F.transform(
+        "named",
+        lambda a: F.struct(
+            a["filename"].alias("name"),
+            F.lit(None).cast("bigint").alias("size"),
+            keys.message_key(
+                F.col("destination"), F.col("dt"), F.col("message_id"), a["unique_name"]
+            ).alias("path"),
+        ),
+    )
+    manifest = F.struct(
+        F.col("source"),
+        F.col("message_id"),
+        F.col("iso").alias("internal_date"),
+        F.col("subject"),
+        F.col("sender").alias("from"),
+        F.col("run_id"),
+        own_files.alias("files"),
+    ).cast(MANIFEST_SCHEMA)
+    rows = decided.withColumn("_takes", fresh & (overwrites | (F.count_if(fresh).over(earlier) == 0)))
+    rows = rows.withColumn(
+        "_holder", F.last(F.when(F.col("_takes"), manifest), ignorenulls=True).over(earlier)
+    ).withColumn("replaced", F.coalesce(F.count_if(F.col("_takes")).over(later) > 0, F.lit(False)) & F.col("_takes"))
+    found = ~_stateless() & ~overwrites & F.col("_holder").isNotNull()
+    again = F.when(F.col("_holder.run_id") == F.col("run_id"), F.lit(lg.DELIVER_ONLY)).otherwise(F.lit(lg.SKIP))
+    return (
+        rows.withColumn("decision", F.when(found, again).otherwise(F.col("decision")))
+        .withColumn("stored", F.when(found, F.col("_holder")).otherwise(F.col("stored")))
+        .withColumn("stored_run_id", F.col("stored.run_id"))
+        .drop("_takes", "_holder")
+    )
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
@@ -136,17 +186,21 @@ def run_exports(
     manifests = current_manifests(cands, stored, store)
     decided = _checkpoint(decide_all(cands, manifests, labels))
 
-    files = dv.planned_files(decided.where(F.col("decision") == F.lit(lg.DOWNLOAD)))
-    bodies = att.attach_bodies(files, blobs)
+    fresh = decided.where(F.col("decision") == F.lit(lg.DOWNLOAD))
+    files = dv.planned_files(fresh)
+    bodies = att.attach_bodies(files, att.wanted_blobs(files, blobs))
     bad_bodies = bodies.where(F.col("status") != F.lit("ok")).select(
         "export_id", F.concat(F.lit("body_"), F.col("status")).alias("reason")
     )
     corrupt = decided.where(F.col("decision") == F.lit(lg.ERROR)).select(
         "export_id", F.lit("corrupt_manifest").alias("reason")
     )
+    long_keys = dv.layout(fresh.where(~_stateless())).where("too_long").select(
+        "export_id", F.lit("key_too_long").alias("reason")
+    )
     # One row per failing export at most: a list bounded by the number of exports.
     failed_rows = (
-        corrupt.unionByName(bad_bodies).groupBy("export_id").agg(F.min("reason").alias("reason")).collect()
+        corrupt.unionByName(bad_bodies).unionByName(long_keys).groupBy("export_id").agg(F.min("reason").alias("reason")).collect()
     )
     if failed_rows and fail_fast:
         raise ExportFailed(
@@ -159,9 +213,12 @@ def run_exports(
     )
     stopped = [r["export_id"] for r in failed_rows]
     ok_decided = decided.where(~F.col("export_id").isin(stopped)) if stopped else decided
-    ok_bodies = bodies.where(~F.col("export_id").isin(stopped)) if stopped else bodies
+    # Failing exports are out by now, so no row waits for one that never writes.
+    ok_decided = _checkpoint(in_turn(ok_decided))
+    writing = ok_decided.where((F.col("decision") == F.lit(lg.DOWNLOAD)) & ~F.col("replaced"))
+    new_files = dv.planned_files(writing)
 
-    objects = ok_bodies.select(
+    objects = att.attach_bodies(new_files, att.wanted_blobs(new_files, blobs)).select(
         "export_id",
         "run_id",
         "message_id",
@@ -177,7 +234,6 @@ def run_exports(
         empty = written.limit(0)
         return ExportResult(delivered, written, empty, empty, empty, failed)
 
-    downloads = ok_decided.where(F.col("decision") == F.lit(lg.DOWNLOAD))
     manifest_files = written_files.select(
         "export_id",
         "run_id",
@@ -188,7 +244,7 @@ def run_exports(
         F.when(keys.is_s3(F.col("path")), keys.s3_rest(F.col("path"))).otherwise(F.col("path")).alias("key"),
     )
     counts = manifest_files.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("n_written"))
-    complete = downloads.join(counts, RUN_KEY, "left").where(
+    complete = writing.join(counts, RUN_KEY, "left").where(
         F.coalesce(F.col("n_written"), F.lit(0)) == F.size("matched")
     )
     docs = dv.manifest_documents(manifest_files, complete)
@@ -202,11 +258,16 @@ def run_exports(
     committed = _checkpoint(write_objects(manifest_objects, store))
 
     marking = ok_decided.where(F.col("mark_processed"))
-    new_marks, new_labels = _marks_for(marking, labels, marks)
+    new_marks, new_labels = _marks_for(
+        marking,
+        with_appended(labels, f"{out_dir}/mail_labels"),
+        with_appended(marks, f"{out_dir}/label_marks"),
+    )
     new_labels.write.mode("append").parquet(f"{out_dir}/mail_labels")
     new_marks.write.mode("append").parquet(f"{out_dir}/label_marks")
 
-    report = dv.run_report(ok_decided)
+    started = runs.select("export_id", "run_id")
+    report = dv.run_report(ok_decided, started.join(failed, "export_id", "left_anti"))
     report.write.mode("append").parquet(f"{out_dir}/report")
     for row in report.where(F.col("decision") == "TOTAL").collect():
         log.info("export %s run %s: %s files downloaded", row["export_id"], row["run_id"], row["n_files"])

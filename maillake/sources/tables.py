@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -125,6 +126,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def with_appended(table: DataFrame, path: str) -> DataFrame:
+    """``table`` with the rows that earlier runs appended at ``path``, if any did."""
+    try:
+        appended = table.sparkSession.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return table
+    return table.unionByName(appended, allowMissingColumns=True)
+
+
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read a folder of Parquet files of one table as a stream, with the table's declared schema."""
     return (

@@ -199,3 +199,54 @@ def test_bad_spec_is_rejected_before_reading_mail(spark):
     bad = _spec(spark, date_from=dt.date(2026, 4, 10), date_to=dt.date(2026, 4, 1))
     with pytest.raises(ValueError, match="reversed_range"):
         sp.one_export(bad, "e1")
+
+
+def _pass(spark, scratch, runs, name="pass"):
+    labels = spark.createDataFrame([], MAIL_LABELS)
+    marks = spark.createDataFrame([], LABEL_MARKS)
+    return ex.run_exports(
+        _messages(spark), runs, _stored(spark), _blobs(spark), labels, marks, Store(scratch),
+        os.path.join(scratch, "_runs", name), fail_fast=False,
+    )
+
+
+def test_overlapping_runs_in_one_pass_equal_runs_in_turn(spark, scratch):
+    early = ex.with_run(_spec(spark), dv.Run("r1", REF_MS - DAY_MS))
+    late = ex.with_run(_spec(spark, export_id="e2"), dv.Run("r2", REF_MS))
+    same = ex.with_run(_spec(spark, export_id="e3"), dv.Run("r2", REF_MS))
+    again = ex.with_run(_spec(spark, export_id="e4", overwrite=True), dv.Run("r3", REF_MS + 1))
+    runs = [early, late, same, again]
+
+    def rows(result):
+        return {(r["export_id"], r["message_id"], r["decision"]) for r in result.delivered.collect()}
+
+    turns = [rows(_pass(spark, os.path.join(scratch, "turns"), run, str(i))) for i, run in enumerate(runs)]
+    together = runs[0].unionByName(runs[1]).unionByName(runs[2]).unionByName(runs[3])
+    result = _pass(spark, os.path.join(scratch, "together"), together)
+    assert rows(result) == set().union(*turns)
+    # The last run overwrites every message, so its manifests alone remain.
+    found = {r["uri"]: r["run_id"] for r in result.manifests.collect()}
+    assert len(found) == result.manifests.count() and set(found.values()) == {"r3"}
+
+
+def test_runs_without_overwrite_deliver_each_message_once(spark, scratch):
+    early = ex.with_run(_spec(spark), dv.Run("r1", REF_MS - DAY_MS))
+    late = ex.with_run(_spec(spark), dv.Run("r2", REF_MS))
+    result = _pass(spark, scratch, late.unionByName(early))
+    delivered = [r["message_id"] for r in result.delivered.collect()]
+    assert sorted(delivered) == ["m1", "m2", "m3"]
+    assert {r["uri"].split("/")[-2]: r["run_id"] for r in result.manifests.collect()}["m3"] == "r1"
+
+
+def test_too_long_keys_stop_a_run_before_any_write(spark, scratch):
+    with pytest.raises(ex.ExportFailed, match="key_too_long"):
+        _run(spark, scratch, "r1", destination="s3://bkt/" + "/".join(["p" * 200] * 5))
+    assert not os.path.exists(os.path.join(scratch, "s3"))
+
+
+def test_second_pass_adds_no_mark_and_a_run_without_mail_has_a_total(spark, scratch):
+    first = _run(spark, scratch, "r1")
+    assert first.marks.count() == 3
+    assert _run(spark, scratch, "r1").marks.count() == 0
+    empty = _run(spark, scratch, "r9", from_email="nobody")
+    assert [(r["decision"], r["n_files"]) for r in empty.report.collect()] == [("TOTAL", 0)]

@@ -50,7 +50,7 @@ def test_spec_in_code(spark):
 def test_scan_manifests_mixed_locations(spark, scratch):
     import os
 
-    from maillake.sources.store import Store, scan_manifests
+    from maillake.sources.store import Store, read_objects, scan_manifests
 
     store = Store(scratch)
     # Made-up manifest files placed under the redirect folder.
@@ -60,7 +60,7 @@ def test_scan_manifests_mixed_locations(spark, scratch):
         with open(path, "wb") as out:
             out.write(body)
     wanted = spark.createDataFrame(
-        [("s3://bkt/p/dt=2026-03-01/m1/_manifest.json",), ("/srv/drop/dt=2026-03-01/m2/_manifest.json",), ("s3://bkt/p/missing/_manifest.json",)],
+        [("s3://bkt/p/dt=2026-03-01/m1/_manifest.json",), ("/srv/drop/dt=2026-03-01/m2/_manifest.json",)],
         "manifest_path string",
     )
     got = {r["manifest_path"]: bytes(r["content"]) for r in scan_manifests(wanted, store).collect()}
@@ -68,3 +68,22 @@ def test_scan_manifests_mixed_locations(spark, scratch):
         "s3://bkt/p/dt=2026-03-01/m1/_manifest.json": b'{"a": 1}',
         "/srv/drop/dt=2026-03-01/m2/_manifest.json": b"",
     }
+    absent = spark.createDataFrame([("s3://bkt/p/missing/_manifest.json",)], "manifest_path string")
+    with pytest.raises(Exception, match="no manifest at s3://bkt/p/missing"):
+        scan_manifests(wanted.unionByName(absent), store).collect()
+    assert read_objects(wanted.unionByName(absent), store).count() == 2
+
+
+def test_object_names_reach_the_store_as_they_are(tmp_path, monkeypatch):
+    from pyarrow import fs
+
+    from maillake.sources import store
+
+    bucket = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    (tmp_path / "lake" / "ap").mkdir(parents=True)
+    monkeypatch.setattr(store, "_bucket_client", lambda name: bucket)
+    for name in ("Q1 report.xlsx", "счёт №1.pdf", "100% #1?.pdf"):
+        filesystem, path, is_object = store.Store().resolve(f"s3://lake/ap/{name}")
+        with filesystem.open_output_stream(path) as out:
+            out.write(b"x")
+        assert is_object and (tmp_path / "lake" / "ap" / name).read_bytes() == b"x"
