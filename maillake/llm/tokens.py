@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 
@@ -18,6 +20,7 @@ _OTHER_SPACE = re.compile(
 _CHUNKS = re.compile(
     f"[{_BLANKS}]*(?:[{_LETTERS}]+(?=[{_BLANKS}.,;:!?#*$%&]|$)|[^{_BLANKS}]+)|[{_BLANKS}]+")
 _SAFE_CUTS = re.compile(f"(?<=\\S)(?=[{_BLANKS}])")
+_WORD = re.compile(f"[{_BLANKS}]*([{_LETTERS}]+)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,6 +41,24 @@ def split_chunks(text: str) -> list[str]:
     return _CHUNKS.findall(text)
 
 
+class _Codes(dict):
+    """Numbers of chunks, given on first use; ``forms`` lists what the numbers stand for.
+
+    With ``plain_words``, a word has one number whatever its case and the blanks before it.
+    """
+
+    def __init__(self, plain_words: bool):
+        super().__init__()
+        self.forms: dict[str, int] = {}
+        self._plain_words = plain_words
+
+    def __missing__(self, chunk: str) -> int:
+        word = self._plain_words and _WORD.fullmatch(chunk)
+        form = word[1].lower() if word else chunk
+        self[chunk] = code = self.forms.setdefault(form, len(self.forms))
+        return code
+
+
 class ChunkEncoder:
     """Encodes texts through a cache from chunk to ids, emptied when it grows too large."""
 
@@ -47,29 +68,37 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._max_chunks, self._max_ids = max_chunks, max_ids
+        # Some tokenizers lower-case every text and drop its white space.
+        marked, plain = self._tokenizer.encode_batch([f"{_BLANKS}TÀŽ", "tàž"], add_special_tokens=False)
+        self._plain_words = marked.ids == plain.ids
         self._clear()
 
     def _clear(self) -> None:
-        self._codes: dict[str, int] = {}
+        self._codes = _Codes(self._plain_words)
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
+    def _encode_forms(self, new: Iterator[str]) -> None:
+        """Append the ids of new forms, a few thousand at a time: the tokenizer's results are large."""
+        ids, counts = [self._ids], [np.zeros(0, np.int64)]
+        while some := list(islice(new, 8192)):
+            found = [e.ids for e in self._tokenizer.encode_batch(some, add_special_tokens=False)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+        self._ids = np.concatenate(ids)
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(counts))])
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
         if len(self._codes) > self._max_chunks or len(self._ids) > self._max_ids:
             self._clear()
         parts = [split_chunks(text) for text in texts]
-        codes = self._codes
-        new = list(set().union(*parts).difference(codes))
-        if new:
-            codes.update(zip(new, range(len(codes), len(codes) + len(new))))
-            found = [e.ids for e in self._tokenizer.encode_batch(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-            self._ids = np.concatenate([self._ids, flat])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        chunk = np.fromiter((codes[c] for part in parts for c in part), np.int64, int(counts.sum()))
+        forms = self._codes.forms
+        known = len(forms)
+        chunk = np.fromiter(map(self._codes.__getitem__, chain.from_iterable(parts)), np.int64,
+                            int(counts.sum()))
+        self._encode_forms(islice(forms, known, None))
         starts, sizes = self._ends[chunk], self._ends[chunk + 1] - self._ends[chunk]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
