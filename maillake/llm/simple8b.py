@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 
 BLOCK = 1024
+#: Values packed at once, in whole blocks; more would only take more memory.
+PIECE = 512 * BLOCK
 #: Values per word and bits per value, for selectors 0 to 13.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -28,6 +30,18 @@ class Packed(NamedTuple):
 
 
 def pack(values: np.ndarray) -> Packed:
+    starts = range(0, max(len(values), 1), PIECE)
+    pieces = [_pack_piece(values[start:start + PIECE]) for start in starts]
+    words = np.cumsum([0, *(len(piece.words) for piece in pieces)])
+    return Packed(
+        len(values),
+        np.concatenate([piece.words for piece in pieces]),
+        np.append(np.concatenate([p.blocks[:-1] + n for p, n in zip(pieces, words)]), words[-1]),
+        np.concatenate([piece.escaped + start for piece, start in zip(pieces, starts)]),
+        np.concatenate([piece.escapes for piece in pieces]))
+
+
+def _pack_piece(values: np.ndarray) -> Packed:
     values = np.asarray(values, np.uint64)
     size = len(values)
     n_blocks = -(-size // BLOCK)
@@ -76,21 +90,29 @@ def pack(values: np.ndarray) -> Packed:
 
 
 def unpack(packed: Packed) -> np.ndarray:
-    selector = (packed.words >> np.uint64(60)).astype(np.int64)
-    counts = COUNTS[selector] if len(selector) else np.zeros(0, np.int64)
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    block = np.repeat(np.arange(len(packed.blocks) - 1), np.diff(packed.blocks))
-    start = ends[:-1] - ends[packed.blocks[block]] + block * BLOCK
-    out = np.zeros(BLOCK * (len(packed.blocks) - 1) + int(COUNTS[0]), np.uint64)
+    out = np.zeros(packed.size, np.uint64)
+    for start in range(0, packed.size, PIECE):
+        blocks = packed.blocks[start // BLOCK:(start + PIECE) // BLOCK + 1]
+        piece = out[start:start + PIECE]
+        piece[:] = _unpack_blocks(packed.words[blocks[0]:blocks[-1]], blocks - blocks[0])[:len(piece)]
+    out[packed.escaped] = packed.escapes
+    return out
+
+
+def _unpack_blocks(words: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Values of whole blocks, given the first word of each and the end."""
+    selector = (words >> np.uint64(60)).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(COUNTS[selector])])
+    block = np.repeat(np.arange(len(blocks) - 1), np.diff(blocks))
+    start = ends[:-1] - ends[blocks[block]] + block * BLOCK
+    out = np.zeros(BLOCK * (len(blocks) - 1) + int(COUNTS[0]), np.uint64)
     limit = (block + 1) * BLOCK
     for s in np.unique(selector):
         mine = np.flatnonzero(selector == s)
         mask = np.uint64((1 << int(BITS[s])) - 1)
         for k in range(int(COUNTS[s])):
             inside = mine[start[mine] + k < limit[mine]]
-            out[start[inside] + k] = (packed.words[inside] >> np.uint64(k * BITS[s])) & mask
-    out = out[:packed.size]
-    out[packed.escaped] = packed.escapes
+            out[start[inside] + k] = (words[inside] >> np.uint64(k * BITS[s])) & mask
     return out
 
 

@@ -94,7 +94,8 @@ def test_plans_use_few_sequences():
         assert sum(x.sequences for x in layouts) <= 1.12 * lengths.sum() / 64 + 1
 
 
-def test_simple8b_round_trips():
+def test_simple8b_round_trips(monkeypatch):
+    monkeypatch.setattr(simple8b, "PIECE", 2 * simple8b.BLOCK)
     rng = np.random.default_rng(2)
     for values in ([], [2**63, 5, 2**60 - 1], rng.integers(0, 50_000, 5000), [0] * 1025):
         content = simple8b.to_bytes([np.arange(3)], simple8b.pack(np.array(values, np.uint64)))
