@@ -62,7 +62,7 @@ class _Codes(dict):
 class ChunkEncoder:
     """Encodes texts through a cache from chunk to ids, emptied when it grows too large."""
 
-    def __init__(self, definition: str, max_chunks: int = 1 << 20, max_ids: int = 1 << 23):
+    def __init__(self, definition: str, max_chunks: int = 1 << 19, max_ids: int = 1 << 23):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
