@@ -246,9 +246,10 @@ def decide_delivery(
 def plan_delivery(
     spark: SparkSession, tables_dir: str, export_id: str = DAILY_EXPORT, run: dv.Run = STANDARD_RUN
 ) -> DataFrame:
-    """Dry run: every attachment one run must deliver and where, without writing."""
+    """Dry run: every attachment one run must deliver and where, oldest message first, without writing."""
     _ready(spark)
-    files = dv.planned_files(_decided(spark, tables_dir, export_id, run))
+    files = dv.planned_files(_decided(spark, tables_dir, export_id, run), keep=["internal_ms"])
+    files = files.orderBy("internal_ms", "message_id", "ordinal")
     return files.select("message_id", "ordinal", "decision", "name", "safe_name", "path")
 
 

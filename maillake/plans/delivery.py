@@ -8,6 +8,7 @@ location of its manifest, ``<destination>/dt=<local day>/<message_id>/_manifest.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -70,8 +71,8 @@ _PLANNED = (
 )
 
 
-def planned_files(decided: DataFrame) -> DataFrame:
-    """One row per file each non-SKIP candidate delivers.
+def planned_files(decided: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per file each non-SKIP candidate delivers, with the candidate's ``keep`` columns.
 
     New and erroneous candidates list their matched attachments with safe unique names and
     computed paths; DELIVER_ONLY candidates list the stored manifest's files in order. Both
@@ -79,8 +80,9 @@ def planned_files(decided: DataFrame) -> DataFrame:
     a single time.
     """
     live = decided.where(F.col("decision") != F.lit(lg.SKIP)).withColumn("_files", _planned_array())
-    rows = att.explode_items(live, "_files", ["export_id", "run_id", "message_id", "decision"])
+    rows = att.explode_items(live, "_files", ["export_id", "run_id", "message_id", "decision", *keep])
     return rows.select(
+        *keep,
         "export_id",
         "run_id",
         "message_id",
