@@ -24,11 +24,14 @@ def _digest(text: Column) -> Column:
 
 
 def _positions(digest: Column) -> list[Column]:
-    """Two positions of a digest, both in one block so that one lookup finds them."""
+    """Two positions of a digest, both in one block so that one lookup finds them.
+
+    Positions count from 1, as Spark's bitmap buckets do, so that each block is one bucket.
+    """
     mixed = F.xxhash64(digest)
     first = F.pmod(mixed, F.lit(FILTER_BITS))
     second = F.pmod(F.shiftrightunsigned(mixed, 40), F.lit(BLOCK_BITS))
-    return [first, first - first % BLOCK_BITS + second]
+    return [first + 1, first - first % BLOCK_BITS + second + 1]
 
 
 def _bit(block: Column, position: Column) -> Column:

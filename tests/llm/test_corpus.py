@@ -136,6 +136,12 @@ def test_exact_duplicates(docs, empty):
     assert exact_dedup.duplicate_report(empty).count() == exact_dedup.drop_duplicates(empty).count() == 0
 
 
+def test_copies_are_found_wherever_the_filter_puts_them(spark):
+    twice = spark.range(200_000).selectExpr("id AS doc_id", "concat('text ', id % 100000) AS text")
+    assert exact_dedup.duplicate_report(twice).filter("group_size != 2").count() == 0
+    assert exact_dedup.drop_duplicates(twice).count() == 100_000
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, empty, width, monkeypatch):
     sets = []
