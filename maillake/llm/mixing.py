@@ -1,9 +1,11 @@
-"""Interleaving sources at target weights by Pfair scheduling.
-
-Each source is cut into blocks of equal text size. With weight w, its i-th block may run from slot
-floor((i-1)/w) on and must run before slot ceil(i/w). Serving the released block with the earliest
-deadline keeps every source within one block of its share in every prefix of the mix. Weights are
-multiples of one over ``period``, so one period of slots, planned once, repeats for the whole table.
+"""Interleaving sources at target weights by hierarchical Pfair scheduling.
+
+Each source is cut into blocks of equal text size. Sources are merged in pairs, lightest first, into
+supertasks until one is left. Between the two members of a pair, with weights in proportion w to 1 - w,
+the i-th block of the first runs in its Pfair window, from floor((i-1)/w) on and before ceil(i/w), and
+the second takes the other slots. So a block's slot follows from its number by one division per pair,
+for any number of sources. As the lightest merge first, a pair never holds more than two thirds of the
+pair above it, which keeps every source within two blocks of its share in every prefix of the mix.
 """
 
 from __future__ import annotations
@@ -17,34 +19,34 @@ from pyspark.sql import functions as F
 from maillake.llm.shared import running_total
 
 BLOCK_CHARS = 1 << 18
+#: Weights are whole multiples of one part in so many.
+PARTS = 1 << 30
 
 
-def whole_shares(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots per period for each source: at least one, in proportion, ``period`` in all."""
-    period, total = max(period, len(weights)), sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_rest[:period - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
+def slot_steps(weights: Mapping[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """For each source the steps (w, t, c) that lead from a block's number to its slot.
 
-def slot_plan(shares: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, nth block in the period, slot), earliest deadline first among released blocks."""
-    period = sum(shares.values())
-    waiting = [((i * period) // n, -(-(i + 1) * period // n), s, i)
-               for s, n in shares.items() for i in range(n)]
+    Each step turns n into (n * t + c) // w: the place in a pair of weight t of the n-th block of
+    its member of weight w.
+    """
+    total = sum(weights.values())
+    names = sorted(weights)
+    waiting = [(max(1, round(weights[s] / total * PARTS)), node) for node, s in enumerate(names)]
     heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    plan = []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, deadline, source, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, i))
-        _, source, i = heapq.heappop(ready)
-        plan.append((source, i, slot))
-    return plan
+    above: dict[int, tuple[int, tuple[int, int, int]]] = {}
+    for pair in range(len(names), 2 * len(names) - 1):
+        (a, first), (b, second) = heapq.heappop(waiting), heapq.heappop(waiting)
+        both, half = a + b, (a + b) // 2
+        above[first] = pair, (a, both, both - 1 - half)
+        above[second] = pair, (b, both, half)
+        heapq.heappush(waiting, (both, pair))
+    steps: dict[str, list[tuple[int, int, int]]] = {}
+    for node, source in enumerate(names):
+        steps[source] = []
+        while node in above:
+            node, step = above[node]
+            steps[source].append(step)
+    return steps
 
 
 def _source(name: str) -> Column:
@@ -52,48 +54,50 @@ def _source(name: str) -> Column:
 
 
 def _placed(docs: DataFrame, carry: list[str], weights: Mapping[str, float] | None,
-            block_chars: int, period: int, flatten: float) -> DataFrame:
+            block_chars: int, flatten: float) -> DataFrame:
     """``row`` (a struct of the carried columns) with its ``slot`` and ``place``."""
     size = F.coalesce(F.length("text"), F.lit(0)) + 1
     sizes = {r["s"]: float(r["n"]) for r in
              docs.groupBy(_source("source").alias("s")).agg(F.sum(size).alias("n")).collect()}
     wanted = ({s: weights.get(s, min(weights.values())) for s in sizes} if weights
               else {s: n ** flatten for s, n in sizes.items()})
-    shares = whole_shares(wanted, period) if sizes else {}
     plan = docs.sparkSession.createDataFrame(
-        [(s, shares[s], i, slot) for s, i, slot in slot_plan(shares)],
-        "of string, share long, nth long, at long")
+        list(slot_steps(wanted).items()), "of string, steps array<struct<w:long,t:long,c:long>>")
     rows = docs.select(F.struct(*carry).alias("row"), _source("source").alias("of"),
                        "doc_id", size.cast("long").alias("size"))
     spread = [F.col("doc_id"), F.col("size")]
     placed = running_total(rows, F.col("of"), F.col("size"), spread,
                            [F.xxhash64(*spread), *spread], "before")
-    numbered = (placed.join(F.broadcast(plan.select("of", "share").distinct()), "of")
-                .withColumn("block", F.floor(F.col("before") / block_chars))
-                .withColumn("nth", F.col("block") % F.col("share")))
-    slot = F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("at")
-    return numbered.join(F.broadcast(plan.drop("share")), ["of", "nth"]).select(
-        "row", slot.cast("long").alias("slot"), F.col("before").alias("place"))
+    # Slots of half a block, as a source may be two slots off its share.
+    numbered = placed.join(F.broadcast(plan), "of").withColumn(
+        "nth", F.floor(F.col("before") / (block_chars / 2)))
+    # n * t could overflow where the slot does not, so whole multiples of w are taken out first.
+    slot = F.expr("aggregate(steps, nth, (n, s) -> n div s.w * s.t + (n % s.w * s.t + s.c) div s.w)")
+    return numbered.select("row", slot.alias("slot"), F.col("before").alias("place"))
 
 
 def mix_report(docs: DataFrame, weights: Mapping[str, float] | None = None,
-               block_chars: int = BLOCK_CHARS, period: int = 1000, flatten: float = 0.7) -> DataFrame:
+               block_chars: int = BLOCK_CHARS, flatten: float = 0.7) -> DataFrame:
     """Each row's ``doc_id`` and ``source`` with its ``slot`` and ``place`` in the mix.
 
-    The mix is the rows in order of slot, then place. ``weights`` maps source names to target
-    weights; a source that it doesn't name is served as if it had the smallest one. Without it, a
-    source weighs its text size to the power ``flatten``, which lifts small sources. Every row
-    appears once: when a source runs out, its slots stay empty and the others keep their
-    proportions. Null sources count as the source named "". Within a source, rows are in hash
-    order; a row belongs to the block in which its text begins. An empty table gives no rows.
+    The mix is the rows in order of slot, then place. Until a source runs out, every prefix of slots
+    holds its share to within ``block_chars``. ``weights`` maps source names to target weights; a
+    source that it doesn't name is served as if it had the smallest one. Without it, a source weighs
+    its text size to the power ``flatten``, which lifts small sources. Every row appears once: when a
+    source runs out, its slots stay empty and the others keep their proportions. Null sources count
+    as the source named "". Within a source, rows are in hash order; a row belongs to the slot in
+    which its text begins. An empty table gives no rows.
     """
-    return _placed(docs, ["doc_id", "source"], weights, block_chars, period, flatten).select(
+    return _placed(docs, ["doc_id", "source"], weights, block_chars, flatten).select(
         "row.*", "slot", "place")
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None,
-          block_chars: int = BLOCK_CHARS, period: int = 1000, flatten: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` with all their columns, sorted into the order of ``mix_report``."""
-    ordered = _placed(docs, docs.columns, weights, block_chars, period, flatten)
+          block_chars: int = BLOCK_CHARS, flatten: float = 0.7, slot: str | None = None) -> DataFrame:
+    """The rows of ``docs`` with all their columns, sorted into the order of ``mix_report``.
+
+    ``slot`` names a column to add, which holds the slot of each row.
+    """
+    ordered = _placed(docs, docs.columns, weights, block_chars, flatten)
     return (ordered.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
-            .select("row.*"))
+            .select("row.*", *([F.col("slot").alias(slot)] if slot else [])))

@@ -170,21 +170,24 @@ def test_near_duplicates_equal_brute_force(docs, empty, width, monkeypatch):
     assert near_dedup.near_duplicate_report(empty).count() == 0
 
 
-def test_sources_stay_within_one_block_of_their_weights():
-    weights = {"a": 0.61, "b": 0.2, "c": 0.1, "d": 0.05, "e": 0.04}
-    shares = mixing.whole_shares(weights, 100)
-    assert sum(shares.values()) == 100
-    served = Counter()
-    for slot, (source, nth, at) in enumerate(mixing.slot_plan(shares), 1):
-        assert (nth, at) == (served[source], slot - 1)
-        served[source] += 1
-        assert all(abs(served[s] - slot * shares[s] / 100) < 1 for s in weights)
+@pytest.mark.parametrize("weights", [
+    {"a": 0.61, "b": 0.2, "c": 0.1, "d": 0.05, "e": 0.04},
+    {"big": 0.3} | {f"s{i}": 0.7 / 1200 for i in range(1200)}])
+def test_sources_stay_within_one_block_of_their_weights(spark, weights):
+    slots = 3000
+    table = [(i, "x", s) for s, w in weights.items() for i in range(int(w * slots) + 3)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    order = mixing.mix_report(docs, weights, block_chars=4).filter(f"slot < {slots}").toPandas()
+    assert sorted(order["slot"]) == list(range(slots))  # a row fills half a block
+    for source, at in order.groupby("source")["slot"]:
+        served = np.cumsum(np.bincount(at, minlength=slots)) / 2
+        assert np.abs(served - np.arange(1, slots + 1) / 2 * weights[source]).max() < 1
 
 
 def test_mix_keeps_every_row(docs, empty):
-    mix = mixing.mixed(docs, {"a": 2, "b": 1}, block_chars=50, period=10)
+    mix = mixing.mixed(docs, {"a": 2, "b": 1}, block_chars=50)
     assert mix.columns == docs.columns and rows(mix) == rows(docs)
-    order = mixing.mix_report(docs, {"a": 2, "b": 1}, block_chars=50, period=10).collect()
+    order = mixing.mix_report(docs, {"a": 2, "b": 1}, block_chars=50).collect()
     sources = defaultdict(set)
     for r in order:
         sources[r["slot"]].add(r["source"] or "")
