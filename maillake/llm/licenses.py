@@ -1,14 +1,17 @@
 """Licence notices in documents, by Dice similarity of word bigrams with licence templates.
 
-Passages are single lines and, for notices of several lines, runs of lines. The number of bigrams
-bounds the similarity from above, so a passage is compared only with templates of about its size.
+Passages are windows of words anywhere in the text, whatever its line breaks. The number of bigrams
+bounds the similarity from above, so a template is compared only with windows of about its size.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,38 +52,66 @@ def bigrams(text: str) -> Counter:
     return Counter(zip(words, words[1:]))
 
 
+def _windows(at: list[int], pairs: list[tuple[str, str]], wanted: Counter, size: int,
+             least: float) -> Iterator[tuple[float, int, int]]:
+    """(similarity, first bigram, last bigram) of the best window from each place in ``at``.
+
+    ``at`` are the places of the text's bigrams that the template holds. The best window begins and
+    ends with such a bigram, and needs at least ``low`` of them within the largest size.
+    """
+    low, high = size * least / (2 - least), size * (2 - least) / least
+    fewest = max(1, ceil(low - 1e-9))
+    for k in range(len(at) - fewest + 1):
+        start = at[k]
+        if at[k + fewest - 1] - start >= high:
+            continue
+        left, common, best = dict(wanted), 0, (0.0, 0, 0)
+        for end in islice(at, k, None):
+            total = end - start + 1
+            if total > high:
+                break
+            if left[pairs[end]]:
+                left[pairs[end]] -= 1
+                common += 1
+                best = max(best, (2 * common / (total + size), start, end))
+        if best[0] >= least:
+            yield best
+
+
 def scan(text: str, templates: list[tuple[str, Counter, int]], least: float) -> list[tuple[str, int, float]]:
     """(licence, first line from 0, similarity) of the best passage for each licence found.
 
-    Passages start at any line that shares a bigram with a template, and take in further lines as
-    long as they are not too long for it.
+    Of passages that overlap, only the most similar counts.
     """
-    lines = [bigrams(line) for line in text.split("\n")]
-    sizes = [sum(line.values()) for line in lines]
-    best: dict[str, tuple[float, int]] = {}
-    for name, wanted, size in templates:
-        low, high = size * least / (2 - least), size * (2 - least) / least
-        for start, line in enumerate(lines):
-            if sizes[start] > high or not any(pair in wanted for pair in line):
-                continue
-            passage, total = Counter(), 0
-            for nxt in range(start, len(lines)):
-                total += sizes[nxt]
-                if total > high:
-                    break
-                passage += lines[nxt]
-                if total >= low:
-                    dice = 2 * sum((passage & wanted).values()) / (total + size)
-                    if dice >= least and dice > best.get(name, (0.0, 0))[0]:
-                        best[name] = (dice, start)
-    return [(name, line, dice) for name, (dice, line) in best.items()]
+    text = text.lower()
+    words = WORDS.findall(text)
+    pairs = list(zip(words, words[1:]))
+    known = set().union(*(wanted for _, wanted, _ in templates))
+    shared = [i for i, pair in enumerate(pairs) if pair in known]
+    found = sorted((-dice, start, name, end) for name, wanted, size in templates
+                   for dice, start, end in _windows([i for i in shared if pairs[i] in wanted],
+                                                    pairs, wanted, size, least))
+    taken: list[tuple[int, int]] = []
+    best: dict[str, tuple[int, float]] = {}
+    for dice, start, name, end in found:
+        after = bisect_left(taken, (start, end))
+        # Two passages overlap if they share a word; the last bigram ends one word further.
+        if ((after and taken[after - 1][1] + 1 >= start)
+                or (after < len(taken) and taken[after][0] <= end + 1)):
+            continue
+        taken.insert(after, (start, end))
+        best.setdefault(name, (start, -dice))
+    if not best:
+        return []
+    places = [word.start() for word in WORDS.finditer(text)]
+    return [(name, text.count("\n", 0, places[start]), dice) for name, (start, dice) in best.items()]
 
 
 def license_report(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES,
                    least: float = 0.8) -> DataFrame:
     """A row per document and licence whose notice it holds, with the line and the similarity.
 
-    Where notices of several licences resemble one line, the most similar is reported. Documents
+    Where notices of several licences resemble one passage, the most similar is reported. Documents
     without a notice, null and empty ones give no row; repeated rows are reported each.
     """
     known = [(name, bigrams(text), sum(bigrams(text).values()))
@@ -90,12 +121,9 @@ def license_report(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLAT
         for batch, texts in text_slices(batches):
             rows, found = [], []
             for row, text in enumerate(texts):
-                by_line: dict[int, tuple[str, int, float]] = {}
-                for hit in scan(text, known, least):
-                    if hit[2] > by_line.get(hit[1], ("", 0, 0.0))[2]:
-                        by_line[hit[1]] = hit
-                rows += [row] * len(by_line)
-                found += by_line.values()
+                hits = scan(text, known, least)
+                rows += [row] * len(hits)
+                found += hits
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())),
                  pa.array([f[0] for f in found], pa.string()),

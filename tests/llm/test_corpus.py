@@ -243,6 +243,17 @@ def test_license_notices(docs, spark, empty):
     assert licenses.license_report(docs).count() == licenses.license_report(empty).count() == 0
 
 
+def test_license_notices_inside_lines(spark):
+    story = "It was a long walk home and nobody said a word."
+    table = spark.createDataFrame([
+        (1, "Copyright 2020 Foo Bar. Released under the MIT License."),
+        (2, f"{story} Licensed under CC BY-NC 4.0. {story} Released under the MIT License. {story}"),
+        (3, f"{story}\n{story} Licensed under CC\nBY 4.0. {story}"), (4, f"{story} {story}")],
+        "doc_id long, text string")
+    assert rows(licenses.license_report(table)) == Counter(
+        [(1, "MIT", 0, 1.0), (2, "CC-BY-NC-4.0", 0, 1.0), (2, "MIT", 0, 1.0), (3, "CC-BY-4.0", 1, 1.0)])
+
+
 @pytest.mark.parametrize("report, label, good", [
     (quality.quality_report, "quality", 1), (toxicity.toxicity_report, "toxic", 0)])
 def test_classifiers_on_held_out_documents(spark, data_root, docs, empty, report, label, good):
