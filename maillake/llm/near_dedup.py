@@ -83,8 +83,13 @@ def band_keys(found: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, number of shingles, class of equal sets (null: no words) and band keys."""
+def signatures(docs: DataFrame, width: int, digest: str | None = None) -> DataFrame:
+    """``doc_id``, number of shingles, class of equal sets (null: no words) and band keys.
+
+    ``digest`` names a string column of ``docs`` to keep.
+    """
+    extra = [digest] if digest else []
+
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch, texts in text_slices(batches):
@@ -96,12 +101,12 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 keys.append(band_keys(found) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "class", "bands"])
+                 pa.array(keys, pa.list_(pa.int64())), *map(batch.column, extra)],
+                names=["doc_id", "n_shingles", "class", "bands", *extra])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return with_workers(rows).mapInArrow(
-        sign, "doc_id long, n_shingles long, class long, bands array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *extra)
+    return with_workers(rows).mapInArrow(sign, ", ".join(
+        ["doc_id long, n_shingles long, class long, bands array<long>", *[f"{c} string" for c in extra]]))
 
 
 def _class_of(found: np.ndarray) -> int:
@@ -171,6 +176,16 @@ def class_links(docs: DataFrame, signed: DataFrame, width: int, percent: int) ->
     return with_workers(compared).groupBy("root", "i", "j").applyInPandas(link, "a long, b long")
 
 
+def grouped_classes(docs: DataFrame, signed: DataFrame, width: int, percent: int) -> DataFrame:
+    """``class``, ``root`` and least ``id`` of the classes whose group has more than one row."""
+    links = materialize(class_links(docs, signed, width, percent), "links")
+    roots = components(links)
+    classes = signed.filter("class is not null").groupBy("class").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    grouped = classes.join(roots, F.col("class") == F.col("node"), "left").filter("n > 1 or root is not null")
+    return materialize(grouped.select("class", F.coalesce("root", "class").alias("root"), "id"), "groups")
+
+
 def near_duplicate_report(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row: size of its shingle set, the least ``doc_id`` that links lead to, and whether it is it.
 
@@ -179,12 +194,7 @@ def near_duplicate_report(docs: DataFrame, width: int = 5, percent: int = 80) ->
     without an id belongs to its group, but doesn't name it.
     """
     signed = materialize(signatures(docs, width), "signatures")
-    links = materialize(class_links(docs, signed, width, percent), "links")
-    roots = components(links)
-    classes = signed.filter("class is not null").groupBy("class").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("n"))
-    grouped = classes.join(roots, F.col("class") == F.col("node"), "left").filter("n > 1 or root is not null")
-    grouped = materialize(grouped.select("class", F.coalesce("root", "class").alias("root"), "id"), "groups")
+    grouped = grouped_classes(docs, signed, width, percent)
     least = grouped.groupBy("root").agg(F.min("id").alias("least"))
     named = grouped.join(least, "root").select("class", "least")
     component = F.coalesce("least", "doc_id")
@@ -194,12 +204,25 @@ def near_duplicate_report(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near-duplicates, that with the least id, with all its columns.
+    """One row of each group of near-duplicates, that with the least id, with all its columns.
 
-    Expects one row per id; rows without an id are kept unless their group has an id.
+    A row without an id stays only if no row of its group has one. Rows are told apart by id and text,
+    so other texts under the same id, or without one, are not affected.
     """
-    dropped = near_duplicate_report(docs, width, percent).filter("not kept").select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("dropped")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    same = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID)) == F.col("dropped")
-    return rows.join(dropped, same, "left_anti").select("row.*")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    signed = materialize(signatures(
+        docs.select("doc_id", "text", F.md5(text).alias("digest")), width, "digest"), "signatures")
+    grouped = grouped_classes(docs, signed, width, percent)
+    members = materialize(signed.join(grouped.select("class", "root"), "class")
+                          .groupBy("root", "doc_id", "digest").count(), "members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    best = members.groupBy("root").agg(F.min(order).alias("best"))
+    marked = members.join(best, "root").select(
+        F.col("doc_id").alias("of"), F.col("digest").alias("like"), "count", order.eqNullSafe(F.col("best")).alias("stays"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.md5(text).alias("digest"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("like"))
+    others = rows.join(marked.filter("not stays or count > 1"), same, "left_anti")
+    repeated = rows.join(marked.filter("stays and count > 1"), same, "left_semi")
+    once = repeated.groupBy("id", "digest").agg(F.first("row").alias("row"))
+    return others.select("row.*").unionByName(once.select("row.*"))

@@ -170,6 +170,19 @@ def test_near_duplicates_equal_brute_force(docs, empty, width, monkeypatch):
     assert near_dedup.near_duplicate_report(empty).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    def text(start: int, last: str = "end") -> str:
+        return " ".join([*WORDS[start:start + 60], last])
+
+    table = [(1, text(0)), (None, text(0, "copy")), (None, text(70)), (None, text(140)),
+             (None, text(140, "copy")), (4, text(210)), (5, text(210, "copy")), (5, text(280)),
+             (6, text(330)), (6, text(330)), (7, None), (7, "")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    found = Counter((r["doc_id"], (r["text"] or "").split(" ")[0]) for r in kept)
+    assert found == Counter([(1, "w0"), (None, "w70"), (None, "w140"), (4, "w210"), (5, "w280"), (6, "w330"),
+                             (7, ""), (7, "")])
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 0.61, "b": 0.2, "c": 0.1, "d": 0.05, "e": 0.04},
     {"big": 0.3} | {f"s{i}": 0.7 / 1200 for i in range(1200)}])
