@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage takes the documents that the one before it kept and, but for the last, returns rows with
-the same columns. Stages are stored one by one, so a run can be inspected and resumed between them.
+the same columns, to which the mix adds its order. Stages are stored one by one, so a run can be inspected and resumed between them.
 """
 
 from __future__ import annotations
@@ -33,13 +33,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The same documents, with sources interleaved at their target weights."""
-    return mixed(docs)
+    """The same documents, with sources interleaved at their target weights in order of ``mix_slot``."""
+    return mixed(docs, slot="mix_slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their training sequence and place in it."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Token pieces with their training sequence and place in it, sequences in the order of the mix."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), order="mix_slot")
 
 
 STAGES = [("toxicity", toxicity), ("exact dedup", exact_dedup), ("near dedup", near_dedup),

@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from maillake.llm.shared import materialize, running_total, text_slices, with_workers
+from maillake.llm.shared import materialize, range_bucket, running_total, text_slices, with_workers
 from maillake.llm.tokens import encoder
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, turn long"
+#: Parts of an ordered table that are laid out one after another.
+STRETCHES = 16
 
 
 class Layout(NamedTuple):
@@ -34,11 +36,13 @@ class Layout(NamedTuple):
     sequences: int
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
+                 order: str | None = None) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, each document closed by ``end_id``.
 
     Only the first piece of a document may be shorter than ``capacity`` when there are several.
     ``ids_crc32`` is the checksum of the piece's ids as little-endian unsigned 32-bit integers.
+    ``turn`` is the document's value of the column ``order`` (0 without one, or if it is null).
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(definition)
@@ -56,13 +60,17 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -
                     start.append(a)
                     length.append(b - a)
                     crc.append(zlib.crc32(whole[a:b]))
+            of = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                [batch.column("doc_id").take(of),
                  pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                 pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                 batch.column("turn").take(of)],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "turn"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    turn = F.coalesce(F.col(order).cast("long"), F.lit(0)) if order else F.lit(0)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"),
+                       turn.cast("long").alias("turn"))
     return with_workers(rows).mapInArrow(cut, PIECES)
 
 
@@ -222,27 +230,54 @@ def _places(layouts: list[Layout]) -> list[tuple[int, int, int, int, int, int]]:
     return places
 
 
+def _in_stretches(layouts: list[Layout]) -> list[Layout]:
+    """The same sequences, with those of every layout dealt evenly over ``STRETCHES`` parts.
+
+    Pieces that are ranked in order then share a sequence with pieces from about the same part.
+    """
+    return [Layout(runs, n) for k in range(STRETCHES) for i, (runs, sequences) in enumerate(layouts)
+            if (n := (sequences * (k + 1) + i % STRETCHES) // STRETCHES
+                - (sequences * k + i % STRETCHES) // STRETCHES)]
+
+
+def _in_order(packed: DataFrame) -> DataFrame:
+    """Number the sequences by the ``turn`` of their longest piece."""
+    packed = materialize(packed, "packed")
+    sequences = materialize(packed.groupBy(F.col("sequence_id").alias("old")).agg(
+        F.max(F.struct("length", "turn"))["turn"].alias("turn")), "sequences")
+    numbered = running_total(sequences, F.lit(0), F.lit(1), [], [F.col("turn"), F.col("old")], "new",
+                             bucket=range_bucket(sequences, "turn"))
+    return packed.join(numbered.select("old", "new"), F.col("sequence_id") == F.col("old")).withColumn(
+        "sequence_id", F.col("new")).drop("old", "new")
+
+
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048,
-                   end_id: int = 0) -> DataFrame:
+                   end_id: int = 0, order: str | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its place there.
 
     ``definition`` is the text of a tokenizer's definition file. A null text counts as empty and
     still takes its end id. Rows that repeat, also with the same or no ``doc_id``, are packed
     each; other columns are ignored. An empty table gives no rows. The driver handles one count
     per length and the layouts made from them, whose number depends on ``capacity`` alone.
+
+    ``order`` names a whole-number column by which documents should follow each other. Pieces of
+    equal length do so exactly, and sequences are numbered by the order of their longest piece.
     """
-    pieces = materialize(token_pieces(docs, definition, capacity, end_id), "token-pieces")
+    pieces = materialize(token_pieces(docs, definition, capacity, end_id, order), "token-pieces")
     counts = {r["length"]: r["n"] for r in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    layouts = plan_sequences(counts, capacity)
     places = pieces.sparkSession.createDataFrame(
-        _places(plan_sequences(counts, capacity)),
+        _places(_in_stretches(layouts) if order else layouts),
         "size long, rank_from long, rank_to long, first long, times long, at long")
     spread = [F.col("doc_id"), F.col("piece"), F.col("ids_crc32")]
-    ranked = running_total(pieces, F.col("length"), F.lit(1), spread, spread, "rank")
+    ranked = running_total(pieces, F.col("length"), F.lit(1), spread, [F.col("turn"), *spread], "rank",
+                           bucket=range_bucket(pieces, "turn") if order else None)
     inside = ((F.col("length") == F.col("size")) & (F.col("rank") >= F.col("rank_from"))
               & (F.col("rank") < F.col("rank_to")))
     nth = F.col("rank") - F.col("rank_from")
-    return ranked.join(F.broadcast(places), inside).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+    packed = ranked.join(F.broadcast(places), inside).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "turn",
         (F.col("first") + F.floor(nth / F.col("times"))).cast("long").alias("sequence_id"),
         (F.col("at") + nth % F.col("times") * F.col("length")).alias("offset"))
+    return (_in_order(packed) if order else packed).drop("turn")

@@ -32,15 +32,19 @@ def with_workers(df: DataFrame) -> DataFrame:
 
 
 def running_total(df: DataFrame, key: Column, value: Column, spread: list[Column],
-                  order: list[Column], name: str, buckets: int = 64) -> DataFrame:
+                  order: list[Column], name: str, buckets: int = 64,
+                  bucket: Column | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows that come before this one in its key.
 
     Rows of a key are ordered by a hash bucket of ``spread``, then by ``order``. Each bucket is
     summed in a task of its own and shifted by the totals of the buckets before it, so a key
-    that holds most of the table is still spread over ``buckets`` tasks.
+    that holds most of the table is still spread over ``buckets`` tasks. ``bucket`` takes the place
+    of the hash bucket; with one from ``range_bucket``, rows are in ``order`` throughout.
     """
+    if bucket is None:
+        bucket = F.pmod(F.xxhash64(*spread), F.lit(buckets))
     rows = df.select(F.struct(*df.columns).alias("row"), key.alias("k"), value.alias("v"),
-                     F.pmod(F.xxhash64(*spread), F.lit(buckets)).alias("b"),
+                     bucket.alias("b"),
                      *[c.alias(f"o{i}") for i, c in enumerate(order)])
     before = Window.partitionBy("k", "b").orderBy(*[f"o{i}" for i in range(len(order))])
     before = before.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,6 +60,12 @@ def running_total(df: DataFrame, key: Column, value: Column, spread: list[Column
         "row.*", (F.col("inner") + F.col("shift")).cast("long").alias(name))
 
 
+def range_bucket(df: DataFrame, column: str, buckets: int = 64) -> Column:
+    """The number, in order of ``column``, of one of about ``buckets`` ranges with equally many rows."""
+    cuts = df.agg(F.percentile_approx(column, [i / buckets for i in range(1, buckets)])).first()[0]
+    return F.size(F.filter(F.lit(sorted(set(cuts or [0]))), lambda cut: cut < F.col(column)))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of record batches with their texts (null: empty), of bounded total length."""

@@ -80,6 +80,17 @@ def test_packing_holds_every_token_once_without_gaps(docs, empty):
     assert packing.pack_documents(empty, definition).count() == 0
 
 
+def test_sequences_follow_a_given_order(spark):
+    table = [(i, "a " * (40 if i % 3 else 20), i * 37 % 1200) for i in range(1200)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, turn long")
+    packed = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=64, order="turn")
+    found = packed.join(docs.select("doc_id", "turn"), "doc_id").orderBy("sequence_id", "offset").toPandas()
+    assert len(found) == 1200 and set(found["sequence_id"]) == set(range(found["sequence_id"].max() + 1))
+    longest = found[found["length"] == found["length"].max()]
+    assert longest["turn"].is_monotonic_increasing
+    assert (found["turn"] / 1200 - found["sequence_id"] / found["sequence_id"].max()).abs().max() < 0.2
+
+
 def test_plans_use_few_sequences():
     rng = np.random.default_rng(1)
     for lengths in (rng.integers(1, 65, 3000), np.full(300, 21), rng.integers(18, 40, 2000)):
