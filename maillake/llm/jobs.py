@@ -1,11 +1,12 @@
-"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels`` and ``pages``."""
+"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels``, ``pages``
+and ``benchmark``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maillake.llm import (exact_dedup, licenses, mixing, near_dedup, packing, quality, quality_rules,
-                          toxicity, url_filter)
+from maillake.llm import (decontamination, exact_dedup, fill_middle, licenses, mixing, near_dedup, packing,
+                          quality, quality_rules, ranked_search, toxicity, url_filter)
 from maillake.llm.token_files import token_file_index
 from maillake.llm.tokens import tokenizer_file
 from maillake.llm.url_filter import UrlRule
@@ -75,3 +76,20 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by at least 80 % common two-word shingles."""
     return near_dedup.near_duplicate_report(_table(spark, tables_dir, "documents"), width=2)
+
+
+def fill_in_the_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training, with checksums."""
+    return fill_middle.fill_middle_report(_table(spark, tables_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(_table(spark, tables_dir, "documents"),
+                                          _table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is taken from benchmark items."""
+    return decontamination.contamination_report(_table(spark, tables_dir, "documents"),
+                                                _table(spark, tables_dir, "benchmark"))

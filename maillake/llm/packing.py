@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillake.llm.shared import materialize, range_bucket, running_total, text_slices, with_workers
-from maillake.llm.tokens import encoder
+from maillake.llm.tokens import ChunkEncoder, encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, turn long"
 #: Parts of an ordered table that are laid out one after another.
@@ -37,7 +37,7 @@ class Layout(NamedTuple):
 
 
 def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
-                 order: str | None = None) -> DataFrame:
+                 order: str | None = None, keep_cache: bool = True) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, each document closed by ``end_id``.
 
     Only the first piece of a document may be shorter than ``capacity`` when there are several.
@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int,
     ``turn`` is the document's value of the column ``order`` (0 without one, or if it is null).
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(definition)
+        tokens = encoder(definition) if keep_cache else ChunkEncoder(definition)
         for batch, texts in text_slices(batches):
             ids, sizes = tokens.encode(texts)
             rows, piece, start, length, crc = [], [], [], [], []
@@ -252,7 +252,7 @@ def _in_order(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048,
-                   end_id: int = 0, order: str | None = None) -> DataFrame:
+                   end_id: int = 0, order: str | None = None, keep_cache: bool = True) -> DataFrame:
     """Every piece of every document with its sequence and its place there.
 
     ``definition`` is the text of a tokenizer's definition file. A null text counts as empty and
@@ -262,8 +262,11 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048,
 
     ``order`` names a whole-number column by which documents should follow each other. Pieces of
     equal length do so exactly, and sequences are numbered by the order of their longest piece.
+    Workers keep the ids of common words for their next task unless ``keep_cache`` is false, which
+    leaves more memory to later steps of the same application.
     """
-    pieces = materialize(token_pieces(docs, definition, capacity, end_id, order), "token-pieces")
+    pieces = materialize(
+        token_pieces(docs, definition, capacity, end_id, order, keep_cache), "token-pieces")
     counts = {r["length"]: r["n"] for r in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     layouts = plan_sequences(counts, capacity)

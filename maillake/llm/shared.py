@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -82,3 +82,23 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             size += len(text)
         if rows:
             yield batch.slice(start, len(rows)), rows
+
+
+def in_batches(make_rows: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]],
+               columns: list[tuple[str, pa.DataType]]) -> Callable:
+    """A function for ``mapInArrow`` from one that yields rows, which are sent on in small batches."""
+    schema = pa.schema(columns)
+
+    def batched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        size = 0
+        for row in make_rows(batches):
+            rows.append(row)
+            size += sum(len(value) for value in row if hasattr(value, "__len__"))
+            if size > BATCH_CHARS or len(rows) == 8192:
+                yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+                rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+
+    return batched

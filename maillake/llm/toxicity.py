@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maillake.llm.labelled import held_out, training_rows
-from maillake.llm.shared import text_slices, with_workers
+from maillake.llm.shared import in_batches, materialize, text_slices, with_workers
 
 FEATURES = 1 << 18
 WORDS = re.compile(r"\w+")
@@ -42,54 +42,51 @@ class _WordFeatures(dict):
 class _Texts:
     """Feature values of texts: occurrences over the square root of the number of words."""
 
-    def __init__(self, texts: list[str]):
-        features, self.at, self.values = _WordFeatures(), [], []
-        for text in texts:
-            words = WORDS.findall(text.lower())
-            found, counts = np.unique(
-                np.array([f for w in words for f in features[w]], np.int64), return_counts=True)
-            self.at.append(found)
-            self.values.append(counts / np.sqrt(max(len(words), 1)))
+    def __init__(self, at: list[np.ndarray], values: list[np.ndarray]):
+        self.at, self.values = at, values
+
+    def __len__(self) -> int:
+        return len(self.at)
 
     def rows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = [self.at[i] for i in chosen]
         return (np.repeat(np.arange(len(at)), [len(a) for a in at]), np.concatenate(at),
                 np.concatenate([self.values[i] for i in chosen]))
 
-    def frequency(self) -> np.ndarray:
-        return np.bincount(np.concatenate(self.at), minlength=FEATURES)
-
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(toxic: list[str], unlabelled: list[str], prior: float, epochs: int = 10, step: float = 0.05,
-          telling: float = 1.5, most_lift: float = 0.8) -> ToxicityModel:
-    """Fit the model with the non-negative risk estimator and the logistic loss.
+def feature_scale(n_toxic: int, n_unlabelled: int, in_toxic: np.ndarray, in_mixed: np.ndarray,
+                  prior: float, telling: float = 1.5) -> np.ndarray:
+    """Log ratio of each feature's frequency in toxic texts and in the clean part of the unlabelled ones.
 
-    Features are scaled by the log ratio of their frequency in toxic texts and in the clean part
-    of the unlabelled ones; those below ``telling`` or in fewer than three texts are left out.
-    Toxic texts among the unlabelled ones pull scores down, so these are lifted at the end, by at most
-    ``most_lift``, until the share of unlabelled texts that score 0.5 or more is the prior. With no
-    toxic or no unlabelled text, every text scores the prior.
+    ``in_toxic`` and ``in_mixed`` count the texts that have the feature. It is 0, so that the feature
+    is left out, below ``telling`` and for features in fewer than three texts.
     """
-    flat = ToxicityModel(np.zeros(FEATURES), float(np.log(max(prior, 1e-6) / (1 - min(prior, .99)))))
-    if not toxic or not unlabelled:
-        return flat
-    positive, mixed = _Texts(toxic), _Texts(unlabelled)
-    in_toxic, in_mixed = positive.frequency(), mixed.frequency()
-    share, overall = (in_toxic + .5) / (len(toxic) + 1), (in_mixed + .5) / (len(unlabelled) + 1)
-    clean = np.maximum((overall - prior * share) / (1 - prior), .5 / len(unlabelled))
+    share, overall = (in_toxic + .5) / (n_toxic + 1), (in_mixed + .5) / (n_unlabelled + 1)
+    clean = np.maximum((overall - prior * share) / (1 - prior), .5 / n_unlabelled)
     scale = np.log(share / clean)
     scale[(in_toxic + in_mixed < 3) | (np.abs(scale) < telling)] = 0
+    return scale
+
+
+def train(positive: _Texts, mixed: _Texts, scale: np.ndarray, prior: float, epochs: int = 10,
+          step: float = 0.05, most_lift: float = 0.8) -> ToxicityModel:
+    """Fit the model with the non-negative risk estimator and the logistic loss.
+
+    ``positive`` are confirmed toxic texts and ``mixed`` unlabelled ones, neither of them empty. Toxic
+    texts among the unlabelled ones pull scores down, so these are lifted at the end, by at most
+    ``most_lift``, until the share of unlabelled texts that score 0.5 or more is the prior.
+    """
     weights, bias = np.zeros(FEATURES), 0.0
     squares, bias_squares = np.full(FEATURES, 1e-8), 1e-8
     rng = np.random.default_rng(0)
     for _ in range(epochs):
-        order = rng.permutation(len(unlabelled))
+        order = rng.permutation(len(mixed))
         for start in range(0, len(order), 256):
-            some, few = order[start:start + 256], rng.integers(0, len(toxic), min(len(toxic), 64))
+            some, few = order[start:start + 256], rng.integers(0, len(positive), min(len(positive), 64))
             rows, at, values = mixed.rows(some)
             rows_p, at_p, values_p = positive.rows(few)
             values, values_p = values * scale[at], values_p * scale[at_p]
@@ -108,8 +105,8 @@ def train(toxic: list[str], unlabelled: list[str], prior: float, epochs: int = 1
             weights -= step * gradient / np.sqrt(squares)
             bias -= step * bias_gradient / np.sqrt(bias_squares)
     weights *= scale
-    rows, at, values = mixed.rows(np.arange(len(unlabelled)))
-    cut = np.quantile(np.bincount(rows, weights[at] * values, len(unlabelled)) + bias, 1 - prior)
+    rows, at, values = mixed.rows(np.arange(len(mixed)))
+    cut = np.quantile(np.bincount(rows, weights[at] * values, len(mixed)) + bias, 1 - prior)
     return ToxicityModel(weights, float(bias + np.clip(-cut, 0, most_lift)))
 
 
@@ -136,20 +133,70 @@ def score_texts(model: ToxicityModel, texts: list[str], known: _WordWeights) ->
     return _sigmoid(np.array(scores) + model.bias)
 
 
+def _training_features(texts: DataFrame) -> DataFrame:
+    """Features of training texts (``toxic``, ``text``), counted on the executors and stored."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        features = _WordFeatures()
+        for batch, texts in text_slices(batches):
+            for text, toxic, turn in zip(texts, *[batch.column(c).to_pylist() for c in ("toxic", "turn")]):
+                words = WORDS.findall(text.lower())
+                at, counts = np.unique(
+                    np.array([f for w in words for f in features[w]], np.int32), return_counts=True)
+                yield toxic, turn, at, (counts / np.sqrt(max(len(words), 1))).astype(np.float32)
+            features.clear()
+
+    rows = texts.select("toxic", "text", F.xxhash64("text").alias("turn"))
+    return materialize(with_workers(rows).mapInArrow(in_batches(count, [
+        ("toxic", pa.bool_()), ("turn", pa.int64()), ("at", pa.list_(pa.int32())),
+        ("values", pa.list_(pa.float32()))]),
+        "toxic boolean, turn long, at array<int>, values array<float>"), "toxicity-features")
+
+
+def _telling_texts(features: DataFrame, scale: np.ndarray) -> _Texts:
+    """Training texts with their telling features only, in an order that is the same every time."""
+    telling = features.sparkSession.sparkContext.broadcast(scale != 0)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for turn, at, values in zip(*[batch.column(c).to_pylist() for c in ("turn", "at", "values")]):
+                at = np.array(at, np.int32)
+                kept = telling.value[at]
+                yield turn, at[kept], np.array(values, np.float32)[kept]
+
+    found = features.select("turn", "at", "values").mapInArrow(in_batches(choose, [
+        ("turn", pa.int64()), ("at", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))]),
+        "turn long, at array<int>, values array<float>").toArrow().sort_by("turn").combine_chunks()
+    return _Texts(*[[row.values.to_numpy(zero_copy_only=False) for row in found.column(c)]
+                    for c in ("at", "values")])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000,
                  max_unlabelled: int = 8000) -> ToxicityModel:
     """Train from at most ``max_toxic`` confirmed and ``max_unlabelled`` unlabelled texts.
 
     The class prior is the share of toxic documents among the labelled ones outside the
-    held-out fold.
+    held-out fold, at most 0.99. The driver gets the telling features of these texts, not the texts.
+    With no toxic or no unlabelled text, every text scores the prior.
     """
     seen = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    prior = seen.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    prior = min(seen.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0, .99)
     toxic = training_rows(docs, labels.filter("toxic = 1 or toxic is null"), "toxic", max_toxic)
     others = docs.select("doc_id", F.lit(0).alias("unlabelled")).filter("doc_id is not null")
     mixed = training_rows(docs, others, "unlabelled", max_unlabelled)
-    return train([r["text"] for r in toxic.toLocalIterator()],
-                 [r["text"] for r in mixed.toLocalIterator()], prior)
+    features = _training_features(toxic.select(F.lit(True).alias("toxic"), "text").unionByName(
+        mixed.select(F.lit(False).alias("toxic"), "text")))
+    sizes = {r["toxic"]: r["count"] for r in features.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(FEATURES), float(np.log(max(prior, 1e-6) / (1 - prior))))
+    texts_with = {toxic: np.zeros(FEATURES) for toxic in sizes}
+    counts = features.select("toxic", F.explode("at").alias("at")).groupBy("toxic", "at").count().toArrow()
+    of_toxic, at, count = [counts.column(c).to_numpy() for c in ("toxic", "at", "count")]
+    for toxic, found in texts_with.items():
+        found[at[of_toxic == toxic]] = count[of_toxic == toxic]
+    scale = feature_scale(sizes[True], sizes[False], texts_with[True], texts_with[False], prior)
+    return train(_telling_texts(features.filter("toxic"), scale),
+                 _telling_texts(features.filter("not toxic"), scale), scale, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
