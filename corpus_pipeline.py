@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces with their training sequence and place in it, sequences in the order of the mix."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), order="mix_slot")
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), order="mix_slot", keep_cache=False)
 
 
 STAGES = [("toxicity", toxicity), ("exact dedup", exact_dedup), ("near dedup", near_dedup),
