@@ -120,6 +120,11 @@ def manifest_dest_root(manifest_path: Column) -> Column:
     return F.when(manifest_path.rlike(_LAYOUT), normalized_destination(root))
 
 
+def manifest_folder_root(manifest_path: Column) -> Column:
+    """Destination part of a manifest location, before ``/dt=``, as it is written there."""
+    return F.when(manifest_path.rlike(_LAYOUT), F.regexp_extract(manifest_path, _LAYOUT, 1))
+
+
 def manifest_day(manifest_path: Column) -> Column:
     """The date in a manifest location's ``dt=`` folder."""
     return F.when(

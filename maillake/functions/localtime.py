@@ -92,9 +92,12 @@ def range_end_ms(date_to: Column, tz: Column) -> Column:
     return local_midnight_ms(F.date_add(date_to, 1), tz)
 
 
+#: Extended (2026-04-20T09:00:00+03:00) or basic (20260420T090000+0300) form; minutes, seconds,
+#: fraction and the offset's minutes and seconds may be missing. Groups: date, hour, minute, second,
+#: fraction, offset hour with sign, offset minute, offset second.
 _ISO_WITH_OFFSET = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,6})?)?"
-    r"([+-][0-9]{2}:?[0-9]{2}(:?[0-9]{2}([.][0-9]{1,6})?)?|Z)\z"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{8})[T ]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?"
+    r"(?:([+-][0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.][0-9]+)?)?)?|Z)\z"
 )
 
 
@@ -102,7 +105,19 @@ def parse_iso_instant(text: Column) -> Column:
     """Instant of ISO 8601 text that carries an offset; null when it lacks one or does not parse.
 
     An upper-case ``Z`` means UTC; a lower-case ``z`` or a missing offset is rejected before
-    parsing, because Spark would otherwise read the wall time in the session zone.
+    parsing, because Spark would otherwise read the wall time in the session zone. Fractions are
+    cut to microseconds.
     """
-    normalized = F.regexp_replace(F.regexp_replace(text, r"Z\z", "+00:00"), ",", ".")
-    return F.when(text.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(normalized))
+    day = F.replace(F.regexp_extract(text, _ISO_WITH_OFFSET, 1), F.lit("-"), F.lit(""))
+
+    def part(group: int, missing: str) -> Column:
+        found = F.regexp_extract(text, _ISO_WITH_OFFSET, group)
+        return F.when(found == "", F.lit(missing)).otherwise(found)
+
+    written = F.concat(
+        F.substring(day, 1, 4), F.lit("-"), F.substring(day, 5, 2), F.lit("-"), F.substring(day, 7, 2),
+        F.lit("T"), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"),
+        F.lit("."), F.substring(part(5, "0"), 1, 6), part(6, "+00"), F.lit(":"), part(7, "00"),
+        F.lit(":"), part(8, "00"),
+    )
+    return F.when(text.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(written))

@@ -28,8 +28,10 @@ from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
 from maillake.plans import export as ex
 from maillake.plans import history as hs
+from maillake.plans import outcomes as oc
 from maillake.plans import readiness as rd
-from maillake.session import new_folder, scratch_dir, ship_package
+from maillake.plans import repair as rpr
+from maillake.session import checkpoint_root, new_folder, scratch_dir, ship_package
 from maillake.sources.archive import ingest_message_archive as ingest_archive
 from maillake.sources.archive import (
     classify_captures,
@@ -38,6 +40,7 @@ from maillake.sources.archive import (
     load_messages_between,
     write_messages_table,
 )
+from maillake.sources import listing as ls
 from maillake.sources.store import Store, scan_manifests
 from maillake.sources.tables import read_stream, read_table, with_appended
 from maillake.streaming import exports as st_exports
@@ -205,10 +208,17 @@ def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.validate_manifests(_stored(spark, tables_dir))
 
 
-def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed ledger of every valid stored manifest."""
+def build_ledger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed ledger of every valid stored manifest, written to ``out_dir`` (a fresh folder by default)
+    beside a table of the corrupt ones with their reason; returns the ledger."""
     _ready(spark)
-    return lg.ledger_of(_stored(spark, tables_dir)).select(*lg.LEDGER_COLUMNS)
+    out = out_dir or scratch_dir(spark, "ledger")
+    ledger, corrupt = lg.build_ledger(_stored(spark, tables_dir))
+    root = keys.manifest_folder_root(F.col("manifest_path"))
+    table = new_folder(out, "ledger")
+    ledger.withColumn("dest_root", root).select(*lg.LEDGER_COLUMNS).write.mode("errorifexists").parquet(table)
+    corrupt.write.mode("errorifexists").parquet(new_folder(out, "corrupt"))
+    return spark.read.parquet(table)
 
 
 def expand_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,7 +460,7 @@ def mark_processed(
 ) -> DataFrame:
     """Marks one run adds: every matched message (skipped ones included) without the label.
     New marks and any new label are appended to tables in ``out_dir``; what earlier runs appended
-    there counts, so a second run adds nothing."""
+    there counts, so a second run adds and returns nothing."""
     _ready(spark)
     export = _export(spark, tables_dir, export_id)
     label_name = export.select(sp.processed_label_name(F.col("label_suffix")).alias("n")).first()["n"]
@@ -465,11 +475,13 @@ def mark_processed(
         label_name,
         run.run_id,
     )
+    checkpoint_root(spark)
+    marks = marks.select("message_id", "mailbox", "label_id", "run_id").checkpoint()
     created.write.mode("append").parquet(f"{out}/mail_labels")
     marks.withColumn("marked_at", F.lit(REFERENCE).cast("timestamp")).write.mode("append").parquet(
         f"{out}/label_marks"
     )
-    return spark.read.parquet(f"{out}/label_marks").select("message_id", "mailbox", "label_id", "run_id")
+    return marks
 
 
 # --- readiness and ledger lookups ----------------------------------------------------------
@@ -575,16 +587,25 @@ def latest_manifest_per_message(spark: SparkSession, tables_dir: str) -> DataFra
     return rs.latest_manifest_per_message(_ledger(spark, tables_dir))
 
 
-def resolve_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every attachment path of the ledger, oldest message first, with a global seq."""
+def _report_undated(ledger: DataFrame, out_dir: str | None) -> DataFrame:
+    """The ledger, after writing its manifests that can't be ordered in time to a report table."""
+    out = out_dir or scratch_dir(ledger.sparkSession, "resolve")
+    rs.undated_manifests(ledger).write.mode("errorifexists").parquet(new_folder(out, "undated"))
+    return ledger
+
+
+def resolve_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every attachment path of the ledger, oldest message first, with a global seq. Manifests
+    without a usable date are listed in a table ``undated`` in ``out_dir`` instead."""
     _ready(spark)
-    return rs.resolve_all(_ledger(spark, tables_dir))
+    return rs.resolve_all(_report_undated(_ledger(spark, tables_dir), out_dir))
 
 
-def resolve_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attachment paths of the newest message of the whole ledger."""
+def resolve_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attachment paths of the newest message of the whole ledger. Manifests without a usable date
+    are listed in a table ``undated`` in ``out_dir``."""
     _ready(spark)
-    return rs.resolve_latest(_ledger(spark, tables_dir))
+    return rs.resolve_latest(_report_undated(_ledger(spark, tables_dir), out_dir))
 
 
 def resolve_attachments_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -717,10 +738,11 @@ def export_all_due_runs(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Every valid export for one reference instant in one scan; exports that fail (corrupt
-    manifest, missing body) are left out without stopping the others. They and misconfigured
-    exports are listed with their reason in the table ``rejected`` beside the run report."""
+    manifest, missing body) are left out without stopping the others. They, misconfigured exports
+    and all that share a destination are listed with their reason in the table ``rejected`` beside
+    the run report."""
     _ready(spark)
-    runs = ex.with_run(_valid(spark, tables_dir), run)
+    runs = ex.with_run(sp.valid_exports(_specs(spark, tables_dir), exclusive=True), run)
     out = out_dir or scratch_dir(spark, "run")
     result = ex.run_exports(
         _windowed(spark, tables_dir, runs, "reference_ms"),
@@ -733,11 +755,52 @@ def export_all_due_runs(
         out,
         fail_fast=False,
     )
-    rejected = sp.validate_export_specs(_specs(spark, tables_dir)).unionByName(result.failed)
+    rejected = sp.validate_export_specs(_specs(spark, tables_dir), exclusive=True).unionByName(result.failed)
     rejected.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(f"{out}/rejected")
     return result.delivered.select("export_id", "message_id", "decision", "manifest_uri")
 
 
+def _judged_run(spark: SparkSession, tables_dir: str, run: dv.Run) -> tuple[DataFrame, DataFrame]:
+    """The exports that a run of all exports accepts, and its decisions, without writing anything."""
+    running = sp.valid_exports(_specs(spark, tables_dir), exclusive=True)
+    cands = dv.candidates(_windowed(spark, tables_dir, running, run.reference_ms), running, run)
+    checkpoint_root(spark)
+    return running, ex.decide_all(cands, _stored(spark, tables_dir), _labels(spark, tables_dir)).checkpoint()
+
+
+def export_run_failures(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Exports that a run of all exports leaves out, with the first message that stopped each."""
+    _ready(spark)
+    _running, decided = _judged_run(spark, tables_dir, run)
+    return oc.run_failures(decided, _blobs(spark, tables_dir))
+
+
+def export_run_totals(spark: SparkSession, tables_dir: str, run: dv.Run = STANDARD_RUN) -> DataFrame:
+    """Outcome and totals of every configured export in a run of all exports."""
+    _ready(spark)
+    running, decided = _judged_run(spark, tables_dir, run)
+    return oc.run_totals(_specs(spark, tables_dir), running, decided, _blobs(spark, tables_dir))
+
+
+#: Run id under which repaired manifests are stored.
+REPAIR_RUN_ID = "repair__2026-04-20"
+
+
+def repair_corrupt_manifests(
+    spark: SparkSession, tables_dir: str, run_id: str = REPAIR_RUN_ID, store_root: str | Store | None = None
+) -> DataFrame:
+    """Export the messages behind corrupt stored manifests again; one row per corrupt manifest."""
+    _ready(spark)
+    return rpr.repair_manifests(
+        _stored(spark, tables_dir),
+        _valid(spark, tables_dir),
+        read_table(spark, tables_dir, "mail_messages"),
+        _blobs(spark, tables_dir),
+        _store(spark, store_root),
+        run_id,
+    )
+
+
 def rerun_failed_attempts(
     spark: SparkSession,
     tables_dir: str,
@@ -825,6 +888,21 @@ def commit_manifests(
     )
 
 
+def scan_destinations(
+    spark: SparkSession,
+    tables_dir: str,
+    store_root: str | Store | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Find and read the manifests in all export destinations. The table is written as
+    ``stored_manifests.parquet`` in a fresh folder of ``out_dir``, where ledger jobs can read it."""
+    _ready(spark)
+    found = ls.scan_destinations(_specs(spark, tables_dir), _store(spark, store_root))
+    table = f"{new_folder(out_dir or scratch_dir(spark, 'scan'), 'tables')}/stored_manifests.parquet"
+    found.write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
+
+
 # --- streaming ---------------------------------------------------------------------------------
 
 
@@ -838,7 +916,7 @@ def stream_ingest_messages(spark: SparkSession, tables_dir: str, state_dir: str
     """Ingest captures as they arrive into the messages table; returns the table now."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "ingest-stream")
-    st_ingest.ingest_stream(_stream(spark, tables_dir, "mail_messages"), state, f"{state}/_checkpoint")
+    st_ingest.ingest_stream(_stream(spark, tables_dir, "mail_messages"), state)
     accepted, quarantine = classify_captures(st_ingest.merged_captures(spark, state))
     quarantine.write.mode("errorifexists").parquet(new_folder(state, "quarantine"))
     return accepted.drop("doc")
@@ -848,7 +926,7 @@ def stream_manifest_ledger(spark: SparkSession, tables_dir: str, state_dir: str
     """Keep the typed ledger current as manifests appear; returns the ledger now."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "ledger-stream")
-    st_ledger.ledger_stream(_stream(spark, tables_dir, "stored_manifests"), state, f"{state}/_checkpoint")
+    st_ledger.ledger_stream(_stream(spark, tables_dir, "stored_manifests"), state)
     ledger, corrupt = st_ledger.ledger_view(spark, state)
     corrupt.write.mode("errorifexists").parquet(new_folder(state, "corrupt"))
     return ledger.select("manifest_path", "message_id", "run_id", "received_at", "local_day", "files")
@@ -858,17 +936,15 @@ def stream_resolve_deliveries(spark: SparkSession, tables_dir: str, state_dir: s
     """Emit every newly committed manifest's attachment paths once, in arrival order."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "feed-stream")
-    st_ledger.feed_stream(_stream(spark, tables_dir, "stored_manifests"), state, f"{state}/_checkpoint")
-    return st_ledger.feed_view(spark, state).select("manifest_path", "file_pos", "path", "committed_at")
+    st_ledger.feed_stream(_stream(spark, tables_dir, "stored_manifests"), state)
+    return st_ledger.feed_view(spark, state)
 
 
 def stream_match_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running matched-attachment counts per export and local day as captures arrive."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "counts-stream")
-    st_exports.match_count_stream(
-        _stream(spark, tables_dir, "mail_messages"), _valid(spark, tables_dir), state, f"{state}/_checkpoint"
-    )
+    st_exports.match_count_stream(_stream(spark, tables_dir, "mail_messages"), _valid(spark, tables_dir), state)
     return st_exports.match_count_view(spark, state)
 
 
@@ -878,14 +954,8 @@ def stream_readiness(
     """When each object-store export first has new work, as captures arrive."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "ready-stream")
-    st_exports.readiness_stream(
-        _stream(spark, tables_dir, "mail_messages"),
-        _valid(spark, tables_dir),
-        _stored(spark, tables_dir),
-        run,
-        state,
-        f"{state}/_checkpoint",
-    )
+    captures = _stream(spark, tables_dir, "mail_messages")
+    st_exports.readiness_stream(captures, _valid(spark, tables_dir), _stored(spark, tables_dir), run, state)
     return st_exports.readiness_view(spark, state)
 
 
@@ -899,23 +969,56 @@ def stream_export(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Continuous export of one export's new work; returns each written message with the
-    batch run that first wrote it."""
+    batch run that wrote it."""
     _ready(spark)
     state = state_dir or scratch_dir(spark, "export-stream")
+    store = _store(spark, store_root if store_root is not None else f"{state}/store")
+    export = _export(spark, tables_dir, export_id)
     st_exports.export_stream(
         _stream(spark, tables_dir, "mail_messages"),
-        _export(spark, tables_dir, export_id),
+        export,
         reference_ms,
         stream_name,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
         _labels(spark, tables_dir),
         _marks(spark, tables_dir),
-        _store(spark, store_root if store_root is not None else f"{state}/store"),
+        store,
+        state,
+    )
+    return st_exports.delivered_by_stream(export, store, stream_name).select(
+        "message_id", F.col("run_id").alias("first_run_id")
+    )
+
+
+def stream_export_all(
+    spark: SparkSession,
+    tables_dir: str,
+    stream_name: str = "stream_export_all",
+    store_root: str | Store | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Deliver mail to every object-store export that wants it as captures arrive, in windows that move
+    on with them; returns each delivery with the time of the capture that it was taken from."""
+    _ready(spark)
+    state = state_dir or scratch_dir(spark, "all-exports-stream")
+    store = _store(spark, store_root if store_root is not None else f"{state}/store")
+    targets = rd.object_store_exports(_valid(spark, tables_dir))
+    st_exports.export_all_stream(
+        _stream(spark, tables_dir, "mail_messages"),
+        targets,
+        stream_name,
+        _stored(spark, tables_dir),
+        _blobs(spark, tables_dir),
+        store,
         state,
-        f"{state}/_checkpoint",
     )
-    return st_exports.export_view(spark, state).select("message_id", "first_run_id")
+    return st_exports.delivered_by_stream(targets, store, stream_name).select(
+        "export_id",
+        "message_id",
+        F.timestamp_micros(F.col("batch").cast("bigint")).alias("captured_at"),
+        "manifest_uri",
+    )
 
 
 # --- history ---------------------------------------------------------------------------------
@@ -938,6 +1041,15 @@ def missed_by_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lost_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail that a successful run should have stored but that has no valid manifest."""
+    _ready(spark)
+    targets = rd.object_store_exports(_valid(spark, tables_dir))
+    return hs.lost_deliveries(
+        _messages(spark, tables_dir), _stored(spark, tables_dir), targets, read_table(spark, tables_dir, "export_runs")
+    )
+
+
 def size_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest file sizes that disagree with the archived bodies, or have no archived body."""
     _ready(spark)

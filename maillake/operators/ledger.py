@@ -45,10 +45,16 @@ def validate_manifests(stored: DataFrame) -> DataFrame:
 
 def typed_ledger(checked: DataFrame) -> DataFrame:
     """Ledger rows of the valid manifests of a frame that already has ``reason``."""
-    m = mj.parse_manifest(F.col("content"))
-    valid = checked.where(F.col("reason").isNull()).withColumn("m", m)
-    return valid.select(
+    valid = checked.where(F.col("reason").isNull())
+    return typed_values(valid).drop("reason")
+
+
+def typed_values(checked: DataFrame) -> DataFrame:
+    """Every manifest of a frame that has ``reason`` with its typed values; corrupt ones have none."""
+    m = F.when(F.col("reason").isNull(), mj.parse_manifest(F.col("content")))
+    return checked.withColumn("m", m).select(
         "manifest_path",
+        *[c for c in checked.columns if c in ("modified_at", "reason")],
         F.col("m.source").alias("source"),
         F.col("m.message_id").alias("message_id"),
         F.col("m.internal_date").alias("internal_date"),
@@ -59,7 +65,6 @@ def typed_ledger(checked: DataFrame) -> DataFrame:
         F.col("m.files").alias("files"),
         keys.manifest_dest_root(F.col("manifest_path")).alias("dest_root"),
         keys.manifest_day(F.col("manifest_path")).alias("local_day"),
-        *[c for c in checked.columns if c in ("modified_at",)],
     )
 
 

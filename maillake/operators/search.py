@@ -117,6 +117,7 @@ def match_exports(
     reference_ms: int | None,
     use_window: bool = True,
     require_match: bool = True,
+    at_capture: bool = False,
 ) -> DataFrame:
     """One row per (export, message) that passes the export's mailbox, window and search
     terms, with ``matched`` (attachments matching its pattern) and the envelope.
@@ -126,11 +127,15 @@ def match_exports(
     unreadable ones drop out. With ``require_match`` only messages with at least one matched
     attachment are kept. When ``reference_ms`` is None
     and the export rows carry a ``reference_ms`` column (many runs at once), each row's own
-    reference instant is used.
+    reference instant is used. With ``at_capture`` the time of each capture is the reference instant.
     """
     raw_queries = collect_raw_queries(exports)
     ref = "reference_ms" if reference_ms is None and "reference_ms" in exports.columns else reference_ms
-    params = sp.with_window(exports, ref, use_window and ref is not None).withColumnRenamed("mailbox", "export_mailbox")
+    if at_capture:
+        params, use_window = exports, False
+    else:
+        params = sp.with_window(exports, ref, use_window and ref is not None)
+    params = params.withColumnRenamed("mailbox", "export_mailbox")
     # Messages outside the union of all windows are dropped before any payload is parsed.
     lo, hi = sp.union_window(exports, ref) if use_window else (None, None)
     if lo is not None:
@@ -140,7 +145,12 @@ def match_exports(
     in_window = (F.col("start_ms").isNull() | (F.col("internal_ms") >= F.col("start_ms"))) & (
         F.col("end_ms").isNull() | (F.col("internal_ms") < F.col("end_ms"))
     )
-    joined = messages.join(params, (messages["mailbox"] == params["export_mailbox"]) & in_window)
+    same_mailbox = messages["mailbox"] == params["export_mailbox"]
+    if at_capture:
+        joined = messages.join(params, same_mailbox).withColumn("reference_ms", F.unix_millis("captured_at"))
+        joined = sp.with_window(joined, "reference_ms").where(in_window)
+    else:
+        joined = messages.join(params, same_mailbox & in_window)
     if "doc" not in messages.columns:
         # Parse payloads only for messages inside some export's mailbox and window.
         joined = joined.withColumn("doc", mime.parse_payload(F.col("payload")))

@@ -55,13 +55,15 @@ def own_problem(specs: DataFrame) -> Column:
     )
 
 
-def with_problems(specs: DataFrame) -> DataFrame:
+def with_problems(specs: DataFrame, exclusive: bool = False) -> DataFrame:
     """Add ``normalized_destination`` and ``problem`` (first failed check, or null).
 
-    A destination shared by two exports rejects both, since one would overwrite the other's
-    manifests and dedup state.
+    A destination shared by two exports rejects both, since one would take the other's manifests for
+    its own. A backfill (``overwrite``) may share that of the regular export whose mail it stores
+    again, unless ``exclusive`` asks for one export per destination, as a run of all exports at once
+    does.
     """
-    by_dest = Window.partitionBy("normalized_destination")
+    by_dest = Window.partitionBy("normalized_destination", *([] if exclusive else ["overwrite"]))
     return (
         specs.withColumn("normalized_destination", keys.normalized_destination(F.col("destination")))
         .withColumn("own_problem", own_problem(specs))
@@ -77,16 +79,16 @@ def with_problems(specs: DataFrame) -> DataFrame:
     )
 
 
-def validate_export_specs(specs: DataFrame) -> DataFrame:
+def validate_export_specs(specs: DataFrame, exclusive: bool = False) -> DataFrame:
     """Rejected exports with the first failed check: export_id, reason."""
-    return with_problems(specs).where(F.col("problem").isNotNull()).select(
+    return with_problems(specs, exclusive).where(F.col("problem").isNotNull()).select(
         "export_id", F.col("problem").alias("reason")
     )
 
 
-def valid_exports(specs: DataFrame) -> DataFrame:
+def valid_exports(specs: DataFrame, exclusive: bool = False) -> DataFrame:
     """Exports that pass every check, including the shared-destination check."""
-    return with_problems(specs).where(F.col("problem").isNull()).drop("problem", "own_problem")
+    return with_problems(specs, exclusive).where(F.col("problem").isNull()).drop("problem", "own_problem")
 
 
 def processed_label_name(suffix: Column) -> Column:

@@ -34,17 +34,18 @@ class Run:
 
 
 def candidates(
-    messages: DataFrame, exports: DataFrame, run: Run | None, use_window: bool = True
+    messages: DataFrame, exports: DataFrame, run: Run | None, use_window: bool = True, at_capture: bool = False
 ) -> DataFrame:
     """Matched messages of the exports with local day, ISO instant, manifest location and
     named matched attachments (``named``: matched_pos, safe_name, unique_name, ...).
 
-    With ``run`` None the export rows carry their own ``run_id`` and ``reference_ms``."""
+    With ``run`` None the export rows carry their own ``run_id`` and ``reference_ms``; with
+    ``at_capture`` the window follows from the time of each capture instead."""
     if run is not None:
         exports = exports.withColumn("run_id", F.lit(run.run_id)).withColumn(
             "reference_ms", F.lit(run.reference_ms).cast("bigint")
         )
-    found = search.match_exports(messages, exports, None, use_window=use_window)
+    found = search.match_exports(messages, exports, None, use_window=use_window, at_capture=at_capture)
     dt_col, iso_col, uri_col = _stamp_columns()
     found = found.select("*", dt_col.alias("dt"), iso_col.alias("iso")).withColumn("manifest_uri", uri_col)
     return att.with_named(found)
@@ -149,20 +150,23 @@ def layout(cands: DataFrame) -> DataFrame:
     )
 
 
-def manifest_documents(files: DataFrame, cands: DataFrame) -> DataFrame:
+def manifest_documents(
+    files: DataFrame, cands: DataFrame, key: Sequence[str] = ("export_id", "run_id", "message_id")
+) -> DataFrame:
     """Manifest JSON of each downloaded message.
 
     ``files`` are the message's delivered files with ``ordinal``, ``name`` (original filename),
     ``size`` (decoded length) and ``key`` (bare object key, or absolute path on a folder); files
-    are listed in attachment order. Returns export_id, run_id, message_id, manifest_uri, content.
+    are listed in attachment order. Both frames share the ``key`` columns, which tell deliveries apart.
+    Returns export_id, run_id, message_id, manifest_uri, content.
     The list per message is as long as the message's matched attachments.
     """
-    entries = files.groupBy("export_id", "run_id", "message_id").agg(
+    entries = files.groupBy(*key).agg(
         F.sort_array(
             F.collect_list(F.struct("ordinal", "name", "size", F.col("key").alias("path")))
         ).alias("entries")
     )
-    docs = cands.join(entries, ["export_id", "run_id", "message_id"], "left")
+    docs = cands.join(entries, list(key), "left")
     file_list = F.transform(
         F.coalesce(F.col("entries"), F.array().cast("array<struct<ordinal:int,name:string,size:bigint,path:string>>")),
         lambda e: F.struct(e["name"].alias("name"), e["size"].alias("size"), e["path"].alias("path")),

@@ -26,6 +26,7 @@ and a processed label (when marking) is the only dedup.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -161,6 +162,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_files(files: DataFrame, blobs: DataFrame, store: Store, keep: Sequence[str] = ()) -> DataFrame:
+    """Write planned files with their bodies, replacing what is there; one row per file read back, with
+    the ``keep`` columns. All bodies must be usable."""
+    objects = att.attach_bodies(files, blobs).select(
+        *keep, *RUN_KEY, "ordinal", "name", F.col("path").alias("uri"), "content"
+    )
+    return _checkpoint(write_objects(objects, store))
+
+
+def commit_messages(
+    written: DataFrame, messages: DataFrame, store: Store, key: Sequence[str] = tuple(RUN_KEY)
+) -> DataFrame:
+    """Write the manifest of every message all of whose matched attachments are among the ``written``
+    files. ``key`` names the columns that tell deliveries apart."""
+    files = written.select(
+        *dict.fromkeys([*key, *RUN_KEY]),
+        "ordinal",
+        "name",
+        "size",
+        F.when(keys.is_s3(F.col("uri")), keys.s3_rest(F.col("uri"))).otherwise(F.col("uri")).alias("key"),
+    )
+    counts = files.groupBy(*key).agg(F.count(F.lit(1)).alias("n_written"))
+    complete = messages.join(counts, list(key)).where(F.col("n_written") == F.size("matched"))
+    docs = dv.manifest_documents(files, complete, key)
+    objects = docs.select(*RUN_KEY, F.col("manifest_uri").alias("uri"), F.encode("content", "UTF-8").alias("content"))
+    return _checkpoint(write_objects(objects, store))
+
+
 def run_exports(
     messages: DataFrame,
     runs: DataFrame,
@@ -218,44 +247,13 @@ def run_exports(
     writing = ok_decided.where((F.col("decision") == F.lit(lg.DOWNLOAD)) & ~F.col("replaced"))
     new_files = dv.planned_files(writing)
 
-    objects = att.attach_bodies(new_files, att.wanted_blobs(new_files, blobs)).select(
-        "export_id",
-        "run_id",
-        "message_id",
-        "ordinal",
-        "name",
-        F.col("path").alias("uri"),
-        "content",
-    )
-    written = _checkpoint(write_objects(objects, store))
-    written_files = written.withColumnRenamed("size", "written_size").withColumnRenamed("uri", "path")
+    written = write_files(new_files, att.wanted_blobs(new_files, blobs), store)
     delivered = ok_decided.where(F.col("decision") != F.lit(lg.SKIP))
     if not commit:
         empty = written.limit(0)
         return ExportResult(delivered, written, empty, empty, empty, failed)
 
-    manifest_files = written_files.select(
-        "export_id",
-        "run_id",
-        "message_id",
-        "ordinal",
-        "name",
-        F.col("written_size").alias("size"),
-        F.when(keys.is_s3(F.col("path")), keys.s3_rest(F.col("path"))).otherwise(F.col("path")).alias("key"),
-    )
-    counts = manifest_files.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("n_written"))
-    complete = writing.join(counts, RUN_KEY, "left").where(
-        F.coalesce(F.col("n_written"), F.lit(0)) == F.size("matched")
-    )
-    docs = dv.manifest_documents(manifest_files, complete)
-    manifest_objects = docs.select(
-        "export_id",
-        "run_id",
-        "message_id",
-        F.col("manifest_uri").alias("uri"),
-        F.encode("content", "UTF-8").alias("content"),
-    )
-    committed = _checkpoint(write_objects(manifest_objects, store))
+    committed = commit_messages(written, writing, store)
 
     marking = ok_decided.where(F.col("mark_processed"))
     new_marks, new_labels = _marks_for(

@@ -68,11 +68,26 @@ def export_readiness(
     messages: DataFrame, exports: DataFrame, labels: DataFrame, stored: DataFrame, run: dv.Run
 ) -> DataFrame:
     """Per export: has_match, and has_work (new-work readiness for object-store exports that do
-    not overwrite, the same as has_match for the others)."""
-    match = wait_for_match(messages, exports, labels, run)
-    work = wait_for_new_work(messages, exports, stored, run)
-    joined = match.join(work.select("export_id", F.col("ready").alias("work_ready")), "export_id", "left")
-    flags = exports.select("export_id", keys.is_s3(F.col("destination")).alias("s3"), "overwrite")
-    joined = joined.join(flags, "export_id")
-    has_work = F.when(F.col("s3") & ~F.col("overwrite"), F.col("work_ready")).otherwise(F.col("ready"))
-    return joined.select("export_id", F.col("ready").alias("has_match"), has_work.alias("has_work"))
+    not overwrite, the same as has_match for the others).
+
+    Mail is matched once; each question counts the matches that answer it."""
+    cands = dv.candidates(messages, exports, run)
+    looked = lg.lookup_manifests(lb.with_processed_label(cands, labels), stored)
+    by_ledger = keys.is_s3(F.col("destination")) & ~F.col("overwrite")
+    decision = F.when(by_ledger, lg.decide(run.run_id, False))
+    marked = F.coalesce(
+        F.col("mark_processed") & F.array_contains(F.col("label_ids"), F.col("label_id")), F.lit(False)
+    )
+    counted = looked.select("export_id", ~marked, decision).toDF("export_id", "unmarked", "decision").groupBy(
+        "export_id"
+    ).agg(
+        F.count_if("unmarked").alias("n_matches"),
+        F.count_if(F.col("decision") != lg.SKIP).alias("n_work"),
+        F.count_if(F.col("decision") == lg.ERROR).alias("n_errors"),
+    )
+    out = exports.select("export_id", by_ledger.alias("by_ledger")).join(counted, "export_id", "left")
+    has_match = F.coalesce(F.col("n_matches") > 0, F.lit(False))
+    has_work = F.when(F.col("n_errors") > 0, F.lit(None)).otherwise(F.coalesce(F.col("n_work") > 0, F.lit(False)))
+    return out.select(
+        "export_id", has_match.alias("has_match"), F.when(F.col("by_ledger"), has_work).otherwise(has_match).alias("has_work")
+    )

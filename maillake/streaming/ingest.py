@@ -1,56 +1,25 @@
 """Continuous ingestion of captures into the messages table, one row per message.
 
-Each batch reduces its captures to the latest one per message (plus counts) and writes them to
-the change table; the messages table is the reduction of all batches, so a capture that arrives
-after a later one of the same message never replaces it, and restarts or replays change nothing.
+Captures are appended as they arrive; the messages table is their reduction to the latest one per
+message. So a capture that arrives after a later one of the same message never replaces it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from maillake.sources.archive import MESSAGE_COLUMNS, latest_captures
+from maillake.sources.archive import latest_captures
 from maillake.sources.tables import MAIL_MESSAGES
-from maillake.streaming.changelog import read_changes, run_available, write_batch
+from maillake.streaming.sink import append_stream, read_appended
 
-CHANGE_SCHEMA = T.StructType(
-    [f for f in MAIL_MESSAGES.fields]
-    + [
-        T.StructField("n_captures", T.LongType()),
-        T.StructField("first_captured_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
 
-
-def reduce_batch(captures: DataFrame) -> DataFrame:
-    """Latest capture per message in one batch, with its capture count and first capture."""
-    return latest_captures(captures, MESSAGE_COLUMNS).select(
-        *[f.name for f in MAIL_MESSAGES.fields], "n_captures", "first_captured_at"
-    )
-
-
-def ingest_stream(captures: DataFrame, state_dir: str, checkpoint: str) -> None:
-    """Run the ingestion over everything available in ``captures`` (a streaming DataFrame)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce_batch(batch), f"{state_dir}/changes", batch_id)
-
-    run_available(captures, handle, checkpoint)
+def ingest_stream(captures: DataFrame, state_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append the captures of a streaming DataFrame to the archive in ``state_dir``."""
+    rows = captures.select(*MAIL_MESSAGES.fieldNames())
+    return append_stream(rows, f"{state_dir}/captures", f"{state_dir}/_checkpoint", every)
 
 
 def merged_captures(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest capture per message over all batches, with total capture counts."""
-    changes = read_changes(spark, f"{state_dir}/changes", CHANGE_SCHEMA)
-    keep = [c for c in MESSAGE_COLUMNS if c != "captured_at"]
-    return (
-        changes.groupBy("message_id")
-        .agg(
-            F.max_by(F.struct(*keep, "captured_at"), "captured_at").alias("latest"),
-            F.sum("n_captures").alias("n_captures"),
-            F.min("first_captured_at").alias("first_captured_at"),
-        )
-        .select("message_id", "latest.*", "n_captures", "first_captured_at")
-    )
+    """Latest capture per message so far, with its capture count and first capture."""
+    return latest_captures(read_appended(spark, f"{state_dir}/captures", MAIL_MESSAGES))

@@ -1,103 +1,69 @@
 """Keeping the ledger and the delivery feed current as manifests appear in destinations.
 
-Each batch validates and types its own manifests (the expensive part) and writes them to a
-change table; the ledger view keeps the newest row per manifest path. The delivery feed appends
-each batch's attachment paths under the batch's id, so every path is emitted exactly once even
-after restarts and replays, in arrival order (batch, then commit time).
+Manifests are validated and typed once, as they arrive, which is the expensive part. The ledger view
+keeps the newest row per manifest path. The feed holds one row per attachment path, so consumers can
+read it as a stream of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from maillake.functions import manifest_json as mj
+from maillake.functions import keys
 from maillake.operators import ledger as lg
-from maillake.operators.resolve import files_of
-from maillake.streaming.changelog import read_changes, run_available, write_batch
+from maillake.streaming.sink import append_stream, read_appended
 
-LEDGER_CHANGES = T.StructType(
-    [
-        T.StructField("manifest_path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("message_id", T.StringType()),
-        T.StructField("internal_date", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("subject", T.StringType()),
-        T.StructField("sender", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("files", T.ArrayType(mj.FILE_ENTRY)),
-        T.StructField("dest_root", T.StringType()),
-        T.StructField("local_day", T.DateType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-FEED = T.StructType(
-    [
-        T.StructField("manifest_path", T.StringType()),
-        T.StructField("file_pos", T.IntegerType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+TYPED = (
+    "manifest_path string, modified_at timestamp, reason string, source string, message_id string, "
+    "internal_date string, received_at timestamp, subject string, sender string, run_id string, "
+    "files array<struct<name:string,size:bigint,path:string>>, dest_root string, local_day date"
 )
+FEED = "manifest_path string, file_pos int, path string, committed_at timestamp, reason string"
 
 
-def typed_batch(manifests: DataFrame) -> DataFrame:
-    """Validated, typed rows of one batch of stored manifests (corrupt ones keep ``reason``)."""
+def typed_manifests(manifests: DataFrame) -> DataFrame:
+    """Each manifest with its typed values, or with the ``reason`` why it is corrupt."""
     checked = lg.with_reason(manifests.select("manifest_path", "content", "modified_at"))
-    typed = lg.typed_ledger(checked)
-    corrupt = checked.where(F.col("reason").isNotNull()).select("manifest_path", "modified_at", "reason")
-    typed = typed.withColumn("reason", F.lit(None).cast("string"))
-    return typed.unionByName(corrupt, allowMissingColumns=True).select(
-        *[f.name for f in LEDGER_CHANGES.fields if f.name != "batch_id"]
-    )
+    return lg.typed_values(checked)
 
 
-def ledger_stream(manifests: DataFrame, state_dir: str, checkpoint: str) -> None:
+def ledger_stream(manifests: DataFrame, state_dir: str, every: str | None = None) -> StreamingQuery:
     """Validate and type manifests as they arrive."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(typed_batch(batch), f"{state_dir}/changes", batch_id)
-
-    run_available(manifests, handle, checkpoint)
+    return append_stream(typed_manifests(manifests), f"{state_dir}/manifests", f"{state_dir}/_checkpoint", every)
 
 
 def ledger_view(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
     """(ledger, corrupt): the newest row per manifest path, split by validity."""
-    changes = read_changes(spark, f"{state_dir}/changes", LEDGER_CHANGES)
-    cols = [f.name for f in LEDGER_CHANGES.fields if f.name not in ("manifest_path", "batch_id")]
-    newest = changes.groupBy("manifest_path").agg(
-        F.max_by(F.struct(*cols), F.struct("modified_at", "batch_id")).alias("r")
-    ).select("manifest_path", "r.*")
+    rows = read_appended(spark, f"{state_dir}/manifests", TYPED)
+    values = [c for c in rows.columns if c != "manifest_path"]
+    newest = rows.groupBy("manifest_path").agg(F.max_by(F.struct(*values), "modified_at").alias("r"))
+    newest = newest.select("manifest_path", "r.*")
     ledger = newest.where(F.col("reason").isNull()).drop("reason")
-    corrupt = newest.where(F.col("reason").isNotNull()).select("manifest_path", "reason")
-    return ledger, corrupt
-
-
-def feed_stream(manifests: DataFrame, state_dir: str, checkpoint: str) -> None:
-    """Append the attachment paths of each batch's valid manifests to the feed."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_batch(batch).where(F.col("reason").isNull())
-        rows = files_of(typed, ["manifest_path", "modified_at"]).select(
-            "manifest_path", "file_pos", "path", F.col("modified_at").alias("committed_at")
-        )
-        write_batch(rows, f"{state_dir}/feed", batch_id)
-        corrupt = typed_batch(batch).where(F.col("reason").isNotNull()).select("manifest_path", "reason")
-        write_batch(corrupt, f"{state_dir}/rejected", batch_id)
-
-    run_available(manifests, handle, checkpoint)
+    return ledger, newest.where(F.col("reason").isNotNull()).select("manifest_path", "reason")
+
+
+def feed_stream(manifests: DataFrame, state_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append the attachment paths of valid manifests to the feed, and corrupt manifests with their reason."""
+    typed = typed_manifests(manifests)
+    rows = typed.select(
+        "manifest_path", "modified_at", "reason", F.posexplode_outer("files").alias("file_pos", "file")
+    ).where(F.col("file").isNotNull() | F.col("reason").isNotNull())
+    feed = rows.select(
+        "manifest_path",
+        "file_pos",
+        keys.file_location(F.col("manifest_path"), F.col("file.path")).alias("path"),
+        F.col("modified_at").alias("committed_at"),
+        "reason",
+    )
+    return append_stream(feed, f"{state_dir}/feed", f"{state_dir}/_checkpoint", every)
 
 
 def feed_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every emitted path once: the first emission of each (manifest_path, file_pos)."""
-    feed = read_changes(spark, f"{state_dir}/feed", FEED)
+    """Every path once: the first commit of each (manifest_path, file_pos)."""
+    feed = read_appended(spark, f"{state_dir}/feed", FEED).where(F.col("reason").isNull())
     first = feed.groupBy("manifest_path", "file_pos").agg(
-        F.min_by(F.struct("path", "committed_at", "batch_id"), "batch_id").alias("r")
+        F.min_by(F.struct("path", "committed_at"), "committed_at").alias("r")
     )
-    return first.select("manifest_path", "file_pos", "r.path", "r.committed_at", "r.batch_id")
+    return first.select("manifest_path", "file_pos", "r.*")

@@ -58,4 +58,5 @@ def test_new_labels_of_a_mailbox_get_different_ids(spark):
 
 def test_marking_twice_adds_nothing(spark, tables, scratch):
     first = jobs.mark_processed(spark, tables, out_dir=scratch).collect()
-    assert first and sorted(jobs.mark_processed(spark, tables, out_dir=scratch).collect()) == sorted(first)
+    assert first and jobs.mark_processed(spark, tables, out_dir=scratch).collect() == []
+    assert spark.read.parquet(f"{scratch}/label_marks").count() == len(first)

@@ -76,6 +76,12 @@ def test_parse_iso_instant(spark):
         "2026-03-01T06:14:56": None,
         "not a date": None,
         "2026-03-01T09:14:56-02:30": dt.datetime(2026, 3, 1, 11, 44, 56),
+        "2026-03-01T09:14:56+03": dt.datetime(2026, 3, 1, 6, 14, 56),
+        "20260301T091456,5+0300": dt.datetime(2026, 3, 1, 6, 14, 56, 500000),
+        "2026-03-01 09:14:56.1234567+03:00": dt.datetime(2026, 3, 1, 6, 14, 56, 123456),
+        "2026-03-01T09+03:00": dt.datetime(2026, 3, 1, 6),
+        "2026-13-01T09:14:56+03:00": None,
+        "20260301T091456": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r["s"]: r["t"] for r in df.select("s", lt.parse_iso_instant(F.col("s")).alias("t")).collect()}

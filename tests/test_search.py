@@ -11,6 +11,7 @@ from maillake.operators import search
 from maillake.operators import specs as sp
 from maillake.sources.archive import load_messages, with_doc
 from maillake.sources.tables import EXPORT_SPECS, read_table
+from maillake.spec import ExportSpec, specs_frame
 
 
 def _msg(mid, subject, sender, files, inline=()):
@@ -88,6 +89,16 @@ def test_spec_checks(spark, tables):
     assert got["bad_prefix"] == "bad_prefix"
     assert got["bad_range"] == "bad_lookback"
     assert got["sales_orders"] == got["sales_orders_copy"] == "shared_destination"
+    assert set(got) == {"bad_zone", "bad_regex", "bad_prefix", "bad_range", "sales_orders", "sales_orders_copy"}
+
+
+def test_a_backfill_may_share_the_destination_of_its_export(spark):
+    specs = specs_frame(spark, [
+        ExportSpec("daily", "s", "box", "s3://b/p/"), ExportSpec("backfill", "s", "box", "s3://b//p", overwrite=True),
+        ExportSpec("first", "s", "box", "/srv/x"), ExportSpec("second", "s", "box", "/srv/x/"),
+    ])
+    assert {r["export_id"] for r in sp.valid_exports(specs).collect()} == {"daily", "backfill"}
+    assert sp.valid_exports(specs, exclusive=True).count() == 0
 
 
 def test_windowed_read_equals_full_read(spark, tables):

@@ -114,39 +114,47 @@ def test_stream_export_writes_once_across_restarts(spark, tables, tmp_path):
     assert set(final) == batch
 
 
-def test_replay_after_a_lost_delivery_record_keeps_the_deliveries(spark, tmp_path):
-    from maillake.streaming.changelog import write_batch
-    from maillake.streaming.exports import DELIVERIES, export_view
+def test_a_replay_rewrites_nothing(spark, tables, tmp_path):
+    def run(state):
+        found = jobs.stream_export(spark, tables, store_root=str(tmp_path / "store"), state_dir=str(tmp_path / state))
+        return _rows(found, ["message_id", "first_run_id"])
 
-    state = str(tmp_path)
-    # The first attempt crashed after its manifests, so the replay finds them and only redelivers.
-    rows = spark.createDataFrame([("e", "s:0", "m1", "DELIVER_ONLY", "s3://b/m1")], DELIVERIES.fieldNames()[:-1])
-    write_batch(rows, f"{state}/deliveries", 0)
-    assert [(r["message_id"], r["first_run_id"]) for r in export_view(spark, state).collect()] == [("m1", "s:0")]
+    first = run("one")
+    times = {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
+    assert run("two") == first and first  # without the first checkpoint, every batch is run again
+    assert times == {p: p.stat().st_mtime_ns for p in (tmp_path / "store").rglob("*") if p.is_file()}
 
 
-def test_incomplete_attempts_are_not_read(spark, tmp_path):
-    from pyspark.sql.types import StructType
+def test_later_capture_withdraws_an_earlier_match(spark):
+    import datetime as dt
 
-    from maillake.streaming.changelog import read_changes, write_batch
+    from maillake.streaming.exports import of_latest_capture
 
-    table = str(tmp_path / "facts")
-    spark.range(3).write.parquet(f"{table}/batch_id=0/attempt=0")  # cut off before it was marked
-    write_batch(spark.range(5), table, 0)
-    write_batch(spark.range(5), table, 0)
-    schema = StructType.fromDDL("id long, batch_id long")
-    assert read_changes(spark, table, schema).count() == 5
+    days = [dt.datetime(2026, 4, d) for d in (1, 2)]
+    rows = [("e", "m1", days[0]), ("e", "m1", days[0]), ("e", "m2", days[0]), (None, "m1", days[0]), (None, "m2", days[0]), (None, "m2", days[1])]
+    got = of_latest_capture(spark.createDataFrame(rows, "export_id string, message_id string, captured_at timestamp"))
+    assert [r["message_id"] for r in got.collect()] == ["m1"]
 
 
-def test_later_capture_withdraws_an_earlier_match(spark, tmp_path):
-    import datetime as dt
+def test_a_running_stream_takes_up_new_input(spark, small_tables, tmp_path):
+    import time
 
-    from maillake.streaming.changelog import write_batch
-    from maillake.streaming.exports import match_count_view
+    from maillake.sources.tables import read_stream
+    from maillake.streaming import ingest
 
-    days = [dt.datetime(2026, 4, d) for d in (1, 2)]
-    columns = "export_id string, message_id string, captured_at timestamp, dt date, n_attachments int"
-    first = [("e", m, days[0], days[0].date(), 1) for m in ("m1", "m2")] + [(None, m, days[0], None, None) for m in ("m1", "m2")]
-    write_batch(spark.createDataFrame(first, columns), f"{tmp_path}/matches", 0)
-    write_batch(spark.createDataFrame([(None, "m2", days[1], None, None)], columns), f"{tmp_path}/matches", 1)
-    assert [r["n_messages"] for r in match_count_view(spark, str(tmp_path)).collect()] == [1]
+    src = tmp_path / "landing"
+    src.mkdir()
+    _stage(small_tables, str(src), "mail_messages", 2, "captured_at", only={0})
+    query = ingest.ingest_stream(read_stream(spark, str(src), "mail_messages"), str(tmp_path / "s"), every="1 second")
+    try:
+        query.processAllAvailable()
+        before = ingest.merged_captures(spark, str(tmp_path / "s")).count()
+        _stage(small_tables, str(src), "mail_messages", 2, "captured_at", only={1})
+        want = read_table(spark, small_tables, "mail_messages").select("message_id").distinct().count()
+        for _ in range(60):
+            if (now := ingest.merged_captures(spark, str(tmp_path / "s")).count()) == want:
+                break
+            time.sleep(0.5)
+        assert before < now == want and query.isActive
+    finally:
+        query.stop()
