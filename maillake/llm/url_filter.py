@@ -7,6 +7,7 @@ entropy, parameters and how often URLs with the same host suffix or first folder
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassifier
@@ -15,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maillake.llm.shared import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -75,38 +78,44 @@ def url_shape(urls: DataFrame) -> DataFrame:
         F.get(F.split("path", "/"), F.lit(1)).alias("folder"))
 
 
-def _blocked_share(seen: DataFrame, column: str, most: int = 10_000) -> DataFrame:
-    """How often URLs with this value were blocked, shrunk towards one half; unlisted: one half."""
+def _blocked_share(listed: DataFrame, column: str) -> DataFrame:
+    """How often listed URLs with this value were blocked, shrunk towards one half."""
     share = (F.sum("label") + 1) / (F.count("*") + 2)
-    return (seen.groupBy(column).agg(share.alias(f"{column}_share"), F.count("*").alias("n"))
-            .orderBy(F.desc("n"), column).limit(most).drop("n"))
+    counted = listed.filter(F.col(column).isNotNull()).groupBy(column).agg(share.alias(f"{column}_share"))
+    return materialize(counted, f"blocked-{column}")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], max_training: int = 20_000,
                 trees: int = 10) -> DataFrame:
     """Host, path, rule and verdict of every page.
 
-    The trees are trained on at most ``max_training`` URLs that a rule decides, taken in hash order.
-    If those show only one verdict, or there are none, other URLs are allowed. URLs without "://",
-    and null ones, have an empty host and path; repeated rows are judged each.
+    The shares of blocked URLs per host suffix and first folder cover all URLs that a rule decides;
+    unlisted values count as one half. The trees are trained on at most ``max_training`` different ones
+    of them, half of each verdict, taken in hash order. If the rules decide no URL, or all of them alike,
+    other URLs are allowed. URLs without "://", and null ones, have an empty host and path; repeated rows
+    are judged each.
     """
     decided = url_parts(pages).withColumn("listed", matching_rule(rules))
-    seen = url_shape(decided.filter("listed is not null").orderBy(F.xxhash64("url")).limit(max_training))
-    seen = seen.withColumn("label", (F.col("listed.verdict") == "block").cast("double")).cache()
-    both = seen.select("label").distinct().count() == 2
+    label = (F.col("listed.verdict") == "block").cast("double")
+    listed = decided.filter("listed is not null").withColumn("label", label)
+    different = listed.dropDuplicates(["url"])
+    seen = materialize(reduce(DataFrame.unionByName, [
+        different.filter(F.col("label") == verdict).orderBy(F.xxhash64("url"), "url").limit(max_training // 2)
+        for verdict in (0, 1)]), "training-urls")
     result = ["page_id", "host", "path", F.col("listed.rule").alias("rule")]
-    if not both:
+    if seen.select("label").distinct().count() < 2:
         return decided.select(*result, F.coalesce("listed.verdict", F.lit("allow")).alias("verdict"))
-    shares = [(c, _blocked_share(seen, c)) for c in ("suffix", "folder")]
+    shares = [(c, _blocked_share(url_shape(listed), c)) for c in ("suffix", "folder")]
 
     def features(urls: DataFrame) -> DataFrame:
         for column, share in shares:
-            urls = urls.join(F.broadcast(share), column, "left")
+            urls = urls.join(share, column, "left")
         urls = urls.select("*", F.coalesce("suffix_share", F.lit(.5)).alias("host_suffix_blocked"),
                            F.coalesce("folder_share", F.lit(.5)).alias("folder_blocked"))
         return VectorAssembler(inputCols=SHAPE, outputCol="features").transform(urls)
 
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7).fit(features(seen))
+    training = materialize(features(url_shape(seen)).select("features", "label"), "url-features")
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=7).fit(training)
     scored = model.transform(features(url_shape(decided)))
     learned = F.when(vector_to_array("probability")[1] >= 0.5, "block").otherwise("allow")
     return scored.select(*result, F.coalesce("listed.verdict", learned).alias("verdict"))

@@ -257,6 +257,19 @@ def test_url_rules(spark):
     assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_trees_judge_what_no_rule_decides(spark):
+    # Made-up URLs: blocked ones in the folders ads and win, one of them repeated more often than all others.
+    listed = [f"http://shop.net/{folder}/item{i}" for i in range(60) for folder in ("ads", "win", "news", "help")]
+    other = {f"http://new{i}.net/{folder}/item{i}": folder in ("ads", "win")
+             for i in range(9) for folder in ("ads", "win", "news", "help")}
+    urls = [*listed, *["http://shop.net/ads/item1"] * 900, *other]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [url_filter.UrlRule("shop.net", "/", "allow"), url_filter.UrlRule("shop.net", "/ads/", "block"),
+             url_filter.UrlRule("shop.net", "/win/", "block")]
+    found = url_filter.filter_urls(pages, rules, max_training=200).filter("rule is null").collect()
+    assert {urls[r["page_id"]]: r["verdict"] == "block" for r in found} == other
+
+
 def test_license_notices(docs, spark, empty):
     table = spark.createDataFrame([
         (1, "text of a story\nReleased under the MIT licence\nmore"),
