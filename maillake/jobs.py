@@ -36,6 +36,7 @@ from maillake.sources.archive import ingest_message_archive as ingest_archive
 from maillake.sources.archive import (
     classify_captures,
     latest_captures,
+    load_ingested,
     load_messages,
     load_messages_between,
     write_messages_table,
@@ -170,10 +171,19 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_messages(spark, tables_dir, MESSAGE_FIELDS, readable=False)
 
 
-def _windowed(spark: SparkSession, tables_dir: str, exports: DataFrame, reference: int | str | None) -> DataFrame:
+def _windowed(
+    spark: SparkSession,
+    tables_dir: str,
+    exports: DataFrame,
+    reference: int | str | None,
+    ingested: str | None = None,
+) -> DataFrame:
     """Latest captures of the messages inside the union of the exports' windows; payloads of
-    other messages are never shuffled."""
+    other messages are never shuffled. ``ingested`` is a messages table written by
+    ``ingest_message_archive`` to read instead of the raw captures: only the window's days are read."""
     lo, hi = sp.union_window(exports, reference)
+    if ingested:
+        return load_ingested(spark, ingested, lo, hi)
     if lo is None and hi is None:
         return _messages(spark, tables_dir)
     return load_messages_between(spark, tables_dir, MESSAGE_FIELDS, lo, hi)
@@ -185,11 +195,14 @@ def search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.search_messages(_messages(spark, tables_dir), _valid(spark, tables_dir))
 
 
-def route_exports(spark: SparkSession, tables_dir: str, reference_ms: int = REFERENCE_MS) -> DataFrame:
+def route_exports(
+    spark: SparkSession, tables_dir: str, reference_ms: int = REFERENCE_MS, ingested: str | None = None
+) -> DataFrame:
     """Every matched attachment of every valid export, in one pass."""
     _ready(spark)
     valid = _valid(spark, tables_dir)
-    return search.route_exports(_windowed(spark, tables_dir, valid, reference_ms), valid, reference_ms)
+    messages = _windowed(spark, tables_dir, valid, reference_ms, ingested)
+    return search.route_exports(messages, valid, reference_ms)
 
 
 def audit_unmatched(spark: SparkSession, tables_dir: str, reference_ms: int = REFERENCE_MS) -> DataFrame:
@@ -235,12 +248,17 @@ def _export(spark: SparkSession, tables_dir: str, export_id: str) -> DataFrame:
 
 
 def _decided(
-    spark: SparkSession, tables_dir: str, export_id: str, run: dv.Run, overwrite: bool | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str,
+    run: dv.Run,
+    overwrite: bool | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     export, row = sp.export_and_row(_specs(spark, tables_dir), export_id)
     if overwrite is None:
         overwrite = bool(row["overwrite"])
-    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms), export, run)
+    cands = dv.candidates(_windowed(spark, tables_dir, export, run.reference_ms, ingested), export, run)
     return dv.decisions(cands, _stored(spark, tables_dir), run, overwrite)
 
 
@@ -254,11 +272,16 @@ def decide_delivery(
 
 
 def plan_delivery(
-    spark: SparkSession, tables_dir: str, export_id: str = DAILY_EXPORT, run: dv.Run = STANDARD_RUN
+    spark: SparkSession,
+    tables_dir: str,
+    export_id: str = DAILY_EXPORT,
+    run: dv.Run = STANDARD_RUN,
+    ingested: str | None = None,
 ) -> DataFrame:
     """Dry run: every attachment one run must deliver and where, oldest message first, without writing."""
     _ready(spark)
-    files = dv.planned_files(_decided(spark, tables_dir, export_id, run), keep=["internal_ms"])
+    decided = _decided(spark, tables_dir, export_id, run, ingested=ingested)
+    files = dv.planned_files(decided, keep=["internal_ms"])
     files = files.orderBy("internal_ms", "message_id", "ordinal")
     return files.select("message_id", "ordinal", "decision", "name", "safe_name", "path")
 
@@ -652,10 +675,11 @@ def _run_one(
     store_root: str | Store | None,
     out_dir: str | None,
     commit: bool = True,
+    ingested: str | None = None,
 ) -> ex.ExportResult:
     runs = ex.with_run(_export(spark, tables_dir, export_id), run)
     return ex.run_exports(
-        _windowed(spark, tables_dir, runs, "reference_ms"),
+        _windowed(spark, tables_dir, runs, "reference_ms", ingested),
         runs,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
@@ -674,15 +698,17 @@ def export_to_object_store(
     run: dv.Run = STANDARD_RUN,
     store_root: str | Store | None = None,
     out_dir: str | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     """One retry-safe export run; returns the delivered manifest locations.
 
     ``store_root`` redirects every destination under one folder (a fresh folder under the
     checkpoint folder by default); pass the same root again to resume a failed attempt.
-    ``Store()`` instead of a folder writes to the real destinations.
+    ``Store()`` instead of a folder writes to the real destinations. ``ingested`` names a messages
+    table of ``ingest_message_archive`` to read instead of the raw captures.
     """
     _ready(spark)
-    result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir)
+    result = _run_one(spark, tables_dir, export_id, run, store_root, out_dir, ingested=ingested)
     return result.delivered.select("message_id", "decision", "manifest_uri")
 
 
@@ -736,6 +762,7 @@ def export_all_due_runs(
     run: dv.Run = STANDARD_RUN,
     store_root: str | Store | None = None,
     out_dir: str | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     """Every valid export for one reference instant in one scan; exports that fail (corrupt
     manifest, missing body) are left out without stopping the others. They, misconfigured exports
@@ -745,7 +772,7 @@ def export_all_due_runs(
     runs = ex.with_run(sp.valid_exports(_specs(spark, tables_dir), exclusive=True), run)
     out = out_dir or scratch_dir(spark, "run")
     result = ex.run_exports(
-        _windowed(spark, tables_dir, runs, "reference_ms"),
+        _windowed(spark, tables_dir, runs, "reference_ms", ingested),
         runs,
         _stored(spark, tables_dir),
         _blobs(spark, tables_dir),
@@ -919,7 +946,7 @@ def stream_ingest_messages(spark: SparkSession, tables_dir: str, state_dir: str
     st_ingest.ingest_stream(_stream(spark, tables_dir, "mail_messages"), state)
     accepted, quarantine = classify_captures(st_ingest.merged_captures(spark, state))
     quarantine.write.mode("errorifexists").parquet(new_folder(state, "quarantine"))
-    return accepted.drop("doc")
+    return accepted.drop("doc", "first_captured_at")
 
 
 def stream_manifest_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -192,15 +192,19 @@ def decoded_bodies(blobs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def blob_status(blobs: DataFrame) -> DataFrame:
-    """Per (message_id, attachment_id): whether the fetched body is unambiguous and valid, and
-    its text. Rows with identical text count once.
+    """Per (message_id, attachment_id): whether the fetched body is unambiguous and valid, its
+    decoded size and digests, and its text. Rows with identical text count once.
 
-    Existence, conflict and validity are computed from short digests and flags, so a caller
-    that needs only the status never shuffles body text (Catalyst prunes ``blob_data``)."""
+    All but the text is computed at the scan and short, so a caller that doesn't need the content
+    never shuffles body text (Catalyst prunes ``blob_data``)."""
+    content = base64url.decode(F.col("data"))
     keyed = blobs.select(
         "message_id",
         "attachment_id",
         "data",
+        F.octet_length(content).cast("bigint").alias("size"),
+        F.sha2(content, 256).alias("sha256"),
+        F.md5(content).alias("md5"),
         F.sha2(F.col("data"), 256).alias("digest"),
         base64url.is_valid(F.col("data")).alias("valid"),
     )
@@ -209,6 +213,7 @@ def blob_status(blobs: DataFrame) -> DataFrame:
         F.max("digest").alias("max_digest"),
         F.bool_and("valid").alias("blob_valid"),
         F.any_value("data").alias("blob_data"),
+        *[F.any_value(c).alias(f"blob_{c}") for c in ("size", "sha256", "md5")],
     )
     return grouped.select(
         "message_id",
@@ -219,6 +224,9 @@ def blob_status(blobs: DataFrame) -> DataFrame:
         ),
         "blob_valid",
         "blob_data",
+        "blob_size",
+        "blob_sha256",
+        "blob_md5",
     )
 
 
@@ -237,9 +245,9 @@ def attach_bodies(items: DataFrame, blobs: DataFrame) -> DataFrame:
     A non-empty ``attachment_id`` always wins, even when inline ``data`` is ``""``; otherwise
     the inline data is the body and ``""`` is a valid empty file. ``status`` is ``ok``,
     ``missing_body`` (an id with no fetched body), ``conflicting_body`` (fetched bodies that
-    differ) or ``bad_encoding``; ``content`` is null unless ``ok``. A missing body never becomes
-    an empty file. ``items`` needs message_id, ordinal, attachment_id and data. Selecting only
-    ``status`` reads no body text.
+    differ) or ``bad_encoding``; ``content``, ``size``, ``sha256`` and ``md5`` are null unless ``ok``. A
+    missing body never becomes an empty file. ``items`` needs message_id, ordinal, attachment_id and
+    data. Without ``content``, no body text is moved.
     """
     bodies = blob_status(blobs)
     joined = items.join(bodies, ["message_id", "attachment_id"], "left")
@@ -251,10 +259,14 @@ def attach_bodies(items: DataFrame, blobs: DataFrame) -> DataFrame:
         .when(~by_id & ~F.coalesce(base64url.is_valid(F.col("data")), F.lit(False)), F.lit("bad_encoding"))
         .otherwise(F.lit("ok"))
     )
-    text = F.when(by_id, F.col("blob_data")).otherwise(F.col("data"))
-    return (
-        joined.withColumn("status", status)
-        .withColumn("content", F.when(F.col("status") == "ok", base64url.decode(text)))
-        .withColumn("size", F.octet_length("content").cast("bigint"))
-        .drop("blob_data", "blob_problem", "blob_found", "blob_valid")
-    )
+    joined = joined.withColumn("status", status)
+    ok, inline = F.col("status") == "ok", base64url.decode(F.col("data"))
+    measures = {
+        "content": (base64url.decode(F.col("blob_data")), inline),
+        "size": (F.col("blob_size"), F.octet_length(inline).cast("bigint")),
+        "sha256": (F.col("blob_sha256"), F.sha2(inline, 256)),
+        "md5": (F.col("blob_md5"), F.md5(inline)),
+    }
+    return joined.withColumns(
+        {name: F.when(ok & by_id, fetched).when(ok, own) for name, (fetched, own) in measures.items()}
+    ).drop("blob_found", *[c for c in bodies.columns if c.startswith("blob_")])

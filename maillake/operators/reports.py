@@ -79,11 +79,7 @@ def attachment_size_quantiles(ok_bodies: DataFrame, accuracy: int = 10_000) -> D
 def identical_attachment_content(ok_bodies: DataFrame) -> DataFrame:
     """Contents carried by at least two messages, keyed by MD5, grouped on a SHA-256 digest."""
     rows = ok_bodies.where(F.col("size") > 0).select(
-        "message_id",
-        "internal_ms",
-        "size",
-        F.sha2("content", 256).alias("sha256"),
-        F.md5("content").alias("content_md5"),
+        "message_id", "internal_ms", "size", "sha256", F.col("md5").alias("content_md5")
     )
     per_message = rows.groupBy("sha256", "message_id").agg(
         F.first("content_md5").alias("content_md5"),

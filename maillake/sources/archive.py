@@ -8,6 +8,7 @@ never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,6 +141,7 @@ def classify_captures(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
         "label_ids",
         "n_captures",
         "captured_at",
+        "first_captured_at",
         "doc",
     )
     quarantine = kept.where(F.col("reason").isNotNull()).select(
@@ -166,6 +168,22 @@ def write_messages_table(messages: DataFrame, path: str) -> None:
     )
 
 
+def load_ingested(spark: SparkSession, path: str, start_ms: int | None, end_ms: int | None) -> DataFrame:
+    """Messages received in ``[start_ms, end_ms)`` from a table that ``write_messages_table`` wrote.
+
+    Only the receive days of the window are read, and nothing is shuffled, however many years the
+    archive spans. Same messages as ``load_messages_between`` without the unreadable ones.
+    """
+    rows = spark.read.parquet(path)
+    if start_ms is not None:
+        first = dt.datetime.fromtimestamp(start_ms / 1000, dt.timezone.utc).date()
+        rows = rows.where((F.col("receive_day") >= F.lit(first)) & (F.col("internal_ms") >= start_ms))
+    if end_ms is not None:
+        last = dt.datetime.fromtimestamp(end_ms / 1000, dt.timezone.utc).date()
+        rows = rows.where((F.col("receive_day") <= F.lit(last)) & (F.col("internal_ms") < end_ms))
+    return rows.drop("receive_day", "received_at").withColumn("payload", F.to_json("doc"))
+
+
 _DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
