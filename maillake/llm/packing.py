@@ -179,17 +179,13 @@ def _best_fit(layouts: list[Layout], rest: Counter, capacity: int) -> list[Layou
     return [layout for same in room.values() for layout in same]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 40) -> list[Layout]:
+def plan_sequences(counts: dict[int, int], capacity: int, groups: int = 320) -> list[Layout]:
     """Layouts that hold ``counts[length]`` pieces of every length in few sequences.
 
-    Where many short pieces can fill gaps, fewer lengths should count as long; so the plan is
-    made for two limits, and the one with fewer sequences is taken.
+    Lengths over a third of ``capacity`` are grouped. More groups round lengths up by less and take
+    the driver longer.
     """
-    plans = [_group_and_fit(counts, capacity, groups, capacity // part) for part in (8, 2)]
-    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
-
-
-def _group_and_fit(counts: dict[int, int], capacity: int, groups: int, small: int) -> list[Layout]:
+    small = capacity // 3
     large = [(size, counts[size]) for size in sorted(counts, reverse=True) if size > small]
     rest = Counter({size: n for size, n in counts.items() if size <= small})
     layouts: list[Layout] = []
