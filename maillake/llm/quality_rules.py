@@ -68,15 +68,19 @@ def document_rules(docs: DataFrame) -> DataFrame:
 def host_verdicts(rules: DataFrame, most_failing: float = 0.5) -> DataFrame:
     """``host`` and ``host_ok``: whether its shrunk failure rate is at most ``most_failing``.
 
-    The prior's mean and strength come from the mean and variance of the hosts' rates; if these
-    hardly differ, the strength is held at 1,000 documents.
+    The prior's mean and strength come from the mean and variance of the hosts' rates. Rates of few
+    documents also differ by chance, and the variance that chance explains is taken off first. If
+    the hosts hardly differ beyond it, the strength is held at 1,000 documents.
     """
     hosts = rules.groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("base_failed").cast("long")).alias("bad"))
     rate = F.col("bad") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("var")).first()
-    mean, spread = prior["mean"] or 0.0, prior["var"] or 0.0
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
+    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("var"),
+                      F.avg(1 / F.col("n")).alias("chance")).first()
+    mean, spread, chance = (prior[c] or 0.0 for c in ("mean", "var", "chance"))
+    # A beta-binomial rate over n documents varies by mean * (1 - mean) * (1/n + (1 - 1/n) / (strength + 1)).
+    real = (spread / (mean * (1 - mean)) - chance) / (1 - chance) if spread and chance < 1 else 0.0
+    strength = min(max(1 / real - 1, 1.0), 1000.0) if real > 0 else 1000.0
     shrunk = (F.col("bad") + mean * strength) / (F.col("n") + strength)
     return hosts.select("host", (shrunk <= most_failing).alias("host_ok"))
 
