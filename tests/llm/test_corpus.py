@@ -153,6 +153,12 @@ def test_copies_are_found_wherever_the_filter_puts_them(spark):
     assert exact_dedup.drop_duplicates(twice).count() == 100_000
 
 
+def test_unique_texts_pass_the_filter(spark):
+    digests = spark.range(200_000).selectExpr("sha2(cast(greatest(id, 1000) AS string), 256) AS digest")
+    marked = exact_dedup.mark_repeated(digests, exact_dedup.repeated_filter(digests))
+    assert 1001 <= marked.filter("repeated").count() < 1001 + 0.05 * 200_000
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_equal_brute_force(docs, empty, width, monkeypatch):
     sets = []
@@ -235,6 +241,13 @@ def test_quality_rules(docs, empty):
     assert quality_rules.quality_rules_report(empty).count() == 0
 
 
+def test_hosts_that_differ_by_chance_share_a_verdict(spark):
+    rng = np.random.default_rng(7)
+    table = [(f"h{i % 3000}", bool(bad)) for i, bad in enumerate(rng.random(9000) < 0.3)]
+    rules = spark.createDataFrame(table, "host string, base_failed boolean")
+    assert quality_rules.host_verdicts(rules).filter("not host_ok").count() == 0
+
+
 def test_a_failing_host_is_rejected_whole(spark):
     good = " ".join(WORDS[:50])
     table = [(i, "bad" if i % 20 else good, "spam") for i in range(200)]
