@@ -212,6 +212,12 @@ def audit_unmatched(spark: SparkSession, tables_dir: str, reference_ms: int = RE
     return search.audit_unmatched(_windowed(spark, tables_dir, valid, reference_ms), valid, reference_ms)
 
 
+def near_miss_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachments that exports lose only because of how their filenames are written."""
+    _ready(spark)
+    return search.near_miss_attachments(_messages(spark, tables_dir), _valid(spark, tables_dir))
+
+
 # --- ledger ------------------------------------------------------------------------------
 
 
@@ -787,6 +793,34 @@ def export_all_due_runs(
     return result.delivered.select("export_id", "message_id", "decision", "manifest_uri")
 
 
+def deliver_attachment_paths(
+    spark: SparkSession,
+    tables_dir: str,
+    run: dv.Run = STANDARD_RUN,
+    store_root: str | Store | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The daily chain: every valid export that doesn't overwrite stores its new work, then each
+    consumer gets one ordered list of attachment paths, read from the delivered manifests.
+
+    Earlier deliveries are looked up in the store alone. Exports that fail are listed with their
+    reason in the table ``rejected`` beside the run report."""
+    _ready(spark)
+    runs = ex.with_run(_valid(spark, tables_dir).where("NOT overwrite"), run)
+    out = out_dir or scratch_dir(spark, "run")
+    paths, failed = ex.deliver_paths(
+        _windowed(spark, tables_dir, runs, "reference_ms"),
+        runs,
+        _blobs(spark, tables_dir),
+        _labels(spark, tables_dir),
+        _marks(spark, tables_dir),
+        _store(spark, store_root),
+        out,
+    )
+    failed.withColumn("run_id", F.lit(run.run_id)).write.mode("append").parquet(f"{out}/rejected")
+    return paths
+
+
 def _judged_run(spark: SparkSession, tables_dir: str, run: dv.Run) -> tuple[DataFrame, DataFrame]:
     """The exports that a run of all exports accepts, and its decisions, without writing anything."""
     running = sp.valid_exports(_specs(spark, tables_dir), exclusive=True)

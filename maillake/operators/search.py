@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from maillake.functions import localtime as lt
 from maillake.functions import mime
 from maillake.functions.cache import per_application
+from maillake.functions.encoded_words import decode_header
+from maillake.functions.mime import strip_unicode
+from maillake.functions.unicode_forms import composed
 from maillake.operators import attachments as att
 from maillake.operators import specs as sp
 
@@ -199,3 +202,31 @@ def audit_unmatched(messages: DataFrame, exports: DataFrame, reference_ms: int)
         "message_id",
         F.array_join(F.transform("attachments", lambda a: a["filename"]), ", ").alias("filenames"),
     )
+
+
+def near_miss_attachments(messages: DataFrame, exports: DataFrame) -> DataFrame:
+    """Attachments that an export's pattern would match but for how the filename is written:
+    export_id, message_id, ordinal, filename, cause.
+
+    ``cause`` is the first change that alone makes the pattern match: decoded words (``encoded``),
+    composed letters (``unicode``), trimmed white space (``space``) or ignored case (``case``); it is
+    ``combined`` if only all four together do. There is no time window.
+    """
+    with_pattern = exports.where(F.col("attachment_pattern").isNotNull())
+    found = match_exports(messages, with_pattern, None, use_window=False, require_match=False)
+    items = att.explode_items(found, "attachments", ["export_id", "message_id", "attachment_pattern"])
+    name, pattern = F.col("filename"), F.col("attachment_pattern")
+    any_case = F.concat(F.lit("(?iu)"), pattern)
+    missed = items.where(~F.regexp_like(name, pattern)).select(
+        "export_id", "message_id", "ordinal", "filename", "attachment_pattern",
+        decode_header(name).alias("decoded"), composed(name).alias("composed"),
+    ).withColumn("all_changes", strip_unicode(composed(F.col("decoded"))))
+    cause = (
+        F.when(F.regexp_like("decoded", pattern), "encoded")
+        .when(F.regexp_like("composed", pattern), "unicode")
+        .when(F.regexp_like(strip_unicode(name), pattern), "space")
+        .when(F.regexp_like(name, any_case), "case")
+        .when(F.regexp_like("all_changes", any_case), "combined")
+    )
+    judged = missed.select("export_id", "message_id", "ordinal", "filename", cause.alias("cause"))
+    return judged.where(F.col("cause").isNotNull())

@@ -37,11 +37,12 @@ from maillake.functions.manifest_json import MANIFEST_SCHEMA
 from maillake.operators import attachments as att
 from maillake.operators import labels as lb
 from maillake.operators import ledger as lg
+from maillake.operators import resolve as rs
 from maillake.operators import specs as sp
 from maillake.plans import delivery as dv
 from maillake.session import checkpoint_root
-from maillake.sources.store import Store, read_objects, write_objects
-from maillake.sources.tables import with_appended
+from maillake.sources.store import Store, read_objects, scan_manifests, write_objects
+from maillake.sources.tables import STORED_MANIFESTS, with_appended
 
 log = logging.getLogger(__name__)
 
@@ -273,6 +274,28 @@ def run_exports(
     return ExportResult(delivered, written, committed, new_marks, report, failed)
 
 
+def deliver_paths(
+    messages: DataFrame,
+    runs: DataFrame,
+    blobs: DataFrame,
+    labels: DataFrame,
+    marks: DataFrame,
+    store: Store,
+    out_dir: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Run every export, read the manifests it delivered back from the store, and list their files.
+
+    Returns ``(paths, failed)``: one ordered list per export for its consumer, and the exports
+    without one, with the reason. What the store holds is the only ledger, so a second run under
+    the same run id lists the same files of object-store exports.
+    """
+    no_ledger = messages.sparkSession.createDataFrame([], STORED_MANIFESTS)
+    result = run_exports(messages, runs, no_ledger, blobs, labels, marks, store, out_dir, fail_fast=False)
+    locations = result.delivered.select(F.col("manifest_uri").alias("manifest_path")).distinct()
+    paths, unlisted = rs.delivered_paths(result.delivered, _checkpoint(scan_manifests(locations, store)))
+    return paths, result.failed.unionByName(unlisted)
+
+
 def _marks_for(marking: DataFrame, labels: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New marks and labels for every (export, run) that marks mail, computed per label name."""
     named = marking.withColumn("label_name", sp.processed_label_name(F.col("label_suffix")))
