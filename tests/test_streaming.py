@@ -5,11 +5,19 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from maillake import jobs
+from maillake.sources import tables as archive
 from maillake.sources.tables import read_table
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    """Every file is larger than a batch of one byte, so that each is a batch of its own."""
+    monkeypatch.setattr(archive, "BATCH_BYTES", 1)
+
+
 def _stage(src_folder, dst, name, parts, order, only=None):
     """Split one table into ``parts`` files in ``order`` so a stream sees several batches;
     ``only`` writes just those parts (the others arrive later)."""
@@ -158,3 +166,18 @@ def test_a_running_stream_takes_up_new_input(spark, small_tables, tmp_path):
         assert before < now == want and query.isActive
     finally:
         query.stop()
+
+
+def _batches(spark, src, state):
+    jobs.stream_match_counts(spark, str(src), str(state))
+    return len(os.listdir(state / "_checkpoint" / "commits")) // 2  # each with its checksum file
+
+
+def test_a_batch_takes_up_files_by_their_size(spark, small_tables, tmp_path, monkeypatch):
+    src = tmp_path / "landing"
+    src.mkdir()
+    _stage(small_tables, str(src), "mail_messages", 3, "captured_at")
+    pq.write_table(pq.read_table(os.path.join(small_tables, "export_specs.parquet")), str(src / "export_specs.parquet"))
+    assert _batches(spark, src, tmp_path / "small") == 3
+    monkeypatch.undo()
+    assert _batches(spark, src, tmp_path / "large") == 1
