@@ -76,3 +76,17 @@ def test_ingest_bodies(spark):
     got = {r["attachment_id"]: (bytes(r["content"]), r["size"], r["fetched_at"], r["n_fetches"]) for r in good.collect()}
     assert got == {"a": (b"A", 1, t1, 2), "d": (b"", 0, t1, 1)}
     assert {r["attachment_id"]: r["reason"] for r in bad.collect()} == {"b": "conflicting_body", "c": "bad_encoding"}
+
+
+def test_only_wanted_bodies_leave_their_scan(spark, monkeypatch):
+    t = dt.datetime(2026, 3, 1)
+    blobs = spark.createDataFrame(
+        [("m", "a", "QQ", t), ("m", "b", "Qg", t), ("n", "a", "Qw", t)],
+        "message_id string, attachment_id string, data string, fetched_at timestamp",
+    )
+    items = spark.createDataFrame([("m", "a"), ("m", "a"), ("n", None)], "message_id string, attachment_id string")
+    picked = att.wanted_blobs(items, blobs)
+    assert [(r["message_id"], r["attachment_id"]) for r in picked.collect()] == [("m", "a")]
+    assert "Exchange hashpartitioning" not in picked._jdf.queryExecution().toString()
+    monkeypatch.setattr(att, "MAX_WANTED", 0)
+    assert att.wanted_blobs(items, blobs).collect() == picked.collect()
