@@ -181,3 +181,22 @@ def test_a_batch_takes_up_files_by_their_size(spark, small_tables, tmp_path, mon
     assert _batches(spark, src, tmp_path / "small") == 3
     monkeypatch.undo()
     assert _batches(spark, src, tmp_path / "large") == 1
+
+
+def test_readiness_is_judged_by_the_manifests_there_are_now(spark, tmp_path):
+    from archive_rows import at, manifest, manifest_at
+    from maillake.plans.delivery import Run
+    from maillake.sources.tables import STORED_MANIFESTS
+    from maillake.streaming.exports import CANDIDATES, readiness_view
+
+    paths = [manifest_at("s3://b/x", 2, m) for m in ("m1", "m2")]
+    rows = [("e", "m1", at(2), paths[0]), ("e", "m2", at(3), paths[1]), (None, "m1", at(2), None), (None, "m2", at(3), None)]
+    spark.createDataFrame(rows, CANDIDATES).write.parquet(str(tmp_path / "candidates"))
+
+    def pending(*manifests):
+        stored = spark.createDataFrame(list(manifests), STORED_MANIFESTS)
+        return [r["n_pending"] for r in readiness_view(spark, str(tmp_path), stored, Run("now", 0)).collect()]
+
+    assert pending() == [2]
+    assert pending(manifest(paths[0])) == [1]
+    assert pending(manifest(paths[0], "now"), manifest(paths[1])) == [1]
