@@ -87,3 +87,22 @@ def test_object_names_reach_the_store_as_they_are(tmp_path, monkeypatch):
         with filesystem.open_output_stream(path) as out:
             out.write(b"x")
         assert is_object and (tmp_path / "lake" / "ap" / name).read_bytes() == b"x"
+
+
+def test_writing_a_batch_holds_one_body_at_a_time(tmp_path):
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from maillake.sources.store import Store, _write_batch
+
+    bodies = [bytes([i]) * 1_000_000 for i in range(32)]
+    batch = pa.RecordBatch.from_pydict({"uri": [f"s3://b/{i}" for i in range(32)], "content": pa.array(bodies, pa.binary())})
+    del bodies
+    tracemalloc.start()
+    try:
+        sizes, _ = _write_batch(Store(str(tmp_path)), batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [1_000_000] * 32 and peak < 8_000_000
